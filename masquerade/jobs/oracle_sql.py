@@ -1,12 +1,257 @@
-"""Reference SQL (DuckDB dialect) stating what some packaged jobs return.
+"""Reference SQL (DuckDB dialect) stating what the packaged jobs return.
 
-Tables are referenced by name.  Keyed expressions embed the HMAC pads of
-the release key, computed here from the key itself.
+Each constant is a complete query over the workload's tables, referenced by
+name, and is named for what it computes.  The keyed rules are written out
+in SQL from first principles: HMAC-SHA-256 as two nested ``sha256`` calls
+over the release key's pads, the digit tokenizer as a recursive CTE of ten
+Feistel rounds.  The tests run each job and its SQL over the same tables and
+compare the results as multisets.
 """
 
 from __future__ import annotations
 
-from masquerade.functions.keys import SecretKey
+from masquerade.functions.keys import Pads, SecretKey
 from masquerade.jobs.common import RELEASE_KEY
 
-ORACLE_SQL: dict[str, str] = {}
+_KEY = SecretKey.coerce(RELEASE_KEY)
+_DIGITS = "'[0-9]{2,24}'"
+
+
+def _hmac_hex(expr: str, pads: Pads) -> str:
+    inner = f"from_hex(sha256(from_hex('{pads.inner.hex()}') || encode({expr})))"
+    return f"sha256(from_hex('{pads.outer.hex()}') || {inner})"
+
+
+def _hash(expr: str) -> str:
+    return f"to_base64(from_hex({_hmac_hex(expr, _KEY.hash_pads)}))"
+
+
+def _prf(expr: str, pads: Pads) -> str:
+    return f"('0x' || substr({_hmac_hex(expr, pads)}, 1, 15))::BIGINT"
+
+
+def _offset(context: str, lo: int = -100, hi: int = -1) -> str:
+    return f"({lo} + ({_prf(f'CAST({context} AS VARCHAR)', _KEY.date_pads)} % {hi - lo + 1}))"
+
+
+def _shift_ts(col: str, context: str) -> str:
+    return f"({col} + to_microseconds(CAST({_offset(context)} AS BIGINT) * 86400000000))"
+
+
+def _floor_second(col: str) -> str:
+    return f"({col} - to_microseconds(((epoch_us({col}) % 1000000) + 1000000) % 1000000))"
+
+
+def _untokenizable(col: str) -> str:
+    return f"({col} IS NOT NULL AND NOT regexp_full_match({col}, {_DIGITS}))"
+
+
+def _bands(col: str, edges, labels, sql_type: str, nan_check: bool) -> str:
+    whens = " ".join(
+        f"WHEN {col} >= CAST({e} AS {sql_type}) THEN CAST({label} AS {sql_type})"
+        for e, label in reversed(list(zip(edges, labels[1:])))
+    )
+    guard = f"{col} IS NULL" + (f" OR lower(CAST({col} AS VARCHAR)) IN ('nan', '-nan')" if nan_check else "")
+    return f"CASE WHEN {guard} THEN NULL {whens} ELSE CAST({labels[0]} AS {sql_type}) END"
+
+
+def _token_ctes(values_sql: str) -> str:
+    """CTEs ``token_values`` and ``tokens(v, token)``: the digit token of each distinct value."""
+    prf = _prf("CAST(n AS VARCHAR) || ':' || CAST(i AS VARCHAR) || ':' || CAST(b AS VARCHAR)", _KEY.digits_pads)
+    return f"""token_values AS (
+    SELECT DISTINCT v FROM ({values_sql}) WHERE regexp_full_match(v, {_DIGITS})
+), rounds(v, n, u, w, i, a, b) AS (
+    SELECT v, length(v), length(v) // 2, length(v) - length(v) // 2, 0,
+           CAST(substr(v, 1, length(v) // 2) AS BIGINT), CAST(substr(v, length(v) // 2 + 1) AS BIGINT)
+    FROM token_values
+    UNION ALL
+    SELECT v, n, u, w, i + 1, b,
+           (a + {prf}) % CAST(10 ** (CASE WHEN i % 2 = 0 THEN u ELSE w END) AS BIGINT)
+    FROM rounds WHERE i < 10
+), tokens AS (
+    SELECT v, lpad(CAST(a AS VARCHAR), CAST(u AS INTEGER), '0') || lpad(CAST(b AS VARCHAR), CAST(w AS INTEGER), '0') AS token
+    FROM rounds WHERE i = 10
+)"""
+
+
+# Age bands 1-5, height bands 1.0/2.0, balance bands of persons and customers.
+_AGE = _bands("age", (18, 25, 30, 40), (1, 2, 3, 4, 5), "INTEGER", False)
+_HEIGHT = _bands("height", (180,), (1.0, 2.0), "FLOAT", True)
+_PERSON_BALANCE = _bands("balance", (0, 1000, 10000), (0.0, 1.0, 2.0, 3.0), "DOUBLE", True)
+_CUSTOMER_BALANCE = _bands("c_acctbal", (0, 1000, 5000), (0.0, 1.0, 2.0, 3.0), "DOUBLE", True)
+_CHARGE = _bands("charge", (0, 100, 500, 2000), (0.0, 1.0, 2.0, 3.0, 4.0), "DOUBLE", True)
+_DURATION = _bands("duration_min", (60, 240, 1440), (1, 2, 3, 4), "INTEGER", False)
+_LAT = _bands("lat", (-30, 0, 30), (-45.0, -15.0, 15.0, 45.0), "DOUBLE", True)
+_LON = _bands("lon", (-90, 0, 90), (-135.0, -45.0, 45.0, 135.0), "DOUBLE", True)
+
+PERSON_NAME_HASHES_SQL = f"SELECT person_id, {_hash('full_name')} AS full_name_hash FROM persons"
+
+ORDER_CUSTOMER_PSEUDONYMS_SQL = (
+    f"SELECT o_orderkey, {_hash('CAST(o_custkey AS VARCHAR)')} AS cust_pseudonym FROM orders"
+)
+
+PERSON_ACCOUNT_TOKENS_SQL = f"""WITH RECURSIVE {_token_ctes('SELECT user_id AS v FROM persons')}
+SELECT p.person_id, t.token AS user_token FROM persons p LEFT JOIN tokens t ON p.user_id = t.v"""
+
+VISIT_ACCOUNT_TOKENS_SQL = f"""WITH RECURSIVE {_token_ctes('SELECT user_id AS v FROM visits')}
+SELECT x.visit_id, x.updated_at, t.token AS user_token FROM visits x LEFT JOIN tokens t ON x.user_id = t.v"""
+
+SHIFTED_VISIT_DATES_SQL = f"""SELECT visit_id, person_id,
+    CAST(visit_date + CAST({_offset('person_id')} AS INTEGER) AS DATE) AS visit_date_shifted FROM visits"""
+
+SHIFTED_VISIT_TIMES_SQL = f"""SELECT visit_id, {_shift_ts('admitted_at', 'person_id')} AS admitted_shifted,
+    {_shift_ts('discharged_at', 'person_id')} AS discharged_shifted FROM visits"""
+
+AGE_BANDS_SQL = f"SELECT person_id, {_AGE} AS age_band FROM persons"
+HEIGHT_BANDS_SQL = f"SELECT person_id, {_HEIGHT} AS height_band FROM persons"
+BALANCE_BANDS_SQL = f"SELECT c_custkey, {_CUSTOMER_BALANCE} AS balance_band FROM customer"
+
+EVENT_SECONDS_SQL = f"""SELECT event_id, source_partition, source_offset,
+    {_floor_second('event_ts')} AS event_ts_second FROM activity"""
+LOCAL_EVENT_SECONDS_SQL = f"SELECT event_id, {_floor_second('ts')} AS ts_second FROM events"
+
+NATION_ROWS_SQL = "SELECT n_nationkey, n_name, n_regionkey FROM nation"
+CUSTOMERS_NAME_HASHED_SQL = f"""SELECT c_custkey, {_hash('c_name')} AS c_name, c_nationkey, c_acctbal, c_mktsegment
+FROM customer"""
+CUSTOMERS_RELEASED_SQL = f"""SELECT c_custkey, {_hash('c_name')} AS c_name, c_nationkey,
+    {_CUSTOMER_BALANCE} AS c_acctbal, c_mktsegment FROM customer"""
+CUSTOMER_STATS_SQL = "SELECT 5 AS column_count, 4 AS partition_count, count(*) AS record_count FROM customer"
+ORDERS_ROWS_SQL = "SELECT * FROM orders"
+
+SEGMENT_BAND_ACCOUNTS_SQL = f"""SELECT c_mktsegment, {_CUSTOMER_BALANCE} AS balance_band, count(*) AS accounts,
+    count(DISTINCT {_hash('c_name')}) AS distinct_pseudonyms
+FROM customer GROUP BY 1, 2"""
+
+CUSTOMER_FINGERPRINTS_SQL = """SELECT c_custkey, sha256('{' || concat_ws(',',
+    CASE WHEN c_custkey IS NOT NULL THEN '"c_custkey":' || CAST(c_custkey AS VARCHAR) END,
+    CASE WHEN c_mktsegment IS NOT NULL THEN '"c_mktsegment":' || CAST(to_json(c_mktsegment) AS VARCHAR) END,
+    CASE WHEN c_name IS NOT NULL THEN '"c_name":' || CAST(to_json(c_name) AS VARCHAR) END,
+    CASE WHEN c_nationkey IS NOT NULL THEN '"c_nationkey":' || CAST(c_nationkey AS VARCHAR) END) || '}') AS fingerprint
+FROM customer"""
+
+PERSONS_QUARANTINE_SQL = f"""SELECT person_id, 'user_id' AS column_name FROM persons
+WHERE {_untokenizable('user_id')}"""
+
+VISIT_COPIES_SQL = """SELECT visit_id, updated_at, count(*) AS copies FROM visits
+GROUP BY visit_id, person_id, user_id, site_code, provider_id, admitted_at, discharged_at, visit_date,
+    duration_min, charge, diagnosis_codes, notes, updated_at
+HAVING count(*) >= 2"""
+
+ACTIVITY_HASH_COLLISIONS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values,
+    count(DISTINCT {_hash(c)}) AS distinct_hashes FROM activity"""
+    for c in ("user_id", "device_id", "ip_address")
+)
+
+TOKEN_BIJECTION_SQL = f"""WITH RECURSIVE {_token_ctes('SELECT user_id AS v FROM persons')}
+SELECT CAST(length(v) AS INTEGER) AS digits, count(DISTINCT v) AS distinct_inputs,
+    count(DISTINCT token) AS distinct_tokens FROM tokens GROUP BY 1"""
+
+PERSON_DATE_OFFSETS_SQL = f"""SELECT person_id, CAST(min(off) AS INTEGER) AS offset_days,
+    count(DISTINCT off) AS distinct_offsets, count(*) AS visits
+FROM (SELECT person_id, {_offset('person_id')} AS off FROM visits WHERE person_id IS NOT NULL)
+GROUP BY person_id"""
+
+_PERSONS_RELEASE_BODY = f"""SELECT p.person_id, t.token AS user_id, {_hash('full_name')} AS full_name,
+    {_hash('email')} AS email, {_hash('phone')} AS phone, {_hash('national_id')} AS national_id,
+    CAST(dob + CAST({_offset('p.person_id')} AS INTEGER) AS DATE) AS dob, {_floor_second('created')} AS created,
+    active, {_AGE} AS age, {_HEIGHT} AS height, segment, {_PERSON_BALANCE} AS balance
+FROM persons p LEFT JOIN tokens t ON p.user_id = t.v
+WHERE NOT {_untokenizable('p.user_id')}"""
+
+PERSONS_RELEASE_SQL = f"""WITH RECURSIVE {_token_ctes('SELECT user_id AS v FROM persons')}
+{_PERSONS_RELEASE_BODY}"""
+
+_VISITS_RELEASE_BODY = f"""SELECT x.visit_id, x.person_id, t.token AS user_id, site_code, provider_id,
+    {_shift_ts('admitted_at', 'x.person_id')} AS admitted_at, {_shift_ts('discharged_at', 'x.person_id')} AS discharged_at,
+    CAST(visit_date + CAST({_offset('x.person_id')} AS INTEGER) AS DATE) AS visit_date, {_DURATION} AS duration_min,
+    {_CHARGE} AS charge, diagnosis_codes, {_hash('notes')} AS notes, {_floor_second('updated_at')} AS updated_at
+FROM visits x LEFT JOIN tokens t ON x.user_id = t.v
+WHERE NOT {_untokenizable('x.user_id')}"""
+
+VISITS_RELEASE_SQL = f"""WITH RECURSIVE {_token_ctes('SELECT user_id AS v FROM visits')}
+{_VISITS_RELEASE_BODY}"""
+
+SITE_CHARGE_BANDS_SQL = f"""SELECT site_code, {_CHARGE} AS charge_band, count(*) AS rows,
+    count(DISTINCT visit_id) AS visits
+FROM visits WHERE NOT {_untokenizable('user_id')} GROUP BY 1, 2"""
+
+MONTHLY_SITE_VISITS_SQL = f"""SELECT site_code,
+    CAST(date_trunc('month', CAST(visit_date + CAST({_offset('person_id')} AS INTEGER) AS DATE)) AS DATE) AS month,
+    count(DISTINCT visit_id) AS visits
+FROM visits WHERE NOT {_untokenizable('user_id')} GROUP BY 1, 2"""
+
+TOP_TOKENS_SQL = f"""WITH RECURSIVE {_token_ctes('SELECT user_id AS v FROM visits')},
+per_token AS (
+    SELECT t.token AS user_token, count(DISTINCT x.visit_id) AS visits
+    FROM visits x JOIN tokens t ON x.user_id = t.v GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY visits DESC, user_token ASC) AS INTEGER) AS rank, user_token, visits
+FROM per_token ORDER BY visits DESC, user_token ASC LIMIT 20"""
+
+VISITS_JOIN_PERSONS_SQL = f"""WITH RECURSIVE {_token_ctes('SELECT user_id AS v FROM visits UNION ALL SELECT user_id FROM persons')}
+SELECT x.visit_id, {_floor_second('x.updated_at')} AS updated_at, t.token AS user_token, p.person_id,
+    {_AGE} AS age_band, {_HEIGHT} AS height_band
+FROM visits x JOIN persons p ON x.user_id = p.user_id JOIN tokens t ON x.user_id = t.v"""
+
+DAILY_ACTIVE_ACCOUNTS_SQL = f"""SELECT CAST(timezone('UTC', event_ts) AS DATE) AS day,
+    count(DISTINCT {_hash('user_id')}) AS active_pseudonyms, count(*) AS events
+FROM activity GROUP BY 1"""
+
+PERSON_CLASSES_SQL = f"""WITH RECURSIVE {_token_ctes('SELECT user_id AS v FROM persons')},
+released AS ({_PERSONS_RELEASE_BODY})
+SELECT age AS age_band, height AS height_band, segment, CAST(year(dob) AS INTEGER) AS dob_year,
+    count(DISTINCT person_id) AS persons, count(DISTINCT person_id) < 5 AS below_k
+FROM released GROUP BY 1, 2, 3, 4"""
+
+ORDERS_JOIN_CUSTOMERS_SQL = f"""SELECT o.o_orderkey, {_hash('CAST(o.o_custkey AS VARCHAR)')} AS cust_pseudonym,
+    {_hash('c.c_name')} AS c_name, c.c_mktsegment, {_shift_ts('o.o_orderdate', 'o.o_custkey')} AS o_orderdate,
+    o.o_totalprice
+FROM orders o JOIN customer c ON o.o_custkey = c.c_custkey"""
+
+PERSONS_CACHED_STATS_SQL = f"""SELECT 13 AS column_count, 8 AS partition_count, count(*) AS record_count
+FROM persons WHERE NOT {_untokenizable('user_id')}"""
+
+RELEASE_COUNTS_SQL = f"""SELECT 'persons' AS table_name, count(*) AS rows_in,
+    count(*) FILTER (WHERE {_untokenizable('user_id')}) AS rows_quarantined,
+    count(*) FILTER (WHERE NOT {_untokenizable('user_id')}) AS rows_published FROM persons
+UNION ALL SELECT 'visits', count(*), count(*) FILTER (WHERE {_untokenizable('user_id')}),
+    count(*) FILTER (WHERE NOT {_untokenizable('user_id')}) FROM visits
+UNION ALL SELECT 'activity', count(*), 0, count(*) FROM activity
+UNION ALL SELECT 'typed_rows', count(*), 0, count(*) FROM typed_rows"""
+
+TYPED_ROWS_STRING_HASHED_SQL = f"""SELECT row_id, boolean_datum, date_datum, decimal_datum, double_datum, integer_datum,
+    long_datum, {_hash('string_datum')} AS string_datum, time_datum, timestamp_datum, binary_datum, int_list, pair,
+    ref_code FROM typed_rows"""
+
+TYPED_ROWS_RELEASE_SQL = f"""SELECT row_id, boolean_datum,
+    CAST(date_datum + CAST({_offset('ref_code', -30, 30)} AS INTEGER) AS DATE) AS date_datum, decimal_datum,
+    double_datum, {_bands('integer_datum', (0,), (0, 1), 'INTEGER', False)} AS integer_datum, long_datum,
+    {_hash('string_datum')} AS string_datum, time_datum, {_floor_second('timestamp_datum')} AS timestamp_datum,
+    binary_datum, int_list, pair, ref_code FROM typed_rows"""
+
+_ACTIVITY_RELEASE_BODY = f"""SELECT event_id, {_floor_second('event_ts')} AS event_ts,
+    {_floor_second('ingest_ts')} AS ingest_ts, source_partition, source_offset, {_hash('user_id')} AS user_id,
+    {_hash('device_id')} AS device_id, {_hash('ip_address')} AS ip_address, event_type, {_LAT} AS lat,
+    {_LON} AS lon, payload FROM activity"""
+ACTIVITY_RELEASE_SQL = _ACTIVITY_RELEASE_BODY
+
+ACCOUNT_EVENT_COUNTS_SQL = f"""SELECT {_hash('user_id')} AS user_pseudonym, event_type, count(*) AS events
+FROM activity GROUP BY 1, 2"""
+
+HOURLY_ACTIVE_ACCOUNTS_SQL = f"""WITH released AS ({_ACTIVITY_RELEASE_BODY}),
+hours AS (SELECT to_timestamp(floor(epoch(event_ts) / 3600) * 3600) AS window_start, user_id FROM released)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(DISTINCT user_id) AS active_pseudonyms,
+    count(*) AS events FROM hours GROUP BY 1"""
+
+EVENTS_RELEASE_SQL = f"""SELECT event_id, {_floor_second('ts')} AS ts,
+    {_hash('CAST(user_id AS VARCHAR)')} AS user_pseudonym, event_type, value, props FROM events"""
+
+CUSTOMERS_UPPER_NAMES_SQL = "SELECT c_custkey, upper(c_name) AS c_name, c_nationkey, c_acctbal, c_mktsegment FROM customer"
+
+PERSONS_CONTACT_CLEANUP_SQL = """SELECT person_id, user_id, full_name, lower(trim(email)) AS email,
+    regexp_replace(phone, '[^0-9]', '', 'g') AS phone, national_id, dob, created, active, age, height, segment, balance
+FROM persons"""
+
+ACTIVITY_EVENT_TYPES_CLEANED_SQL = """SELECT event_id, event_ts, ingest_ts, source_partition, source_offset, user_id,
+    device_id, ip_address, lower(trim(event_type)) AS event_type, lat, lon, payload FROM activity"""
