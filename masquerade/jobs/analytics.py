@@ -20,8 +20,8 @@ from masquerade.plans.stage import run_stage
 # Groups of fewer persons than this are re-identification risks.
 K_ANONYMITY = 5
 TOP_TOKENS = 20
-# Relative standard deviation of the approximate distinct counts.
-APPROX_RSD = 0.01
+# Log2 of the HLL sketch size: 2**14 registers give about 0.8% standard error.
+HLL_LG_K = 14
 QUARTILES = (0.25, 0.5, 0.75)
 # Rank accuracy of approximate percentiles: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10000
@@ -105,12 +105,22 @@ def daily_active_accounts(spark: SparkSession, base_dir: str, key: str = RELEASE
 
 
 def daily_active_accounts_approx(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
-    """Distinct pseudonymous accounts per day estimated with HyperLogLog++ (1% standard error)."""
+    """Distinct pseudonymous accounts per day estimated from mergeable HLL sketches.
+
+    Apache DataSketches HLL keeps exact coupon lists while a day has few
+    accounts and switches to a 2**HLL_LG_K register array (about 0.8%
+    standard error) when it has many, so each aggregation buffer stays
+    bounded however large a day grows.  Per-day sketches can be stored and
+    merged into weekly or monthly figures with ``hll_union_agg``.
+    """
     days = _activity_days(spark, base_dir, key)
-    return days.groupBy("day").agg(
-        F.approx_count_distinct("user_id", APPROX_RSD).cast("double").alias("active_pseudonyms_est"),
+    sketches = days.groupBy("day").agg(
+        F.hll_sketch_agg("user_id", HLL_LG_K).alias("sketch"),
         F.count(F.lit(1)).alias("events"),
     )
+    return sketches.select(
+        "day", F.hll_sketch_estimate("sketch").cast("double").alias("active_pseudonyms_est"), "events"
+    )
 
 
 def persons_equivalence_classes(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
