@@ -106,8 +106,12 @@ def tokenize_digits(col: "Column | str", key: "SecretKey | bytes | str") -> Colu
             F.pmod(state["a"] + round_value, _power_of_ten(m)).alias("b"),
         )
 
-    final = F.aggregate(F.sequence(F.lit(0), F.lit(FEISTEL_ROUNDS - 1)), start, feistel_round)
-    token = F.concat(F.lpad(final["a"].cast("string"), u, "0"), F.lpad(final["b"].cast("string"), v, "0"))
+    def to_text(state: Column) -> Column:
+        return F.concat(F.lpad(state["a"].cast("string"), u, "0"), F.lpad(state["b"].cast("string"), v, "0"))
+
+    # The finish step renders the text inside the fold, so the rounds are
+    # evaluated once per value rather than once per half.
+    token = F.aggregate(F.sequence(F.lit(0), F.lit(FEISTEL_ROUNDS - 1)), start, feistel_round, to_text)
     return F.when(digits.isNotNull(), token)
 
 

@@ -43,8 +43,12 @@ def segment_band_accounts(spark: SparkSession, base_dir: str, key: str = RELEASE
 
 
 def site_charge_bands(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
-    """Released visit rows and distinct visits per site and charge band."""
-    visits = visits_release(spark, base_dir, key)
+    """Released visit rows and distinct visits per site and charge band.
+
+    Reads the release's rows without its token layout: no token is needed
+    here, so column pruning drops the tokenizer from the plan.
+    """
+    visits = release_table(spark, base_dir, "visits", key).published
     return visits.groupBy("site_code", F.col("charge").alias("charge_band")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("visit_id").alias("visits"),
@@ -53,14 +57,19 @@ def site_charge_bands(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY
 
 def monthly_site_visits(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
     """Distinct released visits per site and month of the shifted visit date."""
-    visits = visits_release(spark, base_dir, key)
+    visits = release_table(spark, base_dir, "visits", key).published
     month = F.trunc("visit_date", "month")
     return visits.groupBy("site_code", month.alias("month")).agg(F.count_distinct("visit_id").alias("visits"))
 
 
 def top_tokens_by_visits(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
-    """The 20 account tokens with the most distinct released visits (ties by token)."""
-    visits = visits_release(spark, base_dir, key)
+    """The 20 account tokens with the most distinct released visits (ties by token).
+
+    The release is materialized once: a filter on the token would otherwise
+    be pushed below the projection and run the tokenizer a second time.
+    Its hash layout by token serves the grouping without another shuffle.
+    """
+    visits = visits_release(spark, base_dir, key, materialize=True)
     per_token = (
         visits.filter(F.col("user_id").isNotNull())
         .groupBy(F.col("user_id").alias("user_token"))
@@ -74,17 +83,27 @@ def top_tokens_by_visits(spark: SparkSession, base_dir: str, key: str = RELEASE_
 def visits_join_persons(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
     """Released visits joined to released persons on equal account tokens.
 
-    The shared walk-in token carries a large share of visits, so the join
-    splits hot tokens (:func:`skew_join`).
+    Both releases are materialized once, so the hot-token scan and the
+    join read tokens instead of recomputing them.  The shared walk-in token
+    carries a large share of visits, so the join splits hot tokens
+    (:func:`skew_join`).
     """
-    visits = release_table(spark, base_dir, "visits", key).published.select(
-        "visit_id", "updated_at", F.col("user_id").alias("user_token")
+    visits = publish(
+        release_table(spark, base_dir, "visits", key).published.select(
+            "visit_id", "updated_at", F.col("user_id").alias("user_token")
+        ),
+        "visits_tokens",
+        materialize=True,
     )
-    persons = release_table(spark, base_dir, "persons", key).published.select(
-        F.col("user_id").alias("user_token"),
-        "person_id",
-        F.col("age").alias("age_band"),
-        F.col("height").alias("height_band"),
+    persons = publish(
+        release_table(spark, base_dir, "persons", key).published.select(
+            F.col("user_id").alias("user_token"),
+            "person_id",
+            F.col("age").alias("age_band"),
+            F.col("height").alias("height_band"),
+        ),
+        "persons_tokens",
+        materialize=True,
     )
     joined = skew_join(visits, persons, "user_token")
     return joined.select("visit_id", "updated_at", "user_token", "person_id", "age_band", "height_band")

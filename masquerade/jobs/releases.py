@@ -49,7 +49,9 @@ def persons_release(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY)
     return publish(release_table(spark, base_dir, "persons", key).published, "persons_release")
 
 
-def visits_release(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
+def visits_release(
+    spark: SparkSession, base_dir: str, key: str = RELEASE_KEY, materialize: bool = False
+) -> DataFrame:
     """Visits de-identified by template visits_release and hash-partitioned by account token.
 
     Published as view ``visits_release`` in 64 partitions keyed by the
@@ -57,7 +59,8 @@ def visits_release(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -
     account numbers never leave their input task.
     """
     released = release_table(spark, base_dir, "visits", key).published
-    return publish(distribute(released, VISITS_PARTITIONS, ["user_id"]), "visits_release")
+    spread = distribute(released, VISITS_PARTITIONS, ["user_id"])
+    return publish(spread, "visits_release", materialize=materialize)
 
 
 def typed_rows_release(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:

@@ -24,15 +24,25 @@ def publish(
     immutable: bool = False,
     persist: bool = False,
     storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+    materialize: bool = False,
 ) -> DataFrame:
     """Register ``df`` as temporary view ``name`` and return the view's frame.
 
     Replaces an earlier view of the name unless ``immutable``, in which case
     an existing name raises :class:`ViewExistsError` and nothing changes.
     With ``persist`` the view is cached at ``storage_level`` and filled at
-    once by counting its rows; streaming frames are never cached.
+    once by counting its rows; streaming frames are never cached.  With
+    ``materialize`` the rows are first written once to the session's shared
+    checkpoint folder (a reliable checkpoint that survives executor loss),
+    so later queries on the view read them instead of re-running the rules;
+    the output partitioning is kept.
     """
     spark = df.sparkSession
+    if materialize and not df.isStreaming:
+        from masquerade.session import shared_dir
+
+        shared_dir(spark)
+        df = df.checkpoint(eager=True)
     if immutable:
         if view_exists(spark, name):
             raise ViewExistsError(f"view {name!r} already exists and views are immutable")
