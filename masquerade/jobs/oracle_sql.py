@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the packaged jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the packaged jobs return.
 
 Each constant is a complete query over the workload's tables, referenced by
 name, and is named for what it computes.  The keyed rules are written out

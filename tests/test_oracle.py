@@ -1,4 +1,4 @@
-"""Packaged jobs compared with reference SQL run in DuckDB over the same tables."""
+"""Packaged jobs compared with expected-result SQL run in DuckDB over the same tables."""
 
 import pytest
 
@@ -57,6 +57,6 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_dir, name):
-    job, reference = CASES[name]
-    compare(job(spark, data_dir), reference, data_dir)
+def test_job_matches_expected_sql(spark, data_dir, name):
+    job, expected = CASES[name]
+    compare(job(spark, data_dir), expected, data_dir)
