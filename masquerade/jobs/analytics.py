@@ -185,3 +185,29 @@ def proposed_bucket_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     return union.select("table_name", "column_name", F.explode("pairs").alias("p")).select(
         "table_name", "column_name", F.col("p.q").cast("double").alias("q"), F.col("p.edge").cast("double").alias("edge")
     )
+
+
+def weekly_active_accounts_from_sketches(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
+    """Distinct pseudonymous accounts per ISO week, merged from stored per-day HLL sketches.
+
+    The per-day sketches (a few kilobytes per day, whatever the event
+    volume) are written once to the shared checkpoint folder, as a
+    dashboard would store them; the weekly figures then merge sketches
+    instead of rescanning events.
+    """
+    days = _activity_days(spark, base_dir, key)
+    daily = publish(
+        days.groupBy("day").agg(
+            F.hll_sketch_agg("user_id", HLL_LG_K).alias("sketch"),
+            F.count(F.lit(1)).alias("events"),
+        ),
+        "activity_daily_sketches",
+        materialize=True,
+    )
+    weekly = daily.groupBy(F.date_trunc("week", "day").cast("date").alias("week_start")).agg(
+        F.hll_union_agg("sketch").alias("sketch"),
+        F.sum("events").alias("events"),
+    )
+    return weekly.select(
+        "week_start", F.hll_sketch_estimate("sketch").cast("double").alias("active_pseudonyms_est"), "events"
+    )

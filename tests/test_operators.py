@@ -181,3 +181,19 @@ def test_bucket_edges_are_values_within_rank_bounds(spark, data_dir):
         at_or_below = sum(1 for a in ages if a <= row.edge)
         assert row.edge in ages
         assert below <= row.q * n + 0.01 * n and at_or_below >= row.q * n - 0.01 * n
+
+
+def test_weekly_sketch_estimates_within_bound(spark, data_dir):
+    from masquerade.functions.rules import keyed_hash
+
+    activity = spark.read.parquet(os.path.join(data_dir, "activity.parquet"))
+    exact = {
+        r.week: r.n
+        for r in activity.groupBy(F.date_trunc("week", F.to_date("event_ts")).cast("date").alias("week"))
+        .agg(F.count_distinct(keyed_hash("user_id", "deid-test-key")).alias("n"))
+        .collect()
+    }
+    approx = {r.week_start: r.active_pseudonyms_est for r in analytics.weekly_active_accounts_from_sketches(spark, data_dir).collect()}
+    assert exact.keys() == approx.keys()
+    for week, n in exact.items():
+        assert abs(approx[week] - n) <= 0.1 * n
