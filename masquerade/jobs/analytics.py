@@ -8,7 +8,7 @@ published de-identified rows, so no raw value reaches the aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from masquerade.jobs.common import CUSTOMER_TEMPLATE, RELEASE_KEY, table
@@ -109,9 +109,14 @@ def visits_join_persons(spark: SparkSession, base_dir: str, key: str = RELEASE_K
     return joined.select("visit_id", "updated_at", "user_token", "person_id", "age_band", "height_band")
 
 
+def utc_date(ts: str) -> Column:
+    """UTC calendar date of a TIMESTAMP, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def _activity_days(spark: SparkSession, base_dir: str, key: str) -> DataFrame:
     released = activity_release(spark, base_dir, key)
-    return released.select(F.to_date("event_ts").alias("day"), "user_id")
+    return released.select(utc_date("event_ts").alias("day"), "user_id")
 
 
 def daily_active_accounts(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
@@ -154,35 +159,40 @@ def persons_equivalence_classes(spark: SparkSession, base_dir: str, key: str = R
     return groups.withColumn("below_k", F.col("persons") < K_ANONYMITY)
 
 
-def _kept_values(df: DataFrame, column: str) -> DataFrame:
+def _kept(column: str) -> Column:
     c = F.col(column).cast("double")
-    return df.select(c.alias("v")).filter(c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")))
+    return F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c)
 
 
 def proposed_bucket_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quartiles of the bucketized columns, as candidate bucket edges.
 
     Each quartile is a value of the column whose rank is within
-    n / 10000 of the exact quantile rank.
+    n / 10000 of the exact quantile rank.  Nulls, NaN and infinities are
+    left out; each table is scanned once for all of its columns.
     """
-    sources = [("persons", "age"), ("persons", "height"), ("visits", "charge")]
+    sources = {"persons": ["age", "height"], "visits": ["charge"]}
+    quartiles = F.array(*[F.lit(q) for q in QUARTILES])
     parts = []
-    for table_name, column in sources:
-        kept = _kept_values(table(spark, base_dir, table_name), column)
-        quartiles = kept.agg(F.percentile_approx("v", list(QUARTILES), PERCENTILE_ACCURACY).alias("edges"))
+    for table_name, columns in sources.items():
+        edges = table(spark, base_dir, table_name).agg(
+            *[F.percentile_approx(_kept(c), list(QUARTILES), PERCENTILE_ACCURACY).alias(c) for c in columns]
+        )
+        per_column = F.array(
+            *[
+                F.struct(F.lit(c).alias("column_name"), F.arrays_zip(quartiles.alias("q"), F.col(c).alias("edge")).alias("pairs"))
+                for c in columns
+            ]
+        )
         parts.append(
-            quartiles.select(
-                F.lit(table_name).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.arrays_zip(F.array(*[F.lit(q) for q in QUARTILES]).alias("q"), F.col("edges").alias("edge")).alias(
-                    "pairs"
-                ),
+            edges.select(F.lit(table_name).alias("table_name"), F.explode(per_column).alias("c")).select(
+                "table_name", "c.column_name", F.explode("c.pairs").alias("p")
             )
         )
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union.select("table_name", "column_name", F.explode("pairs").alias("p")).select(
+    return union.select(
         "table_name", "column_name", F.col("p.q").cast("double").alias("q"), F.col("p.edge").cast("double").alias("edge")
     )
 
