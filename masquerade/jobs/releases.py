@@ -28,7 +28,8 @@ from masquerade.jobs.common import (
 from masquerade.jobs.rules import VISIT_SHIFT_HI, VISIT_SHIFT_LO
 from masquerade.operators.batches import transform_batches
 from masquerade.operators.distribute import distribute, with_partition_index
-from masquerade.operators.joins import skew_join
+from masquerade.functions.rules import keyed_hash_of_number
+from masquerade.operators.joins import hot_keys, skew_join
 from masquerade.operators.metadata import attach_column_tags, describe_columns
 from masquerade.operators.publish import output_stats, publish, stats_frame
 from masquerade.plans.stage import Release, deidentify, run_stage
@@ -159,7 +160,14 @@ def orders_join_customers(spark: SparkSession, base_dir: str, key: str = RELEASE
     customer_template = Template.of("customer_keys", [Rule("cust_pseudonym", KEYED_HASH), Rule("c_name", KEYED_HASH)])
     released_orders = deidentify(orders, orders_template, key).published.drop("o_custkey")
     released_customers = deidentify(customer, customer_template, key).published
-    joined = skew_join(released_orders, released_customers, "cust_pseudonym")
+    # Hot customers are found on the raw ids (no hashing needed to count),
+    # then only those few ids are hashed to name the hot pseudonyms.
+    hot_ids = hot_keys(table(spark, base_dir, "orders").select("o_custkey"), "o_custkey")
+    hot = []
+    if hot_ids:
+        ids = spark.createDataFrame([(k,) for k in hot_ids], "o_custkey bigint")
+        hot = [r[0] for r in ids.select(keyed_hash_of_number("o_custkey", key)).collect()]
+    joined = skew_join(released_orders, released_customers, "cust_pseudonym", hot=hot)
     return joined.select("o_orderkey", "cust_pseudonym", "c_name", "c_mktsegment", "o_orderdate", "o_totalprice")
 
 

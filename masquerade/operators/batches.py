@@ -107,3 +107,48 @@ def transform_batches(
     out = df.mapInArrow(per_partition, schema)
     # mapInArrow drops column metadata; restore it from the input schema.
     return out.select(*[out[f.name].alias(f.name, metadata=f.metadata) for f in schema.fields])
+
+
+class ServiceClient:
+    """What an external de-identification service client provides.
+
+    ``deidentify(template, table)`` sends one table of rows under a named
+    template and returns the rewritten table; ``close()`` releases the
+    connection.
+    """
+
+    def deidentify(self, template: str, table: pa.Table) -> pa.Table:
+        raise NotImplementedError
+
+    def close(self) -> None:
+        raise NotImplementedError
+
+
+def service_transformer(connect: Callable[[], ServiceClient], template: str) -> Opener:
+    """Opener for :func:`transform_batches` that sends each batch to an external service.
+
+    ``connect`` runs on the executor, once per non-empty partition, so
+    credentials and keys can be loaded there rather than shipped from the
+    driver.  Replies are cast back to the batch schema; a reply with other
+    columns or another row count fails the task.
+    """
+
+    class _Session:
+        def __enter__(self) -> BatchFn:
+            self.client = connect()
+
+            def call(batch: pa.RecordBatch) -> pa.RecordBatch:
+                reply = self.client.deidentify(template, pa.Table.from_batches([batch]))
+                if reply.column_names != batch.schema.names:
+                    raise BatchContractError("service reply has other columns than the request")
+                reply = reply.cast(batch.schema).combine_chunks()
+                batches = reply.to_batches()
+                return batches[0] if batches else pa.RecordBatch.from_pylist([], schema=batch.schema)
+
+            return call
+
+        def __exit__(self, *exc) -> bool:
+            self.client.close()
+            return False
+
+    return _Session

@@ -44,15 +44,20 @@ def skew_join(
     how: str = "inner",
     hot_share: float = 0.001,
     salts: int = 32,
+    hot: list | None = None,
 ) -> DataFrame:
     """Join ``large`` and ``small`` on equal, non-null ``key``, splitting hot keys.
 
     Both frames must name the key column ``key``; it appears once in the
-    output.  ``how`` is ``inner`` or ``left`` (large side kept).
+    output.  ``how`` is ``inner`` or ``left`` (large side kept).  ``hot``
+    may pass the hot keys when the caller can find them more cheaply (for
+    example from raw ids before a one-to-one pseudonymization); otherwise
+    they are measured on ``large``.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
-    hot = hot_keys(large, key, hot_share)
+    if hot is None:
+        hot = hot_keys(large, key, hot_share)
     if not hot:
         return large.join(small, on=key, how=how)
     spark = large.sparkSession

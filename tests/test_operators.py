@@ -197,3 +197,27 @@ def test_weekly_sketch_estimates_within_bound(spark, data_dir):
     assert exact.keys() == approx.keys()
     for week, n in exact.items():
         assert abs(approx[week] - n) <= 0.1 * n
+
+
+class FakeService:
+    """An in-process stand-in for an external service, made up for the test: it upper-cases names."""
+
+    closed = 0
+
+    def deidentify(self, template, table):
+        assert template == "names_upper"
+        index = table.schema.get_field_index("c_name")
+        upper = pa.array([None if v is None else v.upper() for v in table.column(index).to_pylist()])
+        return table.set_column(index, "c_name", upper)
+
+    def close(self):
+        FakeService.closed += 1
+
+
+def test_service_transformer_round_trip():
+    from masquerade.operators.batches import service_transformer
+
+    batch = pa.record_batch({"c_custkey": [1, 2, 3], "c_name": ["a", None, "ß"]})
+    out = list(run_partition(iter([batch]), service_transformer(FakeService, "names_upper"), 2))
+    assert [v for b in out for v in b.column(1).to_pylist()] == ["A", None, "SS"]
+    assert FakeService.closed == 1
