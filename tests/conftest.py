@@ -19,6 +19,12 @@ def data_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")

@@ -60,3 +60,10 @@ CASES = {
 def test_job_matches_expected_sql(spark, data_dir, name):
     job, expected = CASES[name]
     compare(job(spark, data_dir), expected, data_dir)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
+    """The same comparison on a copy of the tables with nulls, repeated rows and repeated keys."""
+    job, expected = CASES[name]
+    compare(job(spark, odd_dir), expected, odd_dir)

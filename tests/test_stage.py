@@ -210,3 +210,27 @@ def test_rule_domain_violations_match_quarantine(spark, data_dir):
     held = audits.persons_quarantine(spark, data_dir).count()
     assert rows[("persons_release", "user_id")] == held
     assert rows[("persons_release", "full_name")] == 0
+
+
+def test_rule_domain_violations_brute_force(spark, data_dir):
+    """Every count equals a plain-Python count over the collected rows."""
+    import math
+    import re
+
+    got = {(r.template_name, r.column_name, r.rule): r.violations for r in audits.rule_domain_violations(spark, data_dir).collect()}
+    persons = spark.read.parquet(os.path.join(data_dir, "persons.parquet")).collect()
+    visits = spark.read.parquet(os.path.join(data_dir, "visits.parquet")).collect()
+    digits = re.compile(r"[0-9]{2,24}")
+
+    def untokenizable(rows):
+        return sum(1 for r in rows if r.user_id is not None and not digits.fullmatch(r.user_id))
+
+    assert got[("persons_release", "user_id", "tokenize_digits")] == untokenizable(persons)
+    assert got[("visits_release", "user_id", "tokenize_digits")] == untokenizable(visits)
+    assert got[("persons_release", "height", "bucketize")] == sum(1 for r in persons if r.height is not None and math.isnan(r.height))
+    assert got[("visits_release", "charge", "bucketize")] == sum(1 for r in visits if r.charge is not None and math.isnan(r.charge))
+    assert got[("visits_release", "admitted_at", "shift_date")] == sum(
+        1 for r in visits if r.admitted_at is not None and r.person_id is None
+    )
+    assert got[("persons_release", "dob", "shift_date")] == sum(1 for r in persons if r.dob is not None and r.person_id is None)
+    assert got[("visits_release", "notes", "keyed_hash")] == 0
