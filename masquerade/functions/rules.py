@@ -98,12 +98,17 @@ def tokenize_digits(col: "Column | str", key: "SecretKey | bytes | str") -> Colu
         F.substring(digits, u + 1, MAX_TOKEN_DIGITS).cast("bigint").alias("b"),
     )
 
+    # Per-value constants, computed once outside the fold.
+    prefix = F.concat(n.cast("string"), F.lit(":"))
+    modulus_u = _power_of_ten(u)
+    modulus_v = _power_of_ten(v)
+
     def feistel_round(state: Column, i: Column) -> Column:
-        m = F.when(i % 2 == 0, u).otherwise(v)
-        round_value = prf(F.concat_ws(":", n.cast("string"), i.cast("string"), state["b"].cast("string")), pads)
+        modulus = F.when(i % 2 == 0, modulus_u).otherwise(modulus_v)
+        round_value = prf(F.concat(prefix, i.cast("string"), F.lit(":"), state["b"].cast("string")), pads)
         return F.struct(
             state["b"].alias("a"),
-            F.pmod(state["a"] + round_value, _power_of_ten(m)).alias("b"),
+            F.pmod(state["a"] + round_value, modulus).alias("b"),
         )
 
     def to_text(state: Column) -> Column:
