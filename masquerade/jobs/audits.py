@@ -23,18 +23,8 @@ from masquerade.jobs.common import (
 )
 from masquerade.jobs.rules import VISIT_SHIFT_HI, VISIT_SHIFT_LO
 from masquerade.functions.rules import shift_date
-from masquerade.plans.stage import deidentify, quote, untokenizable
-from masquerade.plans.template import (
-    BUCKETIZE,
-    KEYED_HASH,
-    SHIFT_DATE,
-    TOKENIZE_DIGITS,
-    TRUNCATE_SECONDS,
-    Rule,
-    Template,
-    load_templates,
-    validate,
-)
+from masquerade.plans.stage import deidentify, quote
+from masquerade.plans.template import BUCKETIZE, SHIFT_DATE, TOKENIZE_DIGITS, load_templates, validate
 
 # Templates checked by the validation audit, with the table each applies to.
 TEMPLATE_TABLES = {

@@ -13,7 +13,6 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from masquerade.jobs import hooks
 from masquerade.jobs.common import (
@@ -51,16 +50,23 @@ def persons_release(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY)
 
 
 def visits_release(
-    spark: SparkSession, base_dir: str, key: str = RELEASE_KEY, materialize: bool = False
+    spark: SparkSession,
+    base_dir: str,
+    key: str = RELEASE_KEY,
+    materialize: bool = False,
+    num_partitions: int = VISITS_PARTITIONS,
 ) -> DataFrame:
     """Visits de-identified by template visits_release and hash-partitioned by account token.
 
-    Published as view ``visits_release`` in 64 partitions keyed by the
-    tokenized ``user_id``; the shuffle happens after the rules, so raw
-    account numbers never leave their input task.
+    Published as view ``visits_release`` in ``num_partitions`` (64 by
+    default) partitions keyed by the tokenized ``user_id``; the shuffle
+    happens after the rules, so raw account numbers never leave their input
+    task.  Every row of one token lands in one partition, so the shared
+    walk-in token makes its partition larger than the rest; size
+    ``num_partitions`` to the data (about 128-256 MB per partition).
     """
     released = release_table(spark, base_dir, "visits", key).published
-    spread = distribute(released, VISITS_PARTITIONS, ["user_id"])
+    spread = distribute(released, num_partitions, ["user_id"])
     return publish(spread, "visits_release", materialize=materialize)
 
 

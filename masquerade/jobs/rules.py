@@ -8,7 +8,6 @@ isolation against the same table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from masquerade.functions.rules import (
     bucketize,

@@ -125,15 +125,24 @@ def account_event_counts_stream(
 
 
 def hourly_active_accounts_stream(
-    spark: SparkSession, base_dir: str, key: str = RELEASE_KEY, root: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    key: str = RELEASE_KEY,
+    root: str | None = None,
+    allowed_lateness: str | None = None,
 ) -> DataFrame:
     """Distinct account pseudonyms and events per event-time hour, late events included.
 
     The stream keeps one running count per (hour, pseudonym); the final
-    per-hour figures are read from its change log.  With no watermark, no
-    event is dropped for lateness.
+    per-hour figures are read from its change log.  By default there is no
+    watermark, so no event is dropped for lateness and the state grows with
+    the number of (hour, pseudonym) pairs.  ``allowed_lateness`` (for
+    example ``"4 days"``) bounds the state by dropping events later than
+    that behind the latest event time.
     """
     released = activity_release_stream(spark, base_dir, key)
+    if allowed_lateness:
+        released = released.withWatermark("event_ts", allowed_lateness)
     pairs = released.groupBy(F.window("event_ts", WINDOW).start.alias("window_start"), "user_id").agg(
         F.count(F.lit(1)).alias("events")
     )

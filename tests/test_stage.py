@@ -20,7 +20,6 @@ from masquerade.plans.template import (
     Rule,
     Template,
     TemplateError,
-    validate,
 )
 
 KEY = "deid-test-key"

@@ -62,3 +62,22 @@ def test_declared_schema_is_used(spark, data_dir):
     stream = streams.activity_release_stream(spark, data_dir)
     assert stream.isStreaming
     assert [f.name for f in stream.schema.fields] == [f.name for f in ACTIVITY_SCHEMA.fields]
+
+
+def test_running_counts_resume_across_new_input(spark, data_dir):
+    """A change-log aggregate resumed on new files equals the batch counts over all input."""
+    from masquerade.functions.rules import keyed_hash
+
+    source = tempfile.mkdtemp(prefix="stream-src-")
+    root = tempfile.mkdtemp(prefix="stream-agg-")
+    activity = spark.read.parquet(os.path.join(data_dir, "activity.parquet"))
+    target = os.path.join(source, "activity.parquet")
+    shutil.copy(os.path.join(data_dir, "templates.parquet"), os.path.join(source, "templates.parquet"))
+    activity.filter(F.col("source_partition") % 2 == 0).write.parquet(target)
+    streams.account_event_counts_stream(spark, source, root=root).count()
+    activity.filter(F.col("source_partition") % 2 == 1).write.mode("append").parquet(target)
+    resumed = streams.account_event_counts_stream(spark, source, root=root)
+    batch = activity.groupBy(keyed_hash("user_id", "deid-test-key").alias("user_pseudonym"), "event_type").agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    assert diff(resumed, batch).count() == 0
