@@ -186,3 +186,27 @@ def test_prf_is_60_bits(spark):
 
     v = spark.createDataFrame([("a",)], "m string").select(prf(F.col("m"), Pads.of(b"k"))).first()[0]
     assert 0 <= v < 2**60
+
+
+def test_tokenize_random_lengths_match_python_model(spark):
+    import random
+
+    rng = random.Random(20240101)
+    values = ["".join(rng.choice("0123456789") for _ in range(rng.randint(2, 24))) for _ in range(1500)]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(tokenize_digits("v", KEY)).collect()]
+    assert got == [py_token(v) for v in values]
+
+
+def test_rules_do_not_depend_on_partitioning(spark, data_dir):
+    import os
+
+    from masquerade.jobs.common import release_template
+    from masquerade.operators.compare import diff
+    from masquerade.plans.stage import deidentify
+
+    persons = spark.read.parquet(os.path.join(data_dir, "persons.parquet"))
+    template = release_template(spark, data_dir, "persons")
+    one = deidentify(persons.coalesce(1), template, KEY).published
+    many = deidentify(persons.repartition(7), template, KEY).published
+    assert diff(one, many).count() == 0
