@@ -19,6 +19,7 @@ from masquerade.jobs.common import RELEASE_KEY, release_template
 from masquerade.jobs.releases import release_table
 from masquerade.operators.batches import transform_batches
 from masquerade.operators.compare import diff
+from masquerade.operators.publish import publish
 from masquerade.session import run_dir
 from masquerade.sources.schemas import ACTIVITY_SCHEMA, EVENTS_SCHEMA
 from masquerade.sources.tables import read_table_stream
@@ -94,9 +95,14 @@ def events_release_columns(events: DataFrame, key: str) -> DataFrame:
 def events_stream_to_parquet(
     spark: SparkSession, base_dir: str, key: str = RELEASE_KEY, root: str | None = None
 ) -> DataFrame:
-    """Stream the events table row by row through the release rules into a Parquet folder."""
+    """Stream the events table row by row through the release rules into a Parquet folder.
+
+    The released stream is also published as the streaming view
+    ``events_release_stream`` (never cached, no statistics).
+    """
     stream = read_table_stream(spark, base_dir, "events", EVENTS_SCHEMA)
-    return _append_and_read(spark, events_release_columns(stream, key), "events-release", root)
+    released = publish(events_release_columns(stream, key), "events_release_stream")
+    return _append_and_read(spark, released, "events-release", root)
 
 
 def activity_hook_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

@@ -40,6 +40,9 @@ def _canonical(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.MapType):
         # Maps compare through their sorted entries.
         return F.array_sort(F.map_entries(c)).alias(field.name)
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        # -0.0 equals 0.0, as in Spark's own grouping; adding 0.0 turns -0.0 into 0.0.
+        return (c + F.lit(0.0).cast(field.dataType)).alias(field.name)
     return c.alias(field.name)
 
 
