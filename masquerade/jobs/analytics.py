@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from masquerade.jobs.common import CUSTOMER_TEMPLATE, RELEASE_KEY, table
 from masquerade.jobs.releases import activity_release, persons_release, release_table, visits_release
-from masquerade.operators.joins import skew_join
+from masquerade.functions.rules import is_tokenizable, tokenize_digits
+from masquerade.operators.joins import hot_keys, skew_join
 from masquerade.operators.publish import publish
 from masquerade.plans.stage import run_stage
 
@@ -65,47 +66,58 @@ def monthly_site_visits(spark: SparkSession, base_dir: str, key: str = RELEASE_K
 def top_tokens_by_visits(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
     """The 20 account tokens with the most distinct released visits (ties by token).
 
-    The release is materialized once: a filter on the token would otherwise
-    be pushed below the projection and run the tokenizer a second time.
-    Its hash layout by token serves the grouping without another shuffle.
+    Rows without an account number are dropped before the rules (in the
+    scan), so every released row carries a token and no filter on the token
+    is needed; the tokenizer runs once per row.  The distinct count is
+    pre-aggregated map-side per (token, visit), so the walk-in token's many
+    rows are collapsed before the shuffle.
     """
-    visits = visits_release(spark, base_dir, key, materialize=True)
-    per_token = (
-        visits.filter(F.col("user_id").isNotNull())
-        .groupBy(F.col("user_id").alias("user_token"))
-        .agg(F.count_distinct("visit_id").alias("visits"))
+    visits = release_table(spark, base_dir, "visits", key, where=F.col("user_id").isNotNull()).published
+    per_token = visits.groupBy(F.col("user_id").alias("user_token")).agg(
+        F.count_distinct("visit_id").alias("visits")
     )
     top = per_token.orderBy(F.desc("visits"), F.asc("user_token")).limit(TOP_TOKENS)
     rank = F.row_number().over(Window.orderBy(F.desc("visits"), F.asc("user_token")))
     return top.select(rank.cast("int").alias("rank"), "user_token", "visits")
 
 
+def _released_tokens(spark: SparkSession, base_dir: str, name: str, key: str) -> DataFrame:
+    """Released rows of a table that has an account number, with the token as ``user_token``.
+
+    Raw rows without an account number are dropped in the scan, so every
+    token is present; the column is declared non-null, which lets the
+    optimizer drop the join's implied not-null filter instead of running the
+    tokenizer a second time inside it.
+    """
+    released = release_table(spark, base_dir, name, key, where=F.col("user_id").isNotNull()).published
+    return released.withColumn("user_token", F.coalesce(F.col("user_id"), F.lit("")))
+
+
+def _hot_tokens(spark: SparkSession, base_dir: str, key: str) -> list:
+    """Tokens of the account numbers holding a large share of visits, found on raw values.
+
+    Tokenizing is one-to-one, so hot account numbers are exactly the hot
+    tokens; counting raw values avoids running the tokenizer for the scan.
+    """
+    raw = table(spark, base_dir, "visits").select("user_id").filter(is_tokenizable("user_id"))
+    hot_ids = hot_keys(raw, "user_id")
+    if not hot_ids:
+        return []
+    ids = spark.createDataFrame([(v,) for v in hot_ids], "user_id string")
+    return [r[0] for r in ids.select(tokenize_digits("user_id", key)).collect()]
+
+
 def visits_join_persons(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
     """Released visits joined to released persons on equal account tokens.
 
-    Both releases are materialized once, so the hot-token scan and the
-    join read tokens instead of recomputing them.  The shared walk-in token
-    carries a large share of visits, so the join splits hot tokens
-    (:func:`skew_join`).
+    The shared walk-in token carries a large share of visits, so the join
+    splits hot tokens over salted sub-keys (:func:`skew_join`).
     """
-    visits = publish(
-        release_table(spark, base_dir, "visits", key).published.select(
-            "visit_id", "updated_at", F.col("user_id").alias("user_token")
-        ),
-        "visits_tokens",
-        materialize=True,
-    )
-    persons = publish(
-        release_table(spark, base_dir, "persons", key).published.select(
-            F.col("user_id").alias("user_token"),
-            "person_id",
-            F.col("age").alias("age_band"),
-            F.col("height").alias("height_band"),
-        ),
-        "persons_tokens",
-        materialize=True,
+    visits = _released_tokens(spark, base_dir, "visits", key).select("visit_id", "updated_at", "user_token")
+    persons = _released_tokens(spark, base_dir, "persons", key).select(
+        "user_token", "person_id", F.col("age").alias("age_band"), F.col("height").alias("height_band")
     )
-    joined = skew_join(visits, persons, "user_token")
+    joined = skew_join(visits, persons, "user_token", hot=_hot_tokens(spark, base_dir, key))
     return joined.select("visit_id", "updated_at", "user_token", "person_id", "age_band", "height_band")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masquerade.jobs import hooks
@@ -38,10 +38,19 @@ from masquerade.session import run_dir
 VISITS_PARTITIONS = 64
 
 
-def release_table(spark: SparkSession, base_dir: str, name: str, key: str = RELEASE_KEY) -> Release:
-    """De-identify table ``name`` by its stored release template (not yet published)."""
+def release_table(
+    spark: SparkSession, base_dir: str, name: str, key: str = RELEASE_KEY, where: Column | None = None
+) -> Release:
+    """De-identify table ``name`` by its stored release template (not yet published).
+
+    ``where`` keeps only the raw rows a job needs; it is applied before the
+    rules and reaches the Parquet scan.
+    """
     template = release_template(spark, base_dir, name)
-    return deidentify(table(spark, base_dir, name), template, key, id_columns=[ROW_IDS[name]])
+    source = table(spark, base_dir, name)
+    if where is not None:
+        source = source.filter(where)
+    return deidentify(source, template, key, id_columns=[ROW_IDS[name]])
 
 
 def persons_release(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
