@@ -38,14 +38,18 @@ WINDOW = "1 hour"
 WATERMARK_DELAY = "2 hours"
 
 
-def activity_release_stream(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
+def activity_release_stream(
+    spark: SparkSession, base_dir: str, key: str = RELEASE_KEY, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The activity table as a stream, de-identified by template activity_release.
 
     The template is loaded and validated against the declared schema before
-    the stream exists, so a bad template never starts a query.
+    the stream exists, so a bad template never starts a query.  With
+    ``max_files_per_trigger`` each micro-batch takes at most that many new
+    files of the table.
     """
     template = release_template(spark, base_dir, "activity")
-    stream = read_table_stream(spark, base_dir, "activity", ACTIVITY_SCHEMA)
+    stream = read_table_stream(spark, base_dir, "activity", ACTIVITY_SCHEMA, max_files_per_trigger)
     return release_stream(stream, template, key, view="activity_release_stream")
 
 
@@ -164,10 +168,20 @@ def hourly_active_accounts_stream(
 
 
 def hourly_counts_watermarked_stream(
-    spark: SparkSession, base_dir: str, key: str = RELEASE_KEY, root: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    key: str = RELEASE_KEY,
+    root: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Events per event-time hour with a two-hour watermark, each window emitted once when final."""
-    released = activity_release_stream(spark, base_dir, key)
+    """Events per event-time hour with a two-hour watermark, each window emitted once when final.
+
+    A window is written once the watermark (latest event time seen in
+    earlier micro-batches minus two hours) passes its end; events older
+    than the watermark when they arrive are dropped.  Windows still open
+    when the input ends are not written.
+    """
+    released = activity_release_stream(spark, base_dir, key, max_files_per_trigger)
     counts = (
         released.withWatermark("event_ts", WATERMARK_DELAY)
         .groupBy(F.window("event_ts", WINDOW).alias("w"))

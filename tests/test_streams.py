@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from masquerade.jobs import streams
@@ -81,3 +82,47 @@ def test_running_counts_resume_across_new_input(spark, data_dir):
         F.count(F.lit(1)).alias("events")
     )
     assert diff(resumed, batch).count() == 0
+
+
+def test_watermark_drops_late_events_like_a_plain_model(spark, data_dir):
+    """Input split in ingest order over four micro-batches; compared with a plain-Python model."""
+    import datetime as dt
+
+    source = tempfile.mkdtemp(prefix="stream-wm-")
+    target = os.path.join(source, "activity.parquet")
+    shutil.copy(os.path.join(data_dir, "templates.parquet"), os.path.join(source, "templates.parquet"))
+    activity = spark.read.parquet(os.path.join(data_dir, "activity.parquet"))
+    quartile = F.ntile(4).over(Window.orderBy("ingest_ts", "source_partition", "source_offset"))
+    parts = activity.withColumn("_q", quartile)
+    for q in range(1, 5):
+        parts.filter(F.col("_q") == q).drop("_q").coalesce(1).write.mode("append").parquet(target)
+    # The file source takes files oldest first.
+    files = sorted(
+        (f for f in os.listdir(target) if f.endswith(".parquet")),
+        key=lambda f: os.path.getmtime(os.path.join(target, f)),
+    )
+    assert len(files) == 4
+    out = streams.hourly_counts_watermarked_stream(spark, source, max_files_per_trigger=1)
+    got = {r.window_start: r.events for r in out.collect()}
+
+    # Plain model: per file (one micro-batch each, oldest first), drop rows whose second-floored
+    # event time is older than the watermark, then advance it to the batch maximum minus two hours.
+    import pyarrow.parquet as pq
+
+    delay = dt.timedelta(hours=2)
+    watermark = None
+    counts = {}
+    latest = None
+    for name in files:
+        table = pq.read_table(os.path.join(target, name), columns=["event_ts"]).to_pylist()
+        times = [r["event_ts"].replace(microsecond=0, tzinfo=None) for r in table]
+        kept = [t for t in times if watermark is None or t >= watermark]
+        for t in kept:
+            start = t.replace(minute=0, second=0)
+            counts[start] = counts.get(start, 0) + 1
+        batch_max = max(times)
+        latest = batch_max if latest is None else max(latest, batch_max)
+        watermark = latest - delay
+    want = {start: n for start, n in counts.items() if start + dt.timedelta(hours=1) <= watermark}
+    assert got == want
+    assert sum(want.values()) < activity.count()
