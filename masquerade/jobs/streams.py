@@ -70,10 +70,18 @@ def activity_stream_to_parquet(
 
 
 def activity_stream_partitioned(
-    spark: SparkSession, base_dir: str, key: str = RELEASE_KEY, root: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    key: str = RELEASE_KEY,
+    root: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """As the activity stream release, with each micro-batch hash-partitioned by account pseudonym."""
-    stream = activity_release_stream(spark, base_dir, key)
+    """As the activity stream release, with each micro-batch hash-partitioned by account pseudonym.
+
+    Within a micro-batch all rows of one pseudonym are written by one task,
+    so they land in one file of the sink.
+    """
+    stream = activity_release_stream(spark, base_dir, key, max_files_per_trigger)
     return _append_and_read(
         spark,
         stream,

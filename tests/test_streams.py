@@ -126,3 +126,33 @@ def test_watermark_drops_late_events_like_a_plain_model(spark, data_dir):
     want = {start: n for start, n in counts.items() if start + dt.timedelta(hours=1) <= watermark}
     assert got == want
     assert sum(want.values()) < activity.count()
+
+
+def test_partitioned_stream_keeps_each_account_in_one_file_per_batch(spark, data_dir):
+    import json
+
+    source = tempfile.mkdtemp(prefix="stream-part-")
+    root = tempfile.mkdtemp(prefix="stream-part-out-")
+    target = os.path.join(source, "activity.parquet")
+    shutil.copy(os.path.join(data_dir, "templates.parquet"), os.path.join(source, "templates.parquet"))
+    activity = spark.read.parquet(os.path.join(data_dir, "activity.parquet"))
+    for part in range(3):
+        activity.filter(F.pmod(F.col("event_id"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(target)
+    out = streams.activity_stream_partitioned(spark, source, root=root, max_files_per_trigger=1)
+    # The file sink's commit log names the files each micro-batch wrote.
+    log_dir = os.path.join(root, "data", "_spark_metadata")
+    batch_of = {}
+    for name in os.listdir(log_dir):
+        if not name.isdigit():
+            continue
+        with open(os.path.join(log_dir, name)) as fh:
+            for line in fh.read().splitlines()[1:]:
+                batch_of[os.path.basename(json.loads(line)["path"])] = int(name)
+    assert sorted(set(batch_of.values())) == [0, 1, 2]
+    rows = out.select("user_id", F.input_file_name().alias("f")).collect()
+    files_per_key = {}
+    for r in rows:
+        name = os.path.basename(r.f)
+        files_per_key.setdefault((batch_of[name], r.user_id), set()).add(name)
+    assert all(len(f) == 1 for f in files_per_key.values())
+    assert len(rows) == activity.count()
