@@ -26,7 +26,8 @@ from masquerade.functions.keys import SecretKey, hmac_hex, prf
 MIN_TOKEN_DIGITS = 2
 MAX_TOKEN_DIGITS = 24
 FEISTEL_ROUNDS = 10
-TOKENIZABLE_PATTERN = f"^[0-9]{{{MIN_TOKEN_DIGITS},{MAX_TOKEN_DIGITS}}}$"
+# \A and \z anchor at the very ends of the text; "$" would also accept a trailing line break.
+TOKENIZABLE_PATTERN = f"\\A[0-9]{{{MIN_TOKEN_DIGITS},{MAX_TOKEN_DIGITS}}}\\z"
 
 
 def _col(c: "Column | str") -> Column:

@@ -90,7 +90,9 @@ def test_tokenize_matches_python_model(spark):
     assert all(len(t) == len(v) and t.isdigit() for t, v in zip(got, values))
 
 
-@pytest.mark.parametrize("bad", [None, "1", "1234567890123456789012345", "12 34", "AC123", "123-45", "١٢٣", " 123", ""])
+@pytest.mark.parametrize(
+    "bad", [None, "1", "1234567890123456789012345", "12 34", "AC123", "123-45", "١٢٣", " 123", "", "12345\n", "\n12345"]
+)
 def test_tokenize_rejects_non_digit_text(spark, bad):
     df = spark.createDataFrame([(bad,)], "v string")
     assert df.select(tokenize_digits("v", KEY)).first()[0] is None
