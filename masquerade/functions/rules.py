@@ -13,7 +13,9 @@ output.
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -174,8 +176,6 @@ def label_fits(label: float, data_type: T.DataType) -> bool:
             return False
         return -(2 ** (bits - 1)) <= int(label) <= 2 ** (bits - 1) - 1
     if isinstance(data_type, T.FloatType):
-        import struct
-
         if math.isinf(label):
             return True
         try:
@@ -187,8 +187,6 @@ def label_fits(label: float, data_type: T.DataType) -> bool:
     if isinstance(data_type, T.DecimalType):
         if math.isinf(label):
             return False
-        from decimal import Decimal
-
         d = Decimal(label)
         exp = d.as_tuple().exponent
         scale_ok = exp >= -data_type.scale if isinstance(exp, int) else False
