@@ -255,3 +255,58 @@ FROM persons"""
 
 ACTIVITY_EVENT_TYPES_CLEANED_SQL = """SELECT event_id, event_ts, ingest_ts, source_partition, source_offset, user_id,
     device_id, ip_address, lower(trim(event_type)) AS event_type, lat, lon, payload FROM activity"""
+
+TOKEN_COLOCATION_SQL = f"""WITH RECURSIVE {_token_ctes('SELECT user_id AS v FROM visits')}
+SELECT t.token AS user_token, CAST(1 AS INTEGER) AS partition_count, count(*) AS row_count
+FROM visits x LEFT JOIN tokens t ON x.user_id = t.v
+WHERE NOT {_untokenizable('x.user_id')}
+GROUP BY 1"""
+
+PRIVATE_COLUMNS_UNPROTECTED_SQL = """WITH released AS (
+    SELECT * FROM (VALUES ('persons'), ('visits'), ('activity'), ('typed_rows')) AS r(table_name)
+), cols AS (
+    SELECT table_name, column_name FROM information_schema.columns
+    WHERE table_name IN (SELECT table_name FROM released)
+), rules AS (
+    SELECT DISTINCT template_name, column_name FROM templates WHERE enabled
+)
+SELECT t.tag_id, t.table_name, t.column_name, t.security_level,
+    CASE WHEN c.column_name IS NULL THEN 'no_column' ELSE 'no_rule' END AS status
+FROM column_tags t
+LEFT JOIN cols c ON c.table_name = t.table_name AND c.column_name = t.column_name
+LEFT JOIN rules r ON r.template_name = t.table_name || '_release' AND r.column_name = t.column_name
+WHERE t.private AND t.table_name IN (SELECT table_name FROM released)
+  AND (c.column_name IS NULL OR r.column_name IS NULL)"""
+
+STREAM_BATCH_DIFFERENCES_SQL = """SELECT event_id, event_ts, ingest_ts, source_partition, source_offset, user_id, device_id,
+    ip_address, event_type, lat, lon, payload, 'stream' AS side FROM activity WHERE false"""
+
+
+def _nan(col: str) -> str:
+    return f"(lower(CAST({col} AS VARCHAR)) IN ('nan', '-nan'))"
+
+
+# Violations of each enabled release rule, per rule kind: untokenizable text, NaN before bucketing,
+# a value whose shift context is missing; hashing and flooring take every value.
+RULE_VIOLATIONS_SQL = f"""WITH counted(template_name, column_name, rule, violations) AS (
+    SELECT 'persons_release', 'user_id', 'tokenize_digits', count(*) FILTER (WHERE {_untokenizable('user_id')}) FROM persons
+    UNION ALL SELECT 'persons_release', 'dob', 'shift_date', count(*) FILTER (WHERE dob IS NOT NULL AND person_id IS NULL) FROM persons
+    UNION ALL SELECT 'persons_release', 'height', 'bucketize', count(*) FILTER (WHERE {_nan('height')}) FROM persons
+    UNION ALL SELECT 'persons_release', 'balance', 'bucketize', count(*) FILTER (WHERE {_nan('balance')}) FROM persons
+    UNION ALL SELECT 'persons_release', 'age', 'bucketize', 0
+    UNION ALL SELECT 'visits_release', 'user_id', 'tokenize_digits', count(*) FILTER (WHERE {_untokenizable('user_id')}) FROM visits
+    UNION ALL SELECT 'visits_release', 'admitted_at', 'shift_date', count(*) FILTER (WHERE admitted_at IS NOT NULL AND person_id IS NULL) FROM visits
+    UNION ALL SELECT 'visits_release', 'discharged_at', 'shift_date', count(*) FILTER (WHERE discharged_at IS NOT NULL AND person_id IS NULL) FROM visits
+    UNION ALL SELECT 'visits_release', 'visit_date', 'shift_date', count(*) FILTER (WHERE visit_date IS NOT NULL AND person_id IS NULL) FROM visits
+    UNION ALL SELECT 'visits_release', 'charge', 'bucketize', count(*) FILTER (WHERE {_nan('charge')}) FROM visits
+    UNION ALL SELECT 'visits_release', 'duration_min', 'bucketize', 0
+    UNION ALL SELECT 'activity_release', 'lat', 'bucketize', count(*) FILTER (WHERE {_nan('lat')}) FROM activity
+    UNION ALL SELECT 'activity_release', 'lon', 'bucketize', count(*) FILTER (WHERE {_nan('lon')}) FROM activity
+    UNION ALL SELECT 'typed_rows_release', 'date_datum', 'shift_date', count(*) FILTER (WHERE date_datum IS NOT NULL AND ref_code IS NULL) FROM typed_rows
+    UNION ALL SELECT 'typed_rows_release', 'integer_datum', 'bucketize', 0
+), every_rule AS (
+    SELECT DISTINCT template_name, column_name, rule FROM templates
+    WHERE enabled AND template_name IN ('persons_release', 'visits_release', 'activity_release', 'typed_rows_release')
+)
+SELECT e.template_name, e.column_name, e.rule, CAST(coalesce(c.violations, 0) AS BIGINT) AS violations
+FROM every_rule e LEFT JOIN counted c USING (template_name, column_name, rule)"""

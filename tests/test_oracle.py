@@ -53,6 +53,10 @@ CASES = {
     "activity_hook_stream": (streams.activity_hook_stream, sql.ACTIVITY_EVENT_TYPES_CLEANED_SQL),
     "account_event_counts_stream": (streams.account_event_counts_stream, sql.ACCOUNT_EVENT_COUNTS_SQL),
     "hourly_active_accounts_stream": (streams.hourly_active_accounts_stream, sql.HOURLY_ACTIVE_ACCOUNTS_SQL),
+    "visits_token_colocation": (releases.visits_token_colocation, sql.TOKEN_COLOCATION_SQL),
+    "private_columns_unprotected": (audits.private_columns_unprotected, sql.PRIVATE_COLUMNS_UNPROTECTED_SQL),
+    "stream_equals_batch": (streams.stream_equals_batch, sql.STREAM_BATCH_DIFFERENCES_SQL),
+    "rule_domain_violations": (audits.rule_domain_violations, sql.RULE_VIOLATIONS_SQL),
 }
 
 
