@@ -310,3 +310,54 @@ RULE_VIOLATIONS_SQL = f"""WITH counted(template_name, column_name, rule, violati
 )
 SELECT e.template_name, e.column_name, e.rule, CAST(coalesce(c.violations, 0) AS BIGINT) AS violations
 FROM every_rule e LEFT JOIN counted c USING (template_name, column_name, rule)"""
+
+
+_INT_RANGES = {"TINYINT": 7, "SMALLINT": 15, "INTEGER": 31, "BIGINT": 63}
+_LABEL_MISFIT = " OR ".join(
+    [
+        f"(data_type = '{t}' AND list_bool_or(list_transform(labels, lambda x: x <> floor(x) OR x < -(2.0 ** {b}) "
+        f"OR x > 2.0 ** {b} - 1)))"
+        for t, b in _INT_RANGES.items()
+    ]
+    + ["(data_type = 'FLOAT' AND list_bool_or(list_transform(labels, lambda x: CAST(CAST(x AS FLOAT) AS DOUBLE) <> x)))"]
+)
+
+# Every error of every enabled rule of the checked templates against its table's columns.
+TEMPLATE_ERRORS_SQL = f"""WITH targets(template_name, table_name) AS (
+    VALUES ('persons_legacy', 'persons'), ('persons_release', 'persons'), ('visits_release', 'visits'),
+           ('activity_release', 'activity'), ('typed_rows_release', 'typed_rows')
+), cols AS (
+    SELECT table_name, column_name, data_type FROM information_schema.columns
+    WHERE table_name IN ('persons', 'visits', 'activity', 'typed_rows')
+), r AS (
+    SELECT t.template_name, t.column_name, t.rule, t.context_column, t.lo, t.hi, t.edges, t.labels, c.data_type,
+        count(*) OVER (PARTITION BY t.template_name, t.column_name) AS rules_on_column,
+        t.context_column IN (SELECT k.column_name FROM cols k WHERE k.table_name = g.table_name) AS context_exists
+    FROM templates t JOIN targets g ON g.template_name = t.template_name
+    LEFT JOIN cols c ON c.table_name = g.table_name AND c.column_name = t.column_name
+    WHERE t.enabled
+), ok AS (
+    SELECT * FROM r WHERE data_type IS NOT NULL
+        AND rule IN ('keyed_hash', 'tokenize_digits', 'shift_date', 'bucketize', 'truncate_seconds')
+), errors AS (
+    SELECT template_name, column_name, 'missing_column' AS error FROM r WHERE data_type IS NULL
+    UNION ALL SELECT template_name, column_name, 'unknown_rule' FROM r WHERE data_type IS NOT NULL
+        AND rule NOT IN ('keyed_hash', 'tokenize_digits', 'shift_date', 'bucketize', 'truncate_seconds')
+    UNION ALL SELECT template_name, column_name, 'duplicate_column' FROM ok WHERE rules_on_column > 1
+    UNION ALL SELECT template_name, column_name, 'bad_type' FROM ok WHERE NOT CASE rule
+        WHEN 'keyed_hash' THEN data_type = 'VARCHAR'
+        WHEN 'tokenize_digits' THEN data_type = 'VARCHAR'
+        WHEN 'shift_date' THEN data_type IN ('DATE', 'TIMESTAMP', 'TIMESTAMP WITH TIME ZONE')
+        WHEN 'truncate_seconds' THEN data_type IN ('TIMESTAMP', 'TIMESTAMP WITH TIME ZONE')
+        ELSE data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE') OR data_type LIKE 'DECIMAL%' END
+    UNION ALL SELECT template_name, column_name, 'missing_context' FROM ok
+        WHERE rule = 'shift_date' AND (context_column IS NULL OR NOT context_exists)
+    UNION ALL SELECT template_name, column_name, 'bad_range' FROM ok
+        WHERE rule = 'shift_date' AND (lo IS NULL OR hi IS NULL OR lo > hi)
+    UNION ALL SELECT template_name, column_name, 'bad_edges' FROM ok WHERE rule = 'bucketize' AND (
+        edges IS NULL OR labels IS NULL OR len(labels) <> len(edges) + 1
+        OR list_sort(edges) <> edges OR len(list_distinct(edges)) <> len(edges))
+    UNION ALL SELECT template_name, column_name, 'label_out_of_range' FROM ok
+        WHERE rule = 'bucketize' AND labels IS NOT NULL AND ({_LABEL_MISFIT})
+)
+SELECT DISTINCT template_name, column_name, error FROM errors"""

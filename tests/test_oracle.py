@@ -57,6 +57,7 @@ CASES = {
     "private_columns_unprotected": (audits.private_columns_unprotected, sql.PRIVATE_COLUMNS_UNPROTECTED_SQL),
     "stream_equals_batch": (streams.stream_equals_batch, sql.STREAM_BATCH_DIFFERENCES_SQL),
     "rule_domain_violations": (audits.rule_domain_violations, sql.RULE_VIOLATIONS_SQL),
+    "validate_all_templates": (audits.validate_all_templates, sql.TEMPLATE_ERRORS_SQL),
 }
 
 
