@@ -55,22 +55,22 @@ def _bands(col: str, edges, labels, sql_type: str, nan_check: bool) -> str:
     return f"CASE WHEN {guard} THEN NULL {whens} ELSE CAST({labels[0]} AS {sql_type}) END"
 
 
-def _token_ctes(values_sql: str) -> str:
-    """CTEs ``token_values`` and ``tokens(v, token)``: the digit token of each distinct value."""
-    prf = _prf("CAST(n AS VARCHAR) || ':' || CAST(i AS VARCHAR) || ':' || CAST(b AS VARCHAR)", _KEY.digits_pads)
-    return f"""token_values AS (
+def _token_ctes(values_sql: str, key: SecretKey = _KEY, name: str = "tokens") -> str:
+    """CTEs ``<name>_values`` and ``<name>(v, token)``: the digit token of each distinct value."""
+    prf = _prf("CAST(n AS VARCHAR) || ':' || CAST(i AS VARCHAR) || ':' || CAST(b AS VARCHAR)", key.digits_pads)
+    return f"""{name}_values AS (
     SELECT DISTINCT v FROM ({values_sql}) WHERE regexp_full_match(v, {_DIGITS})
-), rounds(v, n, u, w, i, a, b) AS (
+), {name}_rounds(v, n, u, w, i, a, b) AS (
     SELECT v, length(v), length(v) // 2, length(v) - length(v) // 2, 0,
            CAST(substr(v, 1, length(v) // 2) AS BIGINT), CAST(substr(v, length(v) // 2 + 1) AS BIGINT)
-    FROM token_values
+    FROM {name}_values
     UNION ALL
     SELECT v, n, u, w, i + 1, b,
            (a + {prf}) % CAST(10 ** (CASE WHEN i % 2 = 0 THEN u ELSE w END) AS BIGINT)
-    FROM rounds WHERE i < 10
-), tokens AS (
+    FROM {name}_rounds WHERE i < 10
+), {name} AS (
     SELECT v, lpad(CAST(a AS VARCHAR), CAST(u AS INTEGER), '0') || lpad(CAST(b AS VARCHAR), CAST(w AS INTEGER), '0') AS token
-    FROM rounds WHERE i = 10
+    FROM {name}_rounds WHERE i = 10
 )"""
 
 
@@ -361,3 +361,50 @@ TEMPLATE_ERRORS_SQL = f"""WITH targets(template_name, table_name) AS (
         WHERE rule = 'bucketize' AND labels IS NOT NULL AND ({_LABEL_MISFIT})
 )
 SELECT DISTINCT template_name, column_name, error FROM errors"""
+
+
+_OTHER_KEY = SecretKey.coerce("deid-other-key")
+_PADDED_CUSTKEY = "(CASE WHEN length(CAST(c_custkey AS VARCHAR)) >= 9 THEN CAST(c_custkey AS VARCHAR) ELSE lpad(CAST(c_custkey AS VARCHAR), 9, '0') END)"
+
+
+def _other_hash(expr: str) -> str:
+    return f"to_base64(from_hex({_hmac_hex(expr, _OTHER_KEY.hash_pads)}))"
+
+
+# Rows whose released value differs between the release key and a second key, per customer column.
+KEY_SENSITIVITY_SQL = f"""WITH RECURSIVE {_token_ctes(f"SELECT {_PADDED_CUSTKEY} AS v FROM customer")},
+{_token_ctes(f"SELECT {_PADDED_CUSTKEY} AS v FROM customer", _OTHER_KEY, "other_tokens")},
+pairs AS (
+    SELECT t.token AS first_token, o.token AS second_token,
+        {_hash('c.c_name')} AS first_name, {_other_hash('c.c_name')} AS second_name
+    FROM customer c
+    LEFT JOIN tokens t ON t.v = {_PADDED_CUSTKEY.replace('c_custkey', 'c.c_custkey')}
+    LEFT JOIN other_tokens o ON o.v = {_PADDED_CUSTKEY.replace('c_custkey', 'c.c_custkey')}
+)
+SELECT 'c_custkey' AS column_name, count(*) FILTER (WHERE first_token IS DISTINCT FROM second_token) AS changed FROM pairs
+UNION ALL SELECT 'c_name', count(*) FILTER (WHERE first_name IS DISTINCT FROM second_name) FROM pairs
+UNION ALL SELECT 'c_nationkey', 0 UNION ALL SELECT 'c_acctbal', 0 UNION ALL SELECT 'c_mktsegment', 0"""
+
+# Spark type names of the typed_rows columns, from the column types DuckDB reports.
+_SPARK_TYPE = """CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date'
+    WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' WHEN 'FLOAT' THEN 'float'
+    WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'BLOB' THEN 'binary' WHEN 'INTEGER[]' THEN 'array<int>'
+    WHEN 'STRUCT(code VARCHAR, weight DOUBLE)' THEN 'struct<code:string,weight:double>'
+    ELSE lower(data_type) END"""
+
+# Output columns of the typed_rows release with the tag metadata they carry.
+TYPED_ROWS_METADATA_SQL = f"""WITH tags AS (
+    SELECT column_name, arg_min(private, tag_id) AS private, arg_min(security_level, tag_id) AS security_level
+    FROM column_tags WHERE table_name = 'typed_rows' GROUP BY column_name
+)
+SELECT c.column_name, {_SPARK_TYPE} AS data_type, t.private, CAST(t.security_level AS INTEGER) AS security_level
+FROM information_schema.columns c LEFT JOIN tags t ON t.column_name = c.column_name
+WHERE c.table_name = 'typed_rows'"""
+
+# With the whole table read in one micro-batch, no event is late; windows closed by the final
+# watermark (latest second-floored event time minus two hours) are written.
+HOURLY_COUNTS_ONE_BATCH_SQL = f"""WITH released AS (SELECT {_floor_second('event_ts')} AS event_ts FROM activity),
+hours AS (SELECT to_timestamp(floor(epoch(event_ts) / 3600) * 3600) AS window_start FROM released),
+mark AS (SELECT max(event_ts) - INTERVAL 2 HOUR AS watermark FROM released)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS events
+FROM hours, mark WHERE window_start + INTERVAL 1 HOUR <= watermark GROUP BY window_start"""

@@ -58,6 +58,9 @@ CASES = {
     "stream_equals_batch": (streams.stream_equals_batch, sql.STREAM_BATCH_DIFFERENCES_SQL),
     "rule_domain_violations": (audits.rule_domain_violations, sql.RULE_VIOLATIONS_SQL),
     "validate_all_templates": (audits.validate_all_templates, sql.TEMPLATE_ERRORS_SQL),
+    "key_change_sensitivity": (audits.key_change_sensitivity, sql.KEY_SENSITIVITY_SQL),
+    "typed_rows_metadata": (releases.typed_rows_metadata, sql.TYPED_ROWS_METADATA_SQL),
+    "hourly_counts_watermarked_stream": (streams.hourly_counts_watermarked_stream, sql.HOURLY_COUNTS_ONE_BATCH_SQL),
 }
 
 
