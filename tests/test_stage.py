@@ -233,3 +233,37 @@ def test_rule_domain_violations_brute_force(spark, data_dir):
     )
     assert got[("persons_release", "dob", "shift_date")] == sum(1 for r in persons if r.dob is not None and r.person_id is None)
     assert got[("visits_release", "notes", "keyed_hash")] == 0
+
+
+def test_odd_column_names_maps_and_empty_input(spark):
+    from masquerade.operators.compare import tables_equal
+
+    schema = "`we``ird` string, `m` map<string,int>, `b` binary, `n` int"
+    rows = [("x", {"k": 1, "j": 2}, b"\x00\xff", 1), (None, None, None, None)]
+    df = spark.createDataFrame(rows, schema)
+    template = Template.of("odd", [Rule("we`ird", KEYED_HASH)])
+    out = deidentify(df, template, KEY).published
+    assert out.columns == df.columns
+    got = out.collect()
+    assert got[0]["m"] == {"k": 1, "j": 2} and got[0]["b"] == bytearray(b"\x00\xff")
+    assert got[0]["we`ird"] != "x" and got[1]["we`ird"] is None
+    assert tables_equal(df, df.select("n", "b", "m", "`we``ird`"))
+    empty = deidentify(df.limit(0), template, KEY)
+    assert empty.published.count() == 0 and empty.quarantine.count() == 0
+
+
+def test_batches_with_more_partitions_than_rows(spark):
+    from contextlib import contextmanager
+
+    from masquerade.operators.batches import transform_batches
+
+    opened = spark.sparkContext.accumulator(0)
+
+    @contextmanager
+    def counting():
+        opened.add(1)
+        yield lambda batch: batch
+
+    df = spark.range(3).repartition(8)
+    assert transform_batches(df, counting, batch_size=2).count() == 3
+    assert opened.value <= 3
