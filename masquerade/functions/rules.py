@@ -92,16 +92,16 @@ def tokenize_digits(col: "Column | str", key: "SecretKey | bytes | str") -> Colu
     """
     pads = SecretKey.coerce(key).digits_pads
     value = _col(col)
-    digits = F.when(is_tokenizable(value), value)
-    n = F.length(digits)
+    # Everything below reads the raw value: it is only evaluated in the
+    # branch where the value already passed the digit check, so the check
+    # runs once per value instead of inside every round.
+    n = F.length(value)
     u = F.floor(n / 2).cast("int")
     v = n - u
     start = F.struct(
-        F.substring(digits, 1, u).cast("bigint").alias("a"),
-        F.substring(digits, u + 1, MAX_TOKEN_DIGITS).cast("bigint").alias("b"),
+        F.substring(value, 1, u).cast("bigint").alias("a"),
+        F.substring(value, u + 1, MAX_TOKEN_DIGITS).cast("bigint").alias("b"),
     )
-
-    # Per-value constants, computed once outside the fold.
     prefix = F.concat(n.cast("string"), F.lit(":"))
     modulus_u = _power_of_ten(u)
     modulus_v = _power_of_ten(v)
@@ -120,7 +120,7 @@ def tokenize_digits(col: "Column | str", key: "SecretKey | bytes | str") -> Colu
     # The finish step renders the text inside the fold, so the rounds are
     # evaluated once per value rather than once per half.
     token = F.aggregate(F.sequence(F.lit(0), F.lit(FEISTEL_ROUNDS - 1)), start, feistel_round, to_text)
-    return F.when(digits.isNotNull(), token)
+    return F.when(is_tokenizable(value), token)
 
 
 # ---------------------------------------------------------------------------

@@ -212,3 +212,12 @@ def test_rules_do_not_depend_on_partitioning(spark, data_dir):
     one = deidentify(persons.coalesce(1), template, KEY).published
     many = deidentify(persons.repartition(7), template, KEY).published
     assert diff(one, many).count() == 0
+
+
+def test_tokenize_never_evaluates_rounds_on_rejected_text(spark):
+    # Text that would fail the integer casts inside the rounds; the digit check must guard them,
+    # also when the same token expression appears twice in one projection.
+    df = spark.createDataFrame([("AC123",), ("12-34",), ("1234",), (" 99",)], "v string")
+    out = df.select(tokenize_digits("v", KEY).alias("a"), tokenize_digits("v", KEY).alias("b")).collect()
+    assert [(r.a is None, r.b is None) for r in out] == [(True, True), (True, True), (False, False), (True, True)]
+    assert out[2].a == out[2].b == py_token("1234")
