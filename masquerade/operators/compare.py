@@ -29,6 +29,8 @@ _JSON_OPTIONS = {
 # Rows replicated from one aggregated group are produced in chunks of this
 # size, so a group with a huge count never builds one huge array.
 _REPLICATE_CHUNK = 4096
+# Unbalanced fingerprints up to this count are broadcast in the second pass of a diff.
+DIFF_BROADCAST_ROWS = 500_000
 
 
 def _q(name: str) -> str:
@@ -71,34 +73,70 @@ def _replicate(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), ((count - 1) / _REPLICATE_CHUNK).cast("long")))
 
 
+def _net_counts(expected: DataFrame, actual: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per fingerprint, copies in ``expected`` minus copies in ``actual``; only non-zero ones.
+
+    Only fingerprints and signs are shuffled, and they are summed map-side first.
+    """
+
+    def signs(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(row_fingerprint(df, names).alias("_fp"), F.lit(sign).alias("_sign"))
+
+    return (
+        signs(expected, 1)
+        .unionByName(signs(actual, -1))
+        .groupBy("_fp")
+        .agg(F.sum("_sign").alias("_net"))
+        .filter(F.col("_net") != 0)
+    )
+
+
 def diff(
     expected: DataFrame,
     actual: DataFrame,
     sides: tuple[str, str] = ("expected", "actual"),
+    broadcast_rows: int = DIFF_BROADCAST_ROWS,
 ) -> DataFrame:
     """Rows found on only one side, as a multiset difference in both directions.
 
     Output: ``expected``'s columns in its order plus ``side`` naming the side
     the row is extra on.  Different column sets raise ``ValueError``.
+
+    Two passes keep whole rows out of the shuffle when the tables are close.
+    The first shuffles only fingerprints to find the unbalanced ones and
+    writes them to the session's shared checkpoint folder.  If there are at
+    most ``broadcast_rows`` of them (about 100 bytes each, so the size is
+    bounded), the second pass broadcasts them and only the matching rows are
+    shuffled.  Otherwise whole rows are grouped by fingerprint in one shuffle.
     """
+    from masquerade.session import shared_dir
+
     _check_same_columns(expected, actual)
     names = expected.columns
     left_name, right_name = sides
 
-    def tagged(df: DataFrame, sign: int) -> DataFrame:
+    def rows_of(df: DataFrame) -> DataFrame:
         return df.select(
-            row_fingerprint(df, names).alias("_fp"),
-            F.struct(*[F.col(_q(n)) for n in names]).alias("_row"),
-            F.lit(sign).alias("_sign"),
+            row_fingerprint(df, names).alias("_fp"), F.struct(*[F.col(_q(n)) for n in names]).alias("_row")
         )
 
-    balance = (
-        tagged(expected, 1)
-        .unionByName(tagged(actual, -1))
-        .groupBy("_fp")
-        .agg(F.sum("_sign").alias("_net"), F.any_value("_row").alias("_row"))
-        .filter(F.col("_net") != 0)
-    )
+    shared_dir(expected.sparkSession)
+    net = _net_counts(expected, actual, names).checkpoint(eager=True)
+    if net.count() <= broadcast_rows:
+        candidates = rows_of(expected).unionByName(rows_of(actual)).join(F.broadcast(net), "_fp")
+        balance = candidates.groupBy("_fp", "_net").agg(F.any_value("_row").alias("_row"))
+    else:
+
+        def tagged(df: DataFrame, sign: int) -> DataFrame:
+            return rows_of(df).withColumn("_sign", F.lit(sign))
+
+        balance = (
+            tagged(expected, 1)
+            .unionByName(tagged(actual, -1))
+            .groupBy("_fp")
+            .agg(F.sum("_sign").alias("_net"), F.any_value("_row").alias("_row"))
+            .filter(F.col("_net") != 0)
+        )
     n = F.abs(F.col("_net"))
     chunks = balance.select(
         "_row",
@@ -120,8 +158,12 @@ def diff(
 
 
 def tables_equal(left: DataFrame, right: DataFrame) -> bool:
-    """True when both tables hold the same rows as multisets (row and column order ignored)."""
-    return diff(left, right).isEmpty()
+    """True when both tables hold the same rows as multisets (row and column order ignored).
+
+    Only fingerprints are shuffled; no row is fetched.
+    """
+    _check_same_columns(left, right)
+    return _net_counts(left, right, left.columns).isEmpty()
 
 
 def duplicate_groups(df: DataFrame, report: Sequence[str]) -> DataFrame:

@@ -221,3 +221,11 @@ def test_service_transformer_round_trip():
     out = list(run_partition(iter([batch]), service_transformer(FakeService, "names_upper"), 2))
     assert [v for b in out for v in b.column(1).to_pylist()] == ["A", None, "SS"]
     assert FakeService.closed == 1
+
+
+def test_diff_without_broadcast_gives_the_same_rows(spark):
+    left = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "k int, v string")
+    right = spark.createDataFrame([("a", 1), (None, 2), ("c", 4), ("c", 4)], "v string, k int")
+    broadcast = sorted(tuple(r) for r in diff(left, right).collect())
+    shuffled = sorted(tuple(r) for r in diff(left, right, broadcast_rows=0).collect())
+    assert broadcast == shuffled and len(broadcast) == 4
