@@ -233,3 +233,24 @@ def weekly_active_accounts_from_sketches(spark: SparkSession, base_dir: str, key
     return weekly.select(
         "week_start", F.hll_sketch_estimate("sketch").cast("double").alias("active_pseudonyms_est"), "events"
     )
+
+
+def persons_balance_diversity(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
+    """Distinct balance bands per equivalence class of released persons (l-diversity).
+
+    A class whose members all share one balance band discloses that band
+    for anyone known to be in it, however large the class is.  Classes are
+    the quasi-identifier groups of :func:`persons_equivalence_classes`;
+    null bands are not counted as a band.
+    """
+    persons = persons_release(spark, base_dir, key)
+    groups = persons.groupBy(
+        F.col("age").alias("age_band"),
+        F.col("height").alias("height_band"),
+        "segment",
+        F.year("dob").alias("dob_year"),
+    ).agg(
+        F.count_distinct("person_id").alias("persons"),
+        F.count_distinct("balance").alias("balance_bands"),
+    )
+    return groups.withColumn("single_band", F.col("balance_bands") <= 1)

@@ -240,3 +240,10 @@ def customer_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
 
     customer = table(spark, base_dir, "customer")
     return customer.select("c_custkey", row_fingerprint(customer, FINGERPRINT_COLUMNS).alias("fingerprint"))
+
+
+def visits_quarantine(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
+    """Visit rows held back from the release, by visit id and column; the value is never shown."""
+    templates = release_templates(spark, base_dir)
+    release = deidentify(table(spark, base_dir, "visits"), templates["visits"], key, id_columns=["visit_id"])
+    return release.quarantine

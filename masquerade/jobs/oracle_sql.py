@@ -408,3 +408,13 @@ hours AS (SELECT to_timestamp(floor(epoch(event_ts) / 3600) * 3600) AS window_st
 mark AS (SELECT max(event_ts) - INTERVAL 2 HOUR AS watermark FROM released)
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS events
 FROM hours, mark WHERE window_start + INTERVAL 1 HOUR <= watermark GROUP BY window_start"""
+
+VISITS_QUARANTINE_SQL = f"""SELECT visit_id, 'user_id' AS column_name FROM visits
+WHERE {_untokenizable('user_id')}"""
+
+PERSON_BALANCE_DIVERSITY_SQL = f"""WITH RECURSIVE {_token_ctes('SELECT user_id AS v FROM persons')},
+released AS ({_PERSONS_RELEASE_BODY})
+SELECT age AS age_band, height AS height_band, segment, CAST(year(dob) AS INTEGER) AS dob_year,
+    count(DISTINCT person_id) AS persons, count(DISTINCT balance) AS balance_bands,
+    count(DISTINCT balance) <= 1 AS single_band
+FROM released GROUP BY 1, 2, 3, 4"""
