@@ -22,7 +22,7 @@ from masquerade.jobs.common import (
     table,
 )
 from masquerade.jobs.rules import VISIT_SHIFT_HI, VISIT_SHIFT_LO
-from masquerade.functions.rules import shift_date
+from masquerade.functions.rules import day_offset, shift_date
 from masquerade.plans.stage import deidentify, quote
 from masquerade.plans.template import BUCKETIZE, SHIFT_DATE, TOKENIZE_DIGITS, load_templates, validate
 
@@ -247,3 +247,15 @@ def visits_quarantine(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY
     templates = release_templates(spark, base_dir)
     release = deidentify(table(spark, base_dir, "visits"), templates["visits"], key, id_columns=["visit_id"])
     return release.quarantine
+
+
+def shift_offset_histogram(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
+    """Persons per keyed day offset of the persons release (-100 to -1 days).
+
+    The offsets should spread evenly over the window (about 1% of persons
+    each); a lopsided histogram would cluster shifted dates and weaken the
+    shift.  Repeated rows of a person count once.
+    """
+    persons = table(spark, base_dir, "persons").select("person_id").filter(F.col("person_id").isNotNull()).distinct()
+    offsets = persons.select(day_offset("person_id", key, VISIT_SHIFT_LO, VISIT_SHIFT_HI).alias("offset_days"))
+    return offsets.groupBy("offset_days").agg(F.count(F.lit(1)).alias("persons"))

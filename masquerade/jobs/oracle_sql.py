@@ -418,3 +418,6 @@ SELECT age AS age_band, height AS height_band, segment, CAST(year(dob) AS INTEGE
     count(DISTINCT person_id) AS persons, count(DISTINCT balance) AS balance_bands,
     count(DISTINCT balance) <= 1 AS single_band
 FROM released GROUP BY 1, 2, 3, 4"""
+
+SHIFT_OFFSET_HISTOGRAM_SQL = f"""SELECT CAST({_offset('person_id')} AS INTEGER) AS offset_days, count(*) AS persons
+FROM (SELECT DISTINCT person_id FROM persons WHERE person_id IS NOT NULL) GROUP BY 1"""

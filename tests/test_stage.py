@@ -267,3 +267,10 @@ def test_batches_with_more_partitions_than_rows(spark):
     df = spark.range(3).repartition(8)
     assert transform_batches(df, counting, batch_size=2).count() == 3
     assert opened.value <= 3
+
+
+def test_shift_offsets_spread_over_the_window(spark, data_dir):
+    rows = {r.offset_days: r.persons for r in audits.shift_offset_histogram(spark, data_dir).collect()}
+    assert set(rows) <= set(range(-100, 0))
+    total = sum(rows.values())
+    assert len(rows) > 90 and max(rows.values()) < 4 * total / 100
