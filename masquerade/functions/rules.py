@@ -162,6 +162,7 @@ def shift_timestamp(col: "Column | str", context: "Column | str", key, lo: int,
 # ---------------------------------------------------------------------------
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+_INTEGRAL_BITS = {T.ByteType: 8, T.ShortType: 16, T.IntegerType: 32, T.LongType: 64}
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 NUMERIC_TYPES = _INTEGRAL + _FRACTIONAL
 
@@ -171,7 +172,7 @@ def label_fits(label: float, data_type: T.DataType) -> bool:
     if label is None or (isinstance(label, float) and math.isnan(label)):
         return False
     if isinstance(data_type, _INTEGRAL):
-        bits = {T.ByteType: 8, T.ShortType: 16, T.IntegerType: 32, T.LongType: 64}[type(data_type)]
+        bits = _INTEGRAL_BITS[type(data_type)]
         if not float(label).is_integer():
             return False
         return -(2 ** (bits - 1)) <= int(label) <= 2 ** (bits - 1) - 1
@@ -195,11 +196,21 @@ def label_fits(label: float, data_type: T.DataType) -> bool:
     return False
 
 
-def _edge_literal(edge: float, data_type: T.DataType) -> Column:
+def _at_or_above(value: Column, edge: float, data_type: T.DataType) -> Column:
+    """``value >= edge`` compared in the column's own type."""
     if isinstance(data_type, _INTEGRAL):
-        # For an integer x, x >= e exactly when x >= ceil(e).
-        return F.lit(math.ceil(edge)).cast(data_type)
-    return F.lit(float(edge)).cast(data_type)
+        bits = _INTEGRAL_BITS[type(data_type)]
+        if math.isinf(edge):
+            return F.lit(edge < 0)
+        # For an integer x, x >= e exactly when x >= ceil(e); edges beyond the
+        # type's range are met by every value or by none.
+        bound = math.ceil(edge)
+        if bound > 2 ** (bits - 1) - 1:
+            return F.lit(False)
+        if bound < -(2 ** (bits - 1)):
+            return F.lit(True)
+        return value >= F.lit(bound).cast(data_type)
+    return value >= F.lit(float(edge)).cast(data_type)
 
 
 def bucketize(col: "Column | str", edges: Sequence[float], labels: Sequence[float], data_type: T.DataType) -> Column:
@@ -224,7 +235,7 @@ def bucketize(col: "Column | str", edges: Sequence[float], labels: Sequence[floa
     out = None
     # Highest band first: the first edge the value reaches decides.
     for edge, label in reversed(list(zip(edges, labels[1:]))):
-        cond = value >= _edge_literal(edge, data_type)
+        cond = _at_or_above(value, edge, data_type)
         lab = F.lit(label).cast(data_type)
         out = F.when(cond, lab) if out is None else out.when(cond, lab)
     low = F.lit(labels[0]).cast(data_type)

@@ -221,3 +221,9 @@ def test_tokenize_never_evaluates_rounds_on_rejected_text(spark):
     out = df.select(tokenize_digits("v", KEY).alias("a"), tokenize_digits("v", KEY).alias("b")).collect()
     assert [(r.a is None, r.b is None) for r in out] == [(True, True), (True, True), (False, False), (True, True)]
     assert out[2].a == out[2].b == py_token("1234")
+
+
+def test_bucketize_integer_edges_beyond_the_type(spark):
+    df = spark.createDataFrame([(-5,), (7,), (2147483647,)], "x int")
+    out = df.select(bucketize("x", [-1e12, 0.5, 3e9], [0, 1, 2, 3], T.IntegerType()).alias("b"))
+    assert [r.b for r in out.collect()] == [1, 2, 2]
