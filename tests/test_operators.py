@@ -171,15 +171,20 @@ def test_approx_daily_active_within_bound(spark, data_dir):
 def test_bucket_edges_are_values_within_rank_bounds(spark, data_dir):
     edges = analytics.proposed_bucket_edges(spark, data_dir).collect()
     assert len(edges) == 9
-    persons = spark.read.parquet(os.path.join(data_dir, "persons.parquet"))
-    ages = sorted(r[0] for r in persons.select("age").collect() if r[0] is not None)
-    n = len(ages)
+    import math
+
+    values = {}
+    for table_name, column in (("persons", "age"), ("persons", "height"), ("visits", "charge")):
+        df = spark.read.parquet(os.path.join(data_dir, f"{table_name}.parquet"))
+        values[column] = sorted(
+            float(r[0]) for r in df.select(column).collect() if r[0] is not None and math.isfinite(r[0])
+        )
     for row in edges:
-        if row.column_name != "age":
-            continue
-        below = sum(1 for a in ages if a < row.edge)
-        at_or_below = sum(1 for a in ages if a <= row.edge)
-        assert row.edge in ages
+        kept = values[row.column_name]
+        n = len(kept)
+        below = sum(1 for v in kept if v < row.edge)
+        at_or_below = sum(1 for v in kept if v <= row.edge)
+        assert row.edge in kept
         assert below <= row.q * n + 0.01 * n and at_or_below >= row.q * n - 0.01 * n
 
 
