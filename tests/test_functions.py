@@ -227,3 +227,29 @@ def test_bucketize_integer_edges_beyond_the_type(spark):
     df = spark.createDataFrame([(-5,), (7,), (2147483647,)], "x int")
     out = df.select(bucketize("x", [-1e12, 0.5, 3e9], [0, 1, 2, 3], T.IntegerType()).alias("b"))
     assert [r.b for r in out.collect()] == [1, 2, 2]
+
+
+def py_detoken(token: str, key: str = KEY) -> str:
+    """Plain-Python inverse of the Feistel rounds, run backwards."""
+    sub = py_mac(key.encode(), b"digits")
+    n = len(token)
+    u, v = n // 2, n - n // 2
+    a, b = int(token[:u]), int(token[u:])
+    for i in reversed(range(10)):
+        m = u if i % 2 == 0 else v
+        a, b = (b - py_prf(sub, f"{n}:{i}:{a}")) % 10**m, a
+    return str(a).zfill(u) + str(b).zfill(v)
+
+
+def test_tokens_of_real_account_numbers_round_trip(spark, data_dir):
+    import os
+
+    persons = spark.read.parquet(os.path.join(data_dir, "persons.parquet"))
+    pairs = (
+        persons.select("user_id", tokenize_digits("user_id", KEY).alias("token"))
+        .filter(F.col("token").isNotNull())
+        .distinct()
+        .collect()
+    )
+    assert len(pairs) > 100
+    assert all(py_detoken(r.token) == r.user_id for r in pairs)
