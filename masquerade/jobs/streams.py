@@ -36,6 +36,8 @@ STREAM_PARTITIONS = 32
 HOOK_BATCH_ROWS = 500
 WINDOW = "1 hour"
 WATERMARK_DELAY = "2 hours"
+# Running aggregates write a snapshot of their result every this many micro-batches.
+COMPACT_EVERY = 20
 
 
 def activity_release_stream(
@@ -125,21 +127,27 @@ def activity_hook_stream(spark: SparkSession, base_dir: str, root: str | None =
 
 
 def account_event_counts_stream(
-    spark: SparkSession, base_dir: str, key: str = RELEASE_KEY, root: str | None = None
+    spark: SparkSession,
+    base_dir: str,
+    key: str = RELEASE_KEY,
+    root: str | None = None,
+    max_files_per_trigger: int | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> DataFrame:
     """Running event counts per account pseudonym and event type over the activity release stream.
 
     The state is keyed by pseudonyms only: the projection that hashes
     ``user_id`` runs before the aggregation.
     """
-    released = activity_release_stream(spark, base_dir, key)
+    released = activity_release_stream(spark, base_dir, key, max_files_per_trigger)
     counts = released.groupBy(F.col("user_id").alias("user_pseudonym"), "event_type").agg(
         F.count(F.lit(1)).alias("events")
     )
     root = root or run_dir(spark, "account-event-counts")
     log, checkpoint = stream_paths(root)
-    run_to_end(write_change_log(counts, log, checkpoint))
-    return latest_values(spark, log, ["user_pseudonym", "event_type"], ["events"])
+    keys, values = ["user_pseudonym", "event_type"], ["events"]
+    run_to_end(write_change_log(counts, log, checkpoint, keys=keys, values=values, compact_every=compact_every))
+    return latest_values(spark, log, keys, values)
 
 
 def hourly_active_accounts_stream(
@@ -148,6 +156,7 @@ def hourly_active_accounts_stream(
     key: str = RELEASE_KEY,
     root: str | None = None,
     allowed_lateness: str | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> DataFrame:
     """Distinct account pseudonyms and events per event-time hour, late events included.
 
@@ -166,8 +175,9 @@ def hourly_active_accounts_stream(
     )
     root = root or run_dir(spark, "hourly-active")
     log, checkpoint = stream_paths(root)
-    run_to_end(write_change_log(pairs, log, checkpoint))
-    latest = latest_values(spark, log, ["window_start", "user_id"], ["events"])
+    keys, values = ["window_start", "user_id"], ["events"]
+    run_to_end(write_change_log(pairs, log, checkpoint, keys=keys, values=values, compact_every=compact_every))
+    latest = latest_values(spark, log, keys, values)
     return latest.groupBy("window_start").agg(
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         F.count("user_id").alias("active_pseudonyms"),

@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +29,7 @@ from masquerade.plans.stage import deidentify
 from masquerade.plans.template import Template, check
 
 BATCH_COLUMN = "batch_id"
+UPTO_COLUMN = "upto"
 
 
 def release_stream(
@@ -92,15 +94,25 @@ def write_change_log(
     checkpoint_path: str,
     *,
     available_now: bool = True,
+    keys: Sequence[str] = (),
+    values: Sequence[str] = (),
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start a running aggregation in update mode that logs each batch's changed groups.
 
     Batch ``n`` is written to ``log_path/batch_id=n``, replacing any earlier
     attempt of the same batch, so replays after a restart are idempotent.
+    With ``compact_every`` (and the ``keys`` and ``values`` of the
+    aggregate), every that many batches the current result is written as a
+    snapshot, so readers skip the log batches it covers.
     """
+    if compact_every and not (keys and values):
+        raise ValueError("compaction needs the aggregate's key and value columns")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(log_path, f"{BATCH_COLUMN}={batch_id}"))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_change_log(batch.sparkSession, log_path, keys, values, batch_id)
 
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -111,13 +123,55 @@ def write_change_log(
     return writer.start()
 
 
-def latest_values(spark: SparkSession, log_path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Current result of a change log: per group, the values of its latest batch."""
+def snapshot_path(log_path: str) -> str:
+    return log_path.rstrip("/") + "_snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, log_path: str) -> tuple[DataFrame | None, int]:
+    try:
+        snapshots = spark.read.parquet(snapshot_path(log_path))
+    except AnalysisException:
+        return None, -1
+    newest = snapshots.agg(F.max(UPTO_COLUMN)).first()[0]
+    if newest is None:
+        return None, -1
+    return snapshots.filter(F.col(UPTO_COLUMN) == newest).drop(UPTO_COLUMN), int(newest)
+
+
+def latest_values(
+    spark: SparkSession, log_path: str, keys: Sequence[str], values: Sequence[str], upto: int | None = None
+) -> DataFrame:
+    """Current result of a change log: per group, the values of its latest batch.
+
+    Starts from the newest snapshot, if any, and reads only the log batches
+    after it (the batch filter prunes the log's partitions).  ``upto`` stops
+    at that batch.
+    """
     log = spark.read.parquet(log_path)
+    snapshot, covered = _newest_snapshot(spark, log_path)
+    if upto is not None and covered > upto:
+        snapshot, covered = None, -1
+    log = log.filter(F.col(BATCH_COLUMN) > covered)
+    if upto is not None:
+        log = log.filter(F.col(BATCH_COLUMN) <= upto)
+    if snapshot is not None:
+        log = log.unionByName(snapshot.withColumn(BATCH_COLUMN, F.lit(covered).cast(log.schema[BATCH_COLUMN].dataType)))
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN)).alias("_latest")
     return log.groupBy(*[F.col(k) for k in keys]).agg(latest).select(*keys, *[F.col("_latest")[v].alias(v) for v in values])
 
 
+def compact_change_log(
+    spark: SparkSession, log_path: str, keys: Sequence[str], values: Sequence[str], upto: int
+) -> None:
+    """Write the result as of batch ``upto`` as a snapshot; later reads start from it.
+
+    Rewriting the same snapshot after a replay gives the same rows, so this
+    is safe to repeat.  No log batch is removed.
+    """
+    current = latest_values(spark, log_path, keys, values, upto=upto)
+    current.write.mode("overwrite").parquet(os.path.join(snapshot_path(log_path), f"{UPTO_COLUMN}={upto}"))
+
+
 def stream_paths(root: str) -> tuple[str, str]:
     """Sink and checkpoint folders of one streaming job under ``root``."""
     return os.path.join(root, "data"), os.path.join(root, "_checkpoint")

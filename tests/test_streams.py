@@ -156,3 +156,22 @@ def test_partitioned_stream_keeps_each_account_in_one_file_per_batch(spark, data
         files_per_key.setdefault((batch_of[name], r.user_id), set()).add(name)
     assert all(len(f) == 1 for f in files_per_key.values())
     assert len(rows) == activity.count()
+
+
+def test_compacted_change_log_equals_batch_counts(spark, data_dir):
+    from masquerade.functions.rules import keyed_hash
+
+    source = tempfile.mkdtemp(prefix="stream-compact-")
+    root = tempfile.mkdtemp(prefix="stream-compact-out-")
+    target = os.path.join(source, "activity.parquet")
+    shutil.copy(os.path.join(data_dir, "templates.parquet"), os.path.join(source, "templates.parquet"))
+    activity = spark.read.parquet(os.path.join(data_dir, "activity.parquet"))
+    for part in range(5):
+        activity.filter(F.pmod(F.col("source_offset"), F.lit(5)) == part).coalesce(1).write.mode("append").parquet(target)
+    out = streams.account_event_counts_stream(spark, source, root=root, max_files_per_trigger=1, compact_every=2)
+    # Batches 1 and 3 wrote snapshots; the result reads the newest one and batch 4 only.
+    assert sorted(os.listdir(os.path.join(root, "data_snapshots"))) == ["upto=1", "upto=3"]
+    batch = activity.groupBy(keyed_hash("user_id", "deid-test-key").alias("user_pseudonym"), "event_type").agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    assert diff(out, batch).count() == 0
