@@ -10,6 +10,8 @@ folder resumes from its checkpoint.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +23,13 @@ from masquerade.operators.batches import transform_batches
 from masquerade.operators.compare import diff
 from masquerade.operators.publish import publish
 from masquerade.session import run_dir
-from masquerade.sources.schemas import ACTIVITY_SCHEMA, EVENTS_SCHEMA
+from masquerade.sources.schemas import ACTIVITY_SCHEMA, EVENTS_SCHEMA, VISITS_SCHEMA
 from masquerade.sources.tables import read_table_stream
 from masquerade.streaming.release import (
     append_to_parquet,
     latest_values,
     release_stream,
+    release_stream_with_quarantine,
     run_to_end,
     stream_paths,
     write_change_log,
@@ -214,3 +217,32 @@ def stream_equals_batch(spark: SparkSession, base_dir: str, key: str = RELEASE_K
     streamed = activity_stream_to_parquet(spark, base_dir, key)
     batch = release_table(spark, base_dir, "activity", key).published
     return diff(streamed, batch, sides=("stream", "batch"))
+
+
+def visits_stream_with_quarantine(
+    spark: SparkSession, base_dir: str, key: str = RELEASE_KEY, root: str | None = None
+) -> DataFrame:
+    """Encounter records released as a stream by template visits_release, with their quarantine.
+
+    Each micro-batch is hash-partitioned by account token before writing.
+    Returns the published rows; the held-back (visit_id, column) pairs are
+    in the ``quarantine`` folder next to them.
+    """
+    template = release_template(spark, base_dir, "visits")
+    stream = read_table_stream(spark, base_dir, "visits", VISITS_SCHEMA)
+    root = root or run_dir(spark, "visits-release-stream")
+    sink, checkpoint = stream_paths(root)
+    quarantine = os.path.join(root, "quarantine")
+    query = release_stream_with_quarantine(
+        stream,
+        template,
+        key,
+        ["visit_id"],
+        sink,
+        quarantine,
+        checkpoint,
+        num_partitions=STREAM_PARTITIONS,
+        partition_by=["user_id"],
+    )
+    run_to_end(query)
+    return spark.read.parquet(sink).drop("batch_id")

@@ -32,4 +32,22 @@ EVENTS_SCHEMA = T.StructType(
     ]
 )
 
-SCHEMAS = {"activity": ACTIVITY_SCHEMA, "events": EVENTS_SCHEMA}
+VISITS_SCHEMA = T.StructType(
+    [
+        T.StructField("visit_id", T.LongType()),
+        T.StructField("person_id", T.LongType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("site_code", T.StringType()),
+        T.StructField("provider_id", T.LongType()),
+        T.StructField("admitted_at", T.TimestampType()),
+        T.StructField("discharged_at", T.TimestampType()),
+        T.StructField("visit_date", T.DateType()),
+        T.StructField("duration_min", T.IntegerType()),
+        T.StructField("charge", T.DoubleType()),
+        T.StructField("diagnosis_codes", T.ArrayType(T.StringType())),
+        T.StructField("notes", T.StringType()),
+        T.StructField("updated_at", T.TimestampType()),
+    ]
+)
+
+SCHEMAS = {"activity": ACTIVITY_SCHEMA, "events": EVENTS_SCHEMA, "visits": VISITS_SCHEMA}

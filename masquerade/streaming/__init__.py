@@ -4,6 +4,7 @@ from masquerade.streaming.release import (
     append_to_parquet,
     latest_values,
     release_stream,
+    release_stream_with_quarantine,
     run_to_end,
     stream_paths,
     write_change_log,
@@ -13,6 +14,7 @@ __all__ = [
     "append_to_parquet",
     "latest_values",
     "release_stream",
+    "release_stream_with_quarantine",
     "run_to_end",
     "stream_paths",
     "write_change_log",

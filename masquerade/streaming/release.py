@@ -176,3 +176,47 @@ def stream_paths(root: str) -> tuple[str, str]:
     """Sink and checkpoint folders of one streaming job under ``root``."""
     return os.path.join(root, "data"), os.path.join(root, "_checkpoint")
 
+
+
+def release_stream_with_quarantine(
+    stream: DataFrame,
+    template: Template,
+    key: "SecretKey | bytes | str",
+    id_columns: Sequence[str],
+    sink_path: str,
+    quarantine_path: str,
+    checkpoint_path: str,
+    *,
+    num_partitions: int | None = None,
+    partition_by: Sequence[str] = (),
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start a streaming release that also writes its held-back rows.
+
+    Each micro-batch is de-identified as in batch; published rows go to
+    ``sink_path/batch_id=n`` (optionally repartitioned by released
+    columns) and quarantined (id, column) pairs to
+    ``quarantine_path/batch_id=n``.  A replayed batch overwrites its own
+    folders, so a restart neither loses nor repeats rows.  The template is
+    checked before the query starts.
+    """
+    if not stream.isStreaming:
+        raise ValueError("release_stream_with_quarantine expects a streaming frame")
+    check(template, stream.schema)
+    secret = SecretKey.coerce(key)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            release = deidentify(batch, template, secret, id_columns=id_columns)
+            published = distribute(release.published, num_partitions=num_partitions, partition_by=partition_by)
+            published.write.mode("overwrite").parquet(os.path.join(sink_path, f"{BATCH_COLUMN}={batch_id}"))
+            release.quarantine.write.mode("overwrite").parquet(
+                os.path.join(quarantine_path, f"{BATCH_COLUMN}={batch_id}")
+            )
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

@@ -56,6 +56,7 @@ CASES = {
     "visits_token_colocation": (releases.visits_token_colocation, sql.TOKEN_COLOCATION_SQL),
     "private_columns_unprotected": (audits.private_columns_unprotected, sql.PRIVATE_COLUMNS_UNPROTECTED_SQL),
     "stream_equals_batch": (streams.stream_equals_batch, sql.STREAM_BATCH_DIFFERENCES_SQL),
+    "visits_stream_with_quarantine": (streams.visits_stream_with_quarantine, sql.VISITS_RELEASE_SQL),
     "rule_domain_violations": (audits.rule_domain_violations, sql.RULE_VIOLATIONS_SQL),
     "validate_all_templates": (audits.validate_all_templates, sql.TEMPLATE_ERRORS_SQL),
     "key_change_sensitivity": (audits.key_change_sensitivity, sql.KEY_SENSITIVITY_SQL),

@@ -175,3 +175,14 @@ def test_compacted_change_log_equals_batch_counts(spark, data_dir):
         F.count(F.lit(1)).alias("events")
     )
     assert diff(out, batch).count() == 0
+
+
+def test_visits_stream_writes_its_quarantine_once(spark, data_dir):
+    from masquerade.jobs.audits import visits_quarantine
+
+    root = tempfile.mkdtemp(prefix="visits-stream-")
+    first = streams.visits_stream_with_quarantine(spark, data_dir, root=root).count()
+    again = streams.visits_stream_with_quarantine(spark, data_dir, root=root).count()
+    held = spark.read.parquet(os.path.join(root, "quarantine")).drop("batch_id")
+    assert first == again
+    assert diff(held, visits_quarantine(spark, data_dir)).count() == 0
