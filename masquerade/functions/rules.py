@@ -147,14 +147,27 @@ def shift_date(col: "Column | str", context: "Column | str", key, lo: int, hi: i
     return F.date_add(_col(col), day_offset(context, key, lo, hi))
 
 
-def shift_timestamp(col: "Column | str", context: "Column | str", key, lo: int, hi: int) -> Column:
+def shift_timestamp(
+    col: "Column | str",
+    context: "Column | str",
+    key,
+    lo: int,
+    hi: int,
+    data_type: T.DataType = T.TimestampType(),
+) -> Column:
     """Move a TIMESTAMP or TIMESTAMP_NTZ by whole days of 86,400 seconds.
 
-    Uses an exact day-time interval rather than ``date_add``, so the time of
-    day (in UTC for TIMESTAMP) and microseconds are kept and the result does
-    not depend on the session time zone's daylight-saving rules.
+    A TIMESTAMP moves as an instant (microseconds since the epoch), because
+    Spark adds the days of an interval in the session's local calendar,
+    which would move instants by an extra hour across a daylight-saving
+    change.  A TIMESTAMP_NTZ has no zone, so an exact day-time interval is
+    added.  Time of day (in UTC for TIMESTAMP) and microseconds are kept.
     """
-    return _col(col) + F.make_dt_interval(day_offset(context, key, lo, hi))
+    offset = day_offset(context, key, lo, hi)
+    value = _col(col)
+    if isinstance(data_type, T.TimestampNTZType):
+        return value + F.make_dt_interval(offset)
+    return F.timestamp_micros(F.unix_micros(value) + offset.cast("long") * F.lit(86_400_000_000))
 
 
 # ---------------------------------------------------------------------------

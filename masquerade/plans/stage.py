@@ -69,7 +69,7 @@ def rule_expression(rule: Rule, field: T.StructField, key: SecretKey) -> Column:
         context = F.col(quote(rule.context))
         if isinstance(dtype, T.DateType):
             return shift_date(col, context, key, rule.lo, rule.hi)
-        return shift_timestamp(col, context, key, rule.lo, rule.hi)
+        return shift_timestamp(col, context, key, rule.lo, rule.hi, dtype)
     if rule.kind == BUCKETIZE:
         return bucketize(col, rule.edges, rule.labels, dtype)
     if rule.kind == TRUNCATE_SECONDS:

@@ -253,3 +253,19 @@ def test_tokens_of_real_account_numbers_round_trip(spark, data_dir):
     )
     assert len(pairs) > 100
     assert all(py_detoken(r.token) == r.user_id for r in pairs)
+
+
+def test_shift_timestamp_moves_the_instant_across_daylight_saving(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 2021-03-20 12:00 UTC, then shifted back across the 2021-03-14 change in New York.
+        df = spark.sql("SELECT timestamp_micros(1616241600000000) AS ts, 7 AS ctx, timestamp_ntz'2021-03-20 12:00:00' AS ntz")
+        out = df.select(
+            F.unix_micros(shift_timestamp("ts", "ctx", KEY, -100, -1)).alias("moved"),
+            day_offset("ctx", KEY, -100, -1).alias("o"),
+            shift_timestamp("ntz", "ctx", KEY, -100, -1, T.TimestampNTZType()).alias("ntz2"),
+        ).first()
+        assert out.moved == 1616241600000000 + out.o * 86_400_000_000
+        assert out.ntz2 == dt.datetime(2021, 3, 20, 12) + dt.timedelta(days=out.o)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -79,3 +79,29 @@ def test_job_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     """The same comparison on a copy of the tables with nulls, repeated rows and repeated keys."""
     job, expected = CASES[name]
     compare(job(spark, odd_dir), expected, odd_dir)
+
+
+ZONE_SENSITIVE = [
+    "shift_visit_times",
+    "shift_visit_dates",
+    "truncate_event_times",
+    "truncate_local_event_times",
+    "persons_release",
+    "visits_release",
+    "typed_rows_release",
+    "orders_join_customers",
+    "daily_active_accounts",
+    "monthly_site_visits",
+    "hourly_active_accounts_stream",
+]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_job_results_do_not_depend_on_the_session_time_zone(spark, data_dir, name):
+    """The same expected SQL holds when the Spark session runs in a daylight-saving zone."""
+    job, expected = CASES[name]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        compare(job(spark, data_dir), expected, data_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
