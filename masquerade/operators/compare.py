@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from masquerade.names import quote
+
 SIDE = "side"
 # Microsecond timestamps, so rows that differ below a millisecond stay apart.
 _JSON_OPTIONS = {
@@ -33,12 +35,8 @@ _REPLICATE_CHUNK = 4096
 DIFF_BROADCAST_ROWS = 500_000
 
 
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _canonical(field: T.StructField) -> Column:
-    c = F.col(_q(field.name))
+    c = F.col(quote(field.name))
     if isinstance(field.dataType, T.MapType):
         # Maps compare through their sorted entries.
         return F.array_sort(F.map_entries(c)).alias(field.name)
@@ -117,7 +115,7 @@ def diff(
 
     def rows_of(df: DataFrame) -> DataFrame:
         return df.select(
-            row_fingerprint(df, names).alias("_fp"), F.struct(*[F.col(_q(n)) for n in names]).alias("_row")
+            row_fingerprint(df, names).alias("_fp"), F.struct(*[F.col(quote(n)) for n in names]).alias("_row")
         )
 
     shared_dir(expected.sparkSession)
@@ -175,9 +173,9 @@ def duplicate_groups(df: DataFrame, report: Sequence[str]) -> DataFrame:
     """
     fp = row_fingerprint(df)
     return (
-        df.select(fp.alias("_fp"), *[F.col(_q(c)) for c in report])
+        df.select(fp.alias("_fp"), *[F.col(quote(c)) for c in report])
         .groupBy("_fp")
-        .agg(*[F.any_value(_q(c)).alias(c) for c in report], F.count(F.lit(1)).alias("copies"))
+        .agg(*[F.any_value(quote(c)).alias(c) for c in report], F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
         .drop("_fp")
     )

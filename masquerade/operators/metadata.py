@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from masquerade.names import quote
+
 PRIVATE_KEY = "private"
 SECURITY_LEVEL_KEY = "securityLevel"
 
 
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def column_tags(tags: DataFrame, table_name: str) -> dict[str, dict]:
     """Metadata per column of ``table_name``: the tag with the smallest ``tag_id`` wins.
 
@@ -45,7 +43,7 @@ def attach_column_tags(df: DataFrame, tags: DataFrame, table_name: str) -> DataF
     for field in df.schema.fields:
         meta = dict(field.metadata)
         meta.update(by_column.get(field.name, {}))
-        columns.append(F.col(_q(field.name)).alias(field.name, metadata=meta))
+        columns.append(F.col(quote(field.name)).alias(field.name, metadata=meta))
     return df.select(*columns)
 
 

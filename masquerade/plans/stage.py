@@ -36,6 +36,7 @@ from masquerade.functions.rules import (
     tokenize_digits,
     truncate_seconds,
 )
+from masquerade.names import quote
 from masquerade.operators.distribute import distribute
 from masquerade.operators.publish import publish
 from masquerade.plans.template import (
@@ -52,11 +53,6 @@ from masquerade.plans.template import (
 QUARANTINE_COLUMN = "column_name"
 
 
-def quote(name: str) -> str:
-    """Backtick-quote a column name so dots and backticks in names are safe."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def rule_expression(rule: Rule, field: T.StructField, key: SecretKey) -> Column:
     """The native expression of one rule over its (original) column."""
     col = F.col(quote(field.name))
