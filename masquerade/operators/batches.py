@@ -21,6 +21,7 @@ from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BatchFn = Callable[[pa.RecordBatch], pa.RecordBatch]
 Opener = Callable[[], AbstractContextManager]
@@ -99,13 +100,20 @@ def transform_batches(
         raise ValueError("batch_size must be positive")
     _ensure_importable_on_local_workers(df)
     schema = df.schema
+    names = [f.name for f in schema.fields]
+    # Columns cross into Python under positional names, so names with dots
+    # or backticks survive; the transformer still sees the real names.
+    positional = [f"_c{i}" for i in range(len(names))]
+    renamed = df.toDF(*positional)
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return run_partition(batches, open_transformer, batch_size)
+        named = (b.rename_columns(names) for b in batches)
+        for out in run_partition(named, open_transformer, batch_size):
+            yield out.rename_columns(positional)
 
-    out = df.mapInArrow(per_partition, schema)
-    # mapInArrow drops column metadata; restore it from the input schema.
-    return out.select(*[out[f.name].alias(f.name, metadata=f.metadata) for f in schema.fields])
+    out = renamed.mapInArrow(per_partition, renamed.schema)
+    # Restore the real names and each column's metadata.
+    return out.select(*[F.col(p).alias(f.name, metadata=f.metadata) for p, f in zip(positional, schema.fields)])
 
 
 class ServiceClient:

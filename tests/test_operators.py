@@ -234,3 +234,17 @@ def test_diff_without_broadcast_gives_the_same_rows(spark):
     broadcast = sorted(tuple(r) for r in diff(left, right).collect())
     shuffled = sorted(tuple(r) for r in diff(left, right, broadcast_rows=0).collect())
     assert broadcast == shuffled and len(broadcast) == 4
+
+
+def test_transform_batches_keeps_dotted_names_and_metadata(spark):
+    from pyspark.sql import types as T
+
+    from masquerade.jobs.hooks import upper_case_column
+
+    schema = T.StructType(
+        [T.StructField("a.b", T.StringType(), metadata={"private": True}), T.StructField("n", T.LongType())]
+    )
+    df = spark.createDataFrame([("x", 1), (None, 2)], schema)
+    out = transform_batches(df, lambda: upper_case_column("a.b"), batch_size=1)
+    assert out.schema == df.schema and out.schema["a.b"].metadata == {"private": True}
+    assert sorted((tuple(r) for r in out.collect()), key=lambda r: r[1]) == [("X", 1), (None, 2)]
