@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from masquerade.names import quote
+
 
 def distribute(
     df: DataFrame,
@@ -19,7 +21,7 @@ def distribute(
     * ``partition_by``: hash partitioning, so equal keys share a partition,
       into ``num_partitions`` partitions or the session default.
     """
-    keys = [F.col(c) if isinstance(c, str) else c for c in partition_by]
+    keys = [F.col(quote(c)) if isinstance(c, str) else c for c in partition_by]
     if keys:
         return df.repartition(num_partitions, *keys) if num_partitions else df.repartition(*keys)
     if num_partitions:

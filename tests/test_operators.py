@@ -248,3 +248,14 @@ def test_transform_batches_keeps_dotted_names_and_metadata(spark):
     out = transform_batches(df, lambda: upper_case_column("a.b"), batch_size=1)
     assert out.schema == df.schema and out.schema["a.b"].metadata == {"private": True}
     assert sorted((tuple(r) for r in out.collect()), key=lambda r: r[1]) == [("X", 1), (None, 2)]
+
+
+def test_diff_and_layout_with_dotted_names(spark):
+    from masquerade.operators.distribute import distribute
+
+    left = spark.createDataFrame([(1, "a"), (2, "b")], "`k.1` int, `v.x` string")
+    right = spark.createDataFrame([("a", 1), ("c", 2)], "`v.x` string, `k.1` int")
+    rows = sorted(tuple(r) for r in diff(left, right).collect())
+    assert rows == [(2, "b", "expected"), (2, "c", "actual")]
+    spread = distribute(left, 4, ["v.x"])
+    assert spread.rdd.getNumPartitions() == 4 and spread.count() == 2
