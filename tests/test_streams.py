@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from contextlib import contextmanager
 import tempfile
 
 from pyspark.sql import Window
@@ -186,3 +187,27 @@ def test_visits_stream_writes_its_quarantine_once(spark, data_dir):
     held = spark.read.parquet(os.path.join(root, "quarantine")).drop("batch_id")
     assert first == again
     assert diff(held, visits_quarantine(spark, data_dir)).count() == 0
+
+
+def test_stream_hook_never_sees_more_than_500_rows(spark, data_dir):
+    from masquerade.operators.batches import transform_batches
+
+    @contextmanager
+    def strict_hook():
+        """A pass-through transformer that fails on any batch above 500 rows."""
+
+        def call(batch):
+            if batch.num_rows > 500:
+                raise RuntimeError(f"batch of {batch.num_rows} rows")
+            return batch
+
+        yield call
+
+    from masquerade.sources.tables import read_table_stream
+    from masquerade.streaming.release import append_to_parquet, run_to_end, stream_paths
+
+    stream = read_table_stream(spark, data_dir, "activity", ACTIVITY_SCHEMA)
+    sink, checkpoint = stream_paths(tempfile.mkdtemp(prefix="stream-strict-"))
+    run_to_end(append_to_parquet(transform_batches(stream, strict_hook, batch_size=500), sink, checkpoint))
+    activity = spark.read.parquet(os.path.join(data_dir, "activity.parquet"))
+    assert diff(spark.read.parquet(sink), activity).count() == 0
