@@ -90,6 +90,7 @@ def test_tokenize_matches_python_model(spark):
     assert all(len(t) == len(v) and t.isdigit() for t, v in zip(got, values))
 
 
+# Malformed account numbers made up for the test.
 @pytest.mark.parametrize(
     "bad", [None, "1", "1234567890123456789012345", "12 34", "AC123", "123-45", "١٢٣", " 123", "", "12345\n", "\n12345"]
 )
@@ -215,7 +216,7 @@ def test_rules_do_not_depend_on_partitioning(spark, data_dir):
 
 
 def test_tokenize_never_evaluates_rounds_on_rejected_text(spark):
-    # Text that would fail the integer casts inside the rounds; the digit check must guard them,
+    # Made-up malformed account numbers that would fail the integer casts inside the rounds; the digit check must guard them,
     # also when the same token expression appears twice in one projection.
     df = spark.createDataFrame([("AC123",), ("12-34",), ("1234",), (" 99",)], "v string")
     out = df.select(tokenize_digits("v", KEY).alias("a"), tokenize_digits("v", KEY).alias("b")).collect()

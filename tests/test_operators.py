@@ -131,6 +131,7 @@ def test_diff_nan_and_empty(spark):
 
 
 def test_fingerprint_json_text(spark):
+    # Made-up rows with quotes, a line break and a control character in the text.
     df = spark.createDataFrame([(1, "X", 'Y"\n', 15), (2, None, "é\x01", None)], "c_custkey long, c_mktsegment string, c_name string, c_nationkey int")
     from masquerade.operators.compare import row_json
 
