@@ -101,11 +101,10 @@ def load_templates(templates: DataFrame, names: Iterable[str]) -> dict[str, Temp
     """
     names = list(names)
     rows = (
-        templates.filter(F.col("enabled") & F.col("template_name").isin(names))
-        .select(*TEMPLATE_COLUMNS)
-        .orderBy("rule_id")
-        .collect()
+        templates.filter(F.col("enabled") & F.col("template_name").isin(names)).select(*TEMPLATE_COLUMNS).collect()
     )
+    # A few configuration rows: ordering them here avoids a distributed sort.
+    rows.sort(key=lambda r: r.rule_id)
     by_name: dict[str, list[Rule]] = {n: [] for n in names}
     for r in rows:
         by_name[r.template_name].append(
