@@ -26,14 +26,13 @@ def column_tags(tags: DataFrame, table_name: str) -> dict[str, dict]:
     """
     rows = (
         tags.filter(F.col("table_name") == table_name)
-        .groupBy("column_name")
-        .agg(F.min_by(F.struct("private", "security_level"), F.col("tag_id")).alias("tag"))
+        .select("tag_id", "column_name", "private", "security_level")
         .collect()
     )
-    return {
-        r.column_name: {PRIVATE_KEY: bool(r.tag.private), SECURITY_LEVEL_KEY: int(r.tag.security_level)}
-        for r in rows
-    }
+    chosen: dict[str, dict] = {}
+    for r in sorted(rows, key=lambda r: r.tag_id, reverse=True):
+        chosen[r.column_name] = {PRIVATE_KEY: bool(r.private), SECURITY_LEVEL_KEY: int(r.security_level)}
+    return chosen
 
 
 def attach_column_tags(df: DataFrame, tags: DataFrame, table_name: str) -> DataFrame:
