@@ -49,6 +49,14 @@ def read_table_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+    if _is_single_local_file(path):
+        # A table stored as one file: watch its folder for files of that name.
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
+    # A table stored as a folder (the usual layout on shared storage).
+    return reader.parquet(path)
+
+
+def _is_single_local_file(path: str) -> bool:
+    has_scheme = "://" in path and not path.startswith("file://")
+    local = path[len("file://"):] if path.startswith("file://") else path
+    return not has_scheme and os.path.isfile(local)
