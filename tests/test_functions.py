@@ -270,3 +270,23 @@ def test_shift_timestamp_moves_the_instant_across_daylight_saving(spark):
         assert out.ntz2 == dt.datetime(2021, 3, 20, 12) + dt.timedelta(days=out.o)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_bucketize_matches_a_plain_model_on_random_values(spark):
+    import bisect
+    import random
+
+    rng = random.Random(7)
+    edges = [-30.0, 0.0, 30.0]
+    labels = [-45.0, -15.0, 15.0, 45.0]
+    specials = [math.nan, math.inf, -math.inf, -0.0, 0.0, -30.0, 30.0, None]
+    values = specials + [rng.uniform(-100, 100) for _ in range(2000)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = dict(df.select("i", bucketize("x", edges, labels, T.DoubleType())).collect())
+
+    def model(x):
+        if x is None or math.isnan(x):
+            return None
+        return labels[bisect.bisect_right(edges, x)]
+
+    assert all(got[i] == model(v) for i, v in enumerate(values))

@@ -260,3 +260,22 @@ def test_diff_and_layout_with_dotted_names(spark):
     assert rows == [(2, "b", "expected"), (2, "c", "actual")]
     spread = distribute(left, 4, ["v.x"])
     assert spread.rdd.getNumPartitions() == 4 and spread.count() == 2
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_diff_matches_a_counter_model_on_random_tables(spark, seed):
+    import random
+    from collections import Counter
+
+    rng = random.Random(seed)
+
+    def table():
+        return [(rng.choice([1, 2, None]), rng.choice(["a", "b", None])) for _ in range(rng.randint(0, 12))]
+
+    left, right = table(), table()
+    schema = "k int, v string"
+    got = Counter(tuple(r) for r in diff(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema)).collect())
+    a, b = Counter(left), Counter(right)
+    want = Counter({(*row, "expected"): n for row, n in (a - b).items()})
+    want.update({(*row, "actual"): n for row, n in (b - a).items()})
+    assert got == want
