@@ -3,9 +3,10 @@
 A plain shuffle join sends every row of a key to one task, so a key holding
 a third of the input (a shared walk-in account, a default id) becomes one
 straggler task.  ``skew_join`` first finds the hot keys of the large side:
-keys holding more than ``hot_share`` of its rows.  There can be at most
-``1 / hot_share`` of them, so that list has a proven size bound and is
-shipped as a broadcast.  Rows of hot keys on the large side are spread over
+keys holding more than ``hot_share`` of its rows, found with a
+frequent-items pass and exact counts of its candidates (two scans, no
+shuffle of all distinct keys).  There can be at most ``1 / hot_share`` of
+them, so that list has a proven size bound and is shipped as a broadcast.  Rows of hot keys on the large side are spread over
 ``salts`` sub-keys round-robin; the matching rows of the other side are
 copied once per sub-key.  Other keys join as usual.  The result is exactly
 the plain join's.
@@ -16,25 +17,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from masquerade.names import quote
+
 _SALT = "_salt"
 _HOT = "_hot"
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = 0.001) -> list:
-    """Non-null key values holding more than ``hot_share`` of the rows (at most 1/hot_share)."""
-    total = df.count()
-    if total == 0:
+    """Non-null key values holding more than ``hot_share`` of the rows (at most 1/hot_share).
+
+    A frequent-items pass (one scan, no shuffle, at most 1/hot_share
+    counters) proposes candidates, a superset of the hot keys.  A second
+    scan counts the candidates exactly, with every other key folded into
+    one group, so the shuffle carries at most 1/hot_share + 1 partial
+    counts per task whatever the number of distinct keys.
+    """
+    col = F.col(quote(key))
+    found = df.select(col.alias("_k")).stat.freqItems(["_k"], hot_share).first()
+    candidates = [v for v in (found[0] if found else []) if v is not None]
+    if not candidates:
         return []
-    threshold = hot_share * total
-    rows = (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .filter(F.col("count") > threshold)
-        .select(key)
-        .collect()
-    )
-    return [r[0] for r in rows]
+    counts = df.select(F.when(col.isin(candidates), col).alias("_k")).groupBy("_k").count().collect()
+    total = sum(r["count"] for r in counts)
+    return [r["_k"] for r in counts if r["_k"] is not None and r["count"] > hot_share * total]
 
 
 def skew_join(

@@ -279,3 +279,14 @@ def test_diff_matches_a_counter_model_on_random_tables(spark, seed):
     want = Counter({(*row, "expected"): n for row, n in (a - b).items()})
     want.update({(*row, "actual"): n for row, n in (b - a).items()})
     assert got == want
+
+
+def test_hot_keys_equal_an_exact_count(spark, data_dir):
+    from collections import Counter
+
+    visits = spark.read.parquet(os.path.join(data_dir, "visits.parquet")).select("user_id")
+    values = [r.user_id for r in visits.collect()]
+    counts = Counter(v for v in values if v is not None)
+    for share in (0.001, 0.01, 0.05):
+        want = sorted(k for k, n in counts.items() if n > share * len(values))
+        assert sorted(hot_keys(visits, "user_id", share)) == want
