@@ -254,3 +254,21 @@ def persons_balance_diversity(spark: SparkSession, base_dir: str, key: str = REL
         F.count_distinct("balance").alias("balance_bands"),
     )
     return groups.withColumn("single_band", F.col("balance_bands") <= 1)
+
+
+def visits_equivalence_classes(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
+    """Sizes of groups of released visits sharing site, shifted month, charge band and stay band.
+
+    ``patients`` counts distinct people (by token) in a group; visits
+    without an account number count as one group member each, because
+    nothing links them.  Groups with fewer than five members are flagged.
+    """
+    visits = release_table(spark, base_dir, "visits", key).published
+    member = F.coalesce(F.col("user_id"), F.concat(F.lit("visit:"), F.col("visit_id").cast("string")))
+    groups = visits.groupBy(
+        "site_code",
+        F.trunc("visit_date", "month").alias("month"),
+        F.col("charge").alias("charge_band"),
+        F.col("duration_min").alias("stay_band"),
+    ).agg(F.count_distinct(member).alias("patients"), F.count(F.lit(1)).alias("rows"))
+    return groups.withColumn("below_k", F.col("patients") < K_ANONYMITY)

@@ -421,3 +421,11 @@ FROM released GROUP BY 1, 2, 3, 4"""
 
 SHIFT_OFFSET_HISTOGRAM_SQL = f"""SELECT CAST({_offset('person_id')} AS INTEGER) AS offset_days, count(*) AS persons
 FROM (SELECT DISTINCT person_id FROM persons WHERE person_id IS NOT NULL) GROUP BY 1"""
+
+VISIT_CLASSES_SQL = f"""WITH RECURSIVE {_token_ctes('SELECT user_id AS v FROM visits')},
+released AS ({_VISITS_RELEASE_BODY})
+SELECT site_code, CAST(date_trunc('month', visit_date) AS DATE) AS month, charge AS charge_band,
+    duration_min AS stay_band,
+    count(DISTINCT coalesce(user_id, 'visit:' || CAST(visit_id AS VARCHAR))) AS patients, count(*) AS rows,
+    count(DISTINCT coalesce(user_id, 'visit:' || CAST(visit_id AS VARCHAR))) < 5 AS below_k
+FROM released GROUP BY 1, 2, 3, 4"""

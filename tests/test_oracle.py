@@ -63,6 +63,7 @@ CASES = {
     "visits_quarantine": (audits.visits_quarantine, sql.VISITS_QUARANTINE_SQL),
     "shift_offset_histogram": (audits.shift_offset_histogram, sql.SHIFT_OFFSET_HISTOGRAM_SQL),
     "persons_balance_diversity": (analytics.persons_balance_diversity, sql.PERSON_BALANCE_DIVERSITY_SQL),
+    "visits_equivalence_classes": (analytics.visits_equivalence_classes, sql.VISIT_CLASSES_SQL),
     "typed_rows_metadata": (releases.typed_rows_metadata, sql.TYPED_ROWS_METADATA_SQL),
     "hourly_counts_watermarked_stream": (streams.hourly_counts_watermarked_stream, sql.HOURLY_COUNTS_ONE_BATCH_SQL),
 }
