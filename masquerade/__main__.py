@@ -1,7 +1,7 @@
 """Run a packaged job from the command line.
 
     python -m masquerade releases.persons_release /data/tables --output /data/out/persons_release
-    spark-submit --py-files masquerade.zip -m masquerade analytics.site_charge_bands /data/tables --show 20
+    spark-submit --py-files masquerade.zip masquerade/__main__.py analytics.site_charge_bands /data/tables --show 20
 
 JOB names a function in ``masquerade.jobs`` as ``module.function``; it is
 called with the session and the base folder holding ``<table>.parquet``.
