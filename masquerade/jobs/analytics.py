@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from masquerade.jobs.common import CUSTOMER_TEMPLATE, RELEASE_KEY, table
-from masquerade.jobs.releases import activity_release, persons_release, release_table, visits_release
+from masquerade.jobs.releases import activity_release, persons_release, release_table
 from masquerade.functions.rules import is_tokenizable, tokenize_digits
 from masquerade.operators.joins import hot_keys, skew_join
 from masquerade.operators.publish import publish
