@@ -106,6 +106,8 @@ def diff(
     most ``broadcast_rows`` of them (about 100 bytes each, so the size is
     bounded), the second pass broadcasts them and only the matching rows are
     shuffled.  Otherwise whole rows are grouped by fingerprint in one shuffle.
+    Both inputs are read twice, so write an input that is costly to compute
+    (for example a release with tokenized columns) once before comparing it.
     """
     from masquerade.session import shared_dir
 
