@@ -32,3 +32,24 @@ def distribute(
 def with_partition_index(df: DataFrame, name: str = "partition_index") -> DataFrame:
     """Add the index of the partition that holds each row."""
     return df.withColumn(name, F.spark_partition_id())
+
+
+def distribute_spreading_hot_keys(
+    df: DataFrame,
+    num_partitions: int,
+    key: str,
+    hot: list,
+    spread: int = 8,
+) -> DataFrame:
+    """Hash layout by ``key`` in which each hot key may span ``spread`` partitions.
+
+    Rows of a key in ``hot`` get a round-robin sub-key (from the row's
+    position, so a retried task assigns the same one), and rows are hashed
+    on (key, sub-key).  Every other key keeps sub-key 0 and so still lives
+    in exactly one partition.  Use it when one key holds too many rows for a
+    single partition; ``hot`` usually comes from
+    :func:`masquerade.operators.joins.hot_keys`.
+    """
+    column = F.col(quote(key))
+    sub_key = F.when(column.isin(hot), F.pmod(F.monotonically_increasing_id(), F.lit(spread))).otherwise(F.lit(0))
+    return df.repartition(num_partitions, column, sub_key)

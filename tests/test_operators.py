@@ -290,3 +290,19 @@ def test_hot_keys_equal_an_exact_count(spark, data_dir):
     for share in (0.001, 0.01, 0.05):
         want = sorted(k for k, n in counts.items() if n > share * len(values))
         assert sorted(hot_keys(visits, "user_id", share)) == want
+
+
+def test_spreading_hot_keys_keeps_other_keys_together(spark):
+    from masquerade.operators.distribute import distribute_spreading_hot_keys
+
+    # One hot key holding most rows, as a shared account would.
+    df = spark.createDataFrame([("hot", i) for i in range(4000)] + [(f"k{i % 50}", i) for i in range(500)], "key string, x int")
+    hot = hot_keys(df, "key", 0.05)
+    assert hot == ["hot"]
+    spread = distribute_spreading_hot_keys(df.repartition(4), 16, "key", hot, spread=8)
+    located = spread.withColumn("p", F.spark_partition_id())
+    layout = located.groupBy("key").agg(F.count_distinct("p").alias("parts"), F.count(F.lit(1)).alias("n"))
+    rows = {r.key: (r.parts, r.n) for r in layout.collect()}
+    assert rows["hot"][0] > 1 and rows["hot"][1] == 4000
+    assert all(parts == 1 for k, (parts, _) in rows.items() if k != "hot")
+    assert spread.count() == df.count()
