@@ -94,7 +94,7 @@ def release_all_tables(spark: SparkSession, base_dir: str, key: str = RELEASE_KE
 
     All four templates are validated before any table is read.  Each
     table's quarantine is written as Parquet under the session's shared
-    folder.  The counts come from one aggregation per table, all run in a
+    folder and published as view ``<table>_quarantine``.  The counts come from one aggregation per table, all run in a
     single job.
     """
     templates = release_templates(spark, base_dir)
@@ -109,7 +109,9 @@ def release_all_tables(spark: SparkSession, base_dir: str, key: str = RELEASE_KE
         if name == "visits":
             out = distribute(out, VISITS_PARTITIONS, ["user_id"])
         publish(out, f"{name}_release")
-        release.quarantine.write.mode("errorifexists").parquet(os.path.join(out_dir, name))
+        held_path = os.path.join(out_dir, name)
+        release.quarantine.write.mode("errorifexists").parquet(held_path)
+        publish(spark.read.parquet(held_path), f"{name}_quarantine")
         counts.append(
             frames[name].agg(
                 F.lit(name).alias("table_name"),

@@ -274,3 +274,15 @@ def test_shift_offsets_spread_over_the_window(spark, data_dir):
     assert set(rows) <= set(range(-100, 0))
     total = sum(rows.values())
     assert len(rows) > 90 and max(rows.values()) < 4 * total / 100
+
+
+def test_all_tables_write_their_quarantines(spark, data_dir):
+    from masquerade.operators.compare import tables_equal
+
+    counts = {r.table_name: r for r in releases.release_all_tables(spark, data_dir).collect()}
+    for name in ("persons", "visits", "activity", "typed_rows"):
+        held = spark.table(f"{name}_quarantine")
+        assert held.count() == counts[name].rows_quarantined
+        assert counts[name].rows_in == counts[name].rows_published + counts[name].rows_quarantined
+    assert tables_equal(spark.table("persons_quarantine"), audits.persons_quarantine(spark, data_dir))
+    assert tables_equal(spark.table("visits_quarantine"), audits.visits_quarantine(spark, data_dir))
