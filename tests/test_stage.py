@@ -286,3 +286,15 @@ def test_all_tables_write_their_quarantines(spark, data_dir):
         assert counts[name].rows_in == counts[name].rows_published + counts[name].rows_quarantined
     assert tables_equal(spark.table("persons_quarantine"), audits.persons_quarantine(spark, data_dir))
     assert tables_equal(spark.table("visits_quarantine"), audits.visits_quarantine(spark, data_dir))
+
+
+def test_command_line_runner_writes_a_job_result(spark, data_dir):
+    import tempfile
+
+    from masquerade.__main__ import main, resolve
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "held")
+    main(["audits.persons_quarantine", data_dir, "--output", out])
+    assert spark.read.parquet(out).count() == audits.persons_quarantine(spark, data_dir).count()
+    with pytest.raises(SystemExit):
+        resolve("no_module_function")
