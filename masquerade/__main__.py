@@ -6,13 +6,17 @@
 JOB names a function in ``masquerade.jobs`` as ``module.function``; it is
 called with the session and the base folder holding ``<table>.parquet``.
 The result is written as Parquet to ``--output`` (which must not exist) or
-printed with ``--show``.
+printed with ``--show``.  ``--key-env NAME`` passes the key held in that
+environment variable to jobs that take one; without it, jobs use their
+packaged default key.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
+import os
 
 from pyspark.sql import SparkSession
 
@@ -34,10 +38,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("base_dir", help="folder holding the input tables as <table>.parquet")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--key-env", help="environment variable holding the de-identification key")
     args = parser.parse_args(argv)
     job = resolve(args.job)
+    options = {}
+    if args.key_env:
+        if "key" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{args.job} takes no key")
+        key = os.environ.get(args.key_env)
+        if not key:
+            raise SystemExit(f"environment variable {args.key_env} is not set")
+        options["key"] = key
     spark = SparkSession.builder.appName(f"masquerade {args.job}").getOrCreate()
-    result = job(spark, args.base_dir)
+    result = job(spark, args.base_dir, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     if args.show or not args.output:

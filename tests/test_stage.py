@@ -298,3 +298,20 @@ def test_command_line_runner_writes_a_job_result(spark, data_dir):
     assert spark.read.parquet(out).count() == audits.persons_quarantine(spark, data_dir).count()
     with pytest.raises(SystemExit):
         resolve("no_module_function")
+
+
+def test_command_line_runner_takes_the_key_from_the_environment(spark, data_dir, monkeypatch):
+    import tempfile
+
+    from masquerade.__main__ import main
+    from masquerade.jobs import rules
+
+    # A made-up key for the test.
+    monkeypatch.setenv("MASQUERADE_TEST_KEY", "another test key")
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "names")
+    main(["rules.keyed_hash_names", data_dir, "--output", out, "--key-env", "MASQUERADE_TEST_KEY"])
+    from masquerade.operators.compare import tables_equal
+
+    assert tables_equal(spark.read.parquet(out), rules.keyed_hash_names(spark, data_dir, key="another test key"))
+    with pytest.raises(SystemExit):
+        main(["audits.duplicate_visit_rows", data_dir, "--key-env", "MASQUERADE_TEST_KEY"])
