@@ -306,3 +306,23 @@ def test_spreading_hot_keys_keeps_other_keys_together(spark):
     assert rows["hot"][0] > 1 and rows["hot"][1] == 4000
     assert all(parts == 1 for k, (parts, _) in rows.items() if k != "hot")
     assert spread.count() == df.count()
+
+
+def test_service_transformer_rejects_other_columns_and_closes():
+    from masquerade.operators.batches import service_transformer
+
+    closed = []
+
+    class Renaming:
+        """A stand-in service, made up for the test, that renames a column."""
+
+        def deidentify(self, template, table):
+            return table.rename_columns(["id", "name"])
+
+        def close(self):
+            closed.append(True)
+
+    batch = pa.record_batch({"c_custkey": [1], "c_name": ["a"]})
+    with pytest.raises(BatchContractError):
+        list(run_partition(iter([batch]), service_transformer(Renaming, "any"), 10))
+    assert closed == [True]
