@@ -69,7 +69,10 @@ def test_golden_buckets_and_pass_through(users):
         (dt.datetime(2021, 1, 15, 11, 32), True),
         (dt.datetime(2020, 3, 5, 22, 54, 12), False),
     ]
-    assert all(len(r.user_id) == 5 for r in out[:2])
+    assert all(len(r.user_id) == 5 for r in out[:2]) and out[0].user_id != out[1].user_id
+    raw = users.collect()
+    assert all(-100 <= (o.dob - r.dob).days <= -1 for o, r in zip(out[:2], raw[:2]))
+    assert [r.name for r in out[:2]] == [r.name for r in deidentify(users, USERS_TEMPLATE, KEY).published.collect()[:2]]
     assert out[2].user_id is None and out[2].dob is None
     assert [tuple(r) for r in release.quarantine.collect()] == [(40, "user_id")]
 
