@@ -9,7 +9,12 @@ off and neither loses nor repeats rows.
 
 Running aggregates over a release use a change log: each micro-batch's
 updated groups are written to their own folder, overwritten if the batch is
-replayed, and the current result is the latest value per group.
+replayed, and the current result is the latest value per group.  Periodic
+snapshots of that result keep reads short as the log grows.
+
+Tables with a tokenize rule can be released with their quarantine: each
+micro-batch writes published rows and held-back (id, column) pairs to two
+folders, again per batch and idempotently.
 """
 
 from __future__ import annotations
