@@ -50,3 +50,17 @@ def test_site_counts_read_only_needed_columns(spark, data_dir):
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas == ["struct<visit_id:bigint,user_id:string,site_code:string,charge:double>"]
     assert "aggregate(" not in plan
+
+
+def test_raw_customer_ids_are_never_shuffled(spark, data_dir):
+    for job in (releases.orders_by_pseudonym, releases.orders_join_customers):
+        plan = executed_plan(job(spark, data_dir))
+        assert re.search(r"hashpartitioning\(cust_pseudonym#\d+", plan)
+        assert not re.search(r"hashpartitioning\([^)]*custkey", plan)
+
+
+def test_release_of_all_tables_publishes_every_view(spark, data_dir):
+    releases.release_all_tables(spark, data_dir).collect()
+    for name in ("persons", "visits", "activity", "typed_rows"):
+        assert spark.catalog.tableExists(f"{name}_release")
+        assert spark.catalog.tableExists(f"{name}_quarantine")
