@@ -156,8 +156,12 @@ def test_views_replace_immutable_and_cache(spark, data_dir):
     nation = spark.table("ref_view")
     with pytest.raises(ViewExistsError, match="ref_view"):
         publish(nation.limit(1), "ref_view", immutable=True)
+    from pyspark import StorageLevel
+
     cached = releases.cached_customer_view(spark, data_dir)
     assert spark.catalog.isCached("cust_cached")
+    level = spark.table("cust_cached").storageLevel
+    assert (level.useMemory, level.useDisk) == (StorageLevel.MEMORY_AND_DISK.useMemory, StorageLevel.MEMORY_AND_DISK.useDisk)
     assert cached.count() == 1500
 
 
