@@ -64,3 +64,20 @@ def test_release_of_all_tables_publishes_every_view(spark, data_dir):
     for name in ("persons", "visits", "activity", "typed_rows"):
         assert spark.catalog.tableExists(f"{name}_release")
         assert spark.catalog.tableExists(f"{name}_quarantine")
+
+
+@pytest.mark.parametrize("job", [releases.activity_release, releases.typed_rows_release, rules.keyed_hash_names])
+def test_release_projection_runs_in_whole_stage_codegen(spark, data_dir, job):
+    df = job(spark, data_dir)
+    df.collect()
+    # Operators fused into generated code are printed with a "*(n)" prefix.
+    assert re.search(r"\*\(\d+\) Project", executed_plan(df))
+
+
+def test_tokenizing_release_keeps_scan_and_filter_in_whole_stage_codegen(spark, data_dir):
+    df = releases.persons_release(spark, data_dir)
+    df.collect()
+    plan = executed_plan(df)
+    # The tokenizer's fold is evaluated outside generated code, so only its projection leaves the fused stage.
+    assert re.search(r"\*\(\d+\) Filter", plan)
+    assert re.search(r"\*\(\d+\) ColumnarToRow", plan)
