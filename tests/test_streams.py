@@ -211,3 +211,26 @@ def test_stream_hook_never_sees_more_than_500_rows(spark, data_dir):
     run_to_end(append_to_parquet(transform_batches(stream, strict_hook, batch_size=500), sink, checkpoint))
     activity = spark.read.parquet(os.path.join(data_dir, "activity.parquet"))
     assert diff(spark.read.parquet(sink), activity).count() == 0
+
+
+def test_events_stream_restart_neither_loses_nor_repeats(spark, data_dir):
+    from masquerade.functions.rules import keyed_hash_of_number, truncate_seconds
+
+    source = tempfile.mkdtemp(prefix="events-src-")
+    root = tempfile.mkdtemp(prefix="events-out-")
+    target = os.path.join(source, "events.parquet")
+    events = spark.read.parquet(os.path.join(data_dir, "events.parquet"))
+    events.filter(F.pmod(F.col("event_id"), F.lit(2)) == 0).write.parquet(target)
+    first = streams.events_stream_to_parquet(spark, source, root=root).count()
+    events.filter(F.pmod(F.col("event_id"), F.lit(2)) == 1).write.mode("append").parquet(target)
+    out = streams.events_stream_to_parquet(spark, source, root=root)
+    batch = events.select(
+        "event_id",
+        truncate_seconds("ts").alias("ts"),
+        keyed_hash_of_number("user_id", "deid-test-key").alias("user_pseudonym"),
+        "event_type",
+        "value",
+        "props",
+    )
+    assert first < out.count() == events.count()
+    assert diff(out, batch).count() == 0
