@@ -326,3 +326,23 @@ def test_service_transformer_rejects_other_columns_and_closes():
     with pytest.raises(BatchContractError):
         list(run_partition(iter([batch]), service_transformer(Renaming, "any"), 10))
     assert closed == [True]
+
+
+def test_hook_release_never_passes_more_than_1000_rows(spark, data_dir):
+    from masquerade.operators.batches import transform_batches
+
+    sizes = spark.sparkContext.accumulator(0)
+
+    @contextmanager
+    def strict():
+        def call(batch):
+            if batch.num_rows > 1000:
+                raise RuntimeError(f"batch of {batch.num_rows} rows")
+            sizes.add(1)
+            return batch
+
+        yield call
+
+    persons = spark.read.parquet(os.path.join(data_dir, "persons.parquet"))
+    out = transform_batches(persons, strict, batch_size=1000)
+    assert out.count() == persons.count() and sizes.value >= 2
