@@ -290,3 +290,18 @@ def test_bucketize_matches_a_plain_model_on_random_values(spark):
         return labels[bisect.bisect_right(edges, x)]
 
     assert all(got[i] == model(v) for i, v in enumerate(values))
+
+
+def test_truncate_laws_on_real_event_times(spark, data_dir):
+    import os
+
+    activity = spark.read.parquet(os.path.join(data_dir, "activity.parquet"))
+    floored = activity.select("event_ts", truncate_seconds("event_ts").alias("s"))
+    checked = floored.select(
+        (F.col("s") <= F.col("event_ts")).alias("below"),
+        (F.unix_micros("event_ts") - F.unix_micros("s") < 1_000_000).alias("within"),
+        (truncate_seconds("s") == F.col("s")).alias("idempotent"),
+        (F.unix_micros("s") % 1_000_000 == 0).alias("whole"),
+    )
+    bad = checked.filter(~(F.col("below") & F.col("within") & F.col("idempotent") & F.col("whole"))).count()
+    assert bad == 0
