@@ -322,3 +322,20 @@ def test_command_line_runner_takes_the_key_from_the_environment(spark, data_dir,
     assert tables_equal(spark.read.parquet(out), rules.keyed_hash_names(spark, data_dir, key="another test key"))
     with pytest.raises(SystemExit):
         main(["audits.duplicate_visit_rows", data_dir, "--key-env", "MASQUERADE_TEST_KEY"])
+
+
+def test_same_account_number_gets_the_same_token_in_every_table(spark, data_dir):
+    from masquerade.functions.rules import keyed_hash, tokenize_digits
+
+    def pairs(name):
+        raw = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).select("user_id")
+        return raw.select(
+            "user_id",
+            tokenize_digits("user_id", KEY).alias(f"{name}_token"),
+            keyed_hash("user_id", KEY).alias(f"{name}_hash"),
+        ).distinct()
+
+    joined = pairs("persons").join(pairs("visits"), "user_id")
+    assert joined.count() > 0
+    assert joined.filter(~F.col("persons_token").eqNullSafe(F.col("visits_token"))).count() == 0
+    assert joined.filter(F.col("persons_hash") != F.col("visits_hash")).count() == 0
