@@ -81,3 +81,11 @@ def test_tokenizing_release_keeps_scan_and_filter_in_whole_stage_codegen(spark,
     # The tokenizer's fold is evaluated outside generated code, so only its projection leaves the fused stage.
     assert re.search(r"\*\(\d+\) Filter", plan)
     assert re.search(r"\*\(\d+\) ColumnarToRow", plan)
+
+
+def test_default_count_hash_layout_keeps_pseudonyms_together(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    out = releases.orders_by_pseudonym_default_count(spark, data_dir).withColumn("p", F.spark_partition_id())
+    spread = out.groupBy("cust_pseudonym").agg(F.count_distinct("p").alias("parts"))
+    assert spread.filter("parts > 1").count() == 0
