@@ -6,9 +6,9 @@ its word shingles. Two fingerprints link when they differ in at most
 
 Links are found by meeting in the middle. Emitting every variant within
 half of three bits needs two flips on one side, which is over two thousand
-variants each. Blanking one of four blocks of the fingerprint first takes at
+variants each. Blanking one of three blocks of the fingerprint first takes at
 least one differing bit away, so that one flip on either side is enough:
-196 variants of 48 bits. Every pair is kept at one agreed variant only.
+131 variants of over 40 bits. Every pair is kept at one agreed variant only.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from masquerade.llm.store import stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
-BLOCKS = 4
+BLOCKS = 3
 HASH_SEED = 42
 
 
@@ -77,8 +77,8 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     """
     if not 1 <= max_bits <= 3:
         raise ValueError("max_bits must be 1, 2 or 3")
-    width = 64 // BLOCKS
-    blocks = [((1 << width) - 1) << (width * k) for k in range(BLOCKS)]
+    edges = [64 * k // BLOCKS for k in range(BLOCKS + 1)]
+    blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
     keep = [_signed(~block & ((1 << 64) - 1)) for block in blocks]
     steps = [
         F.struct(F.lit(keep[k]).alias("keep"), F.lit(_signed(flip)).alias("flip"))
