@@ -49,9 +49,10 @@ def run_partition(
             for piece in _slices(batch, batch_size):
                 if piece.num_rows == 0:
                     continue
-                if manager is None:
-                    manager = open_transformer()
-                    transform = manager.__enter__()
+                if transform is None:
+                    opened = open_transformer()
+                    transform = opened.__enter__()
+                    manager = opened  # only what did open is closed
                 out = transform(piece)
                 if out.num_rows != piece.num_rows:
                     raise BatchContractError(
@@ -63,9 +64,8 @@ def run_partition(
     except BaseException as exc:
         if manager is not None:
             opened, manager = manager, None
-            if opened.__exit__(type(exc), exc, exc.__traceback__):
-                return
-        raise
+            opened.__exit__(type(exc), exc, exc.__traceback__)
+        raise  # also if the hook asks to swallow the error: the rows would be lost
     finally:
         if manager is not None:
             manager.__exit__(None, None, None)
