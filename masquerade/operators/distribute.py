@@ -34,6 +34,17 @@ def with_partition_index(df: DataFrame, name: str = "partition_index") -> DataFr
     return df.withColumn(name, F.spark_partition_id())
 
 
+def row_salt(df: DataFrame, salts: int) -> Column:
+    """A number below ``salts`` from a hash of the row's values.
+
+    Unlike a number from the row's position, it stays the same when a retried
+    stage delivers the rows in another order.  Map columns cannot be hashed
+    and are left out.
+    """
+    hashed = [F.col(quote(f.name)) for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+    return F.pmod(F.xxhash64(*hashed), F.lit(salts))
+
+
 def distribute_spreading_hot_keys(
     df: DataFrame,
     num_partitions: int,
@@ -43,13 +54,13 @@ def distribute_spreading_hot_keys(
 ) -> DataFrame:
     """Hash layout by ``key`` in which each hot key may span ``spread`` partitions.
 
-    Rows of a key in ``hot`` get a round-robin sub-key (from the row's
-    position, so a retried task assigns the same one), and rows are hashed
+    Rows of a key in ``hot`` get a sub-key from a hash of their values, so a
+    retried task assigns the same one, and rows are hashed
     on (key, sub-key).  Every other key keeps sub-key 0 and so still lives
     in exactly one partition.  Use it when one key holds too many rows for a
     single partition; ``hot`` usually comes from
     :func:`masquerade.operators.joins.hot_keys`.
     """
     column = F.col(quote(key))
-    sub_key = F.when(column.isin(hot), F.pmod(F.monotonically_increasing_id(), F.lit(spread))).otherwise(F.lit(0))
+    sub_key = F.when(column.isin(hot), row_salt(df, spread)).otherwise(F.lit(0))
     return df.repartition(num_partitions, column, sub_key)

@@ -7,7 +7,7 @@ keys holding more than ``hot_share`` of its rows, found with a
 frequent-items pass and exact counts of its candidates (two scans, no
 shuffle of all distinct keys).  There can be at most ``1 / hot_share`` of
 them, so that list has a proven size bound and is shipped as a broadcast.  Rows of hot keys on the large side are spread over
-``salts`` sub-keys round-robin; the matching rows of the other side are
+``salts`` sub-keys by a hash of their values; the matching rows of the other side are
 copied once per sub-key.  Other keys join as usual.  The result is exactly
 the plain join's.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masquerade.names import quote
+from masquerade.operators.distribute import row_salt
 
 _SALT = "_salt"
 _HOT = "_hot"
@@ -69,13 +70,11 @@ def skew_join(
     hot_df = F.broadcast(
         spark.createDataFrame([(k,) for k in hot], large.select(key).schema).withColumn(_HOT, F.lit(True))
     )
-    # Round-robin salt from the row's position: deterministic on task retry,
-    # and identical copies of a row still spread over all sub-keys.
     large_salted = (
         large.join(hot_df, on=key, how="left")
         .withColumn(
             _SALT,
-            F.when(F.col(_HOT), F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0)),
+            F.when(F.col(_HOT), row_salt(large, salts)).otherwise(F.lit(0)),
         )
         .drop(_HOT)
     )
