@@ -31,8 +31,19 @@ _JSON_OPTIONS = {
 # Rows replicated from one aggregated group are produced in chunks of this
 # size, so a group with a huge count never builds one huge array.
 _REPLICATE_CHUNK = 4096
-# Unbalanced fingerprints up to this count are broadcast in the second pass of a diff.
-DIFF_BROADCAST_ROWS = 500_000
+
+
+def _one_zero(value: Column, data_type: T.DataType) -> Column:
+    """value with -0.0 as 0.0, as in Spark's own grouping, also inside arrays and structs."""
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return value + F.lit(0.0).cast(data_type)  # turns -0.0 into 0.0
+    kind = data_type.simpleString()
+    if isinstance(data_type, T.ArrayType) and ("float" in kind or "double" in kind):
+        return F.transform(value, lambda x: _one_zero(x, data_type.elementType))
+    if isinstance(data_type, T.StructType) and ("float" in kind or "double" in kind):
+        inner = [_one_zero(value.getField(f.name), f.dataType).alias(f.name) for f in data_type.fields]
+        return F.when(value.isNotNull(), F.struct(*inner))
+    return value
 
 
 def _canonical(field: T.StructField) -> Column:
@@ -40,10 +51,7 @@ def _canonical(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.MapType):
         # Maps compare through their sorted entries.
         return F.array_sort(F.map_entries(c)).alias(field.name)
-    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-        # -0.0 equals 0.0, as in Spark's own grouping; adding 0.0 turns -0.0 into 0.0.
-        return (c + F.lit(0.0).cast(field.dataType)).alias(field.name)
-    return c.alias(field.name)
+    return _one_zero(c, field.dataType).alias(field.name)
 
 
 def row_json(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
@@ -93,19 +101,18 @@ def diff(
     expected: DataFrame,
     actual: DataFrame,
     sides: tuple[str, str] = ("expected", "actual"),
-    broadcast_rows: int = DIFF_BROADCAST_ROWS,
+    report: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rows found on only one side, as a multiset difference in both directions.
 
-    Output: ``expected``'s columns in its order plus ``side`` naming the side
-    the row is extra on.  Different column sets raise ``ValueError``.
+    Output: the ``report`` columns (by default all of ``expected``'s, in its
+    order) plus ``side`` naming the side the row is extra on.  Different column sets raise ``ValueError``.
 
     Two passes keep whole rows out of the shuffle when the tables are close.
     The first shuffles only fingerprints to find the unbalanced ones and
-    writes them to the session's shared checkpoint folder.  If there are at
-    most ``broadcast_rows`` of them (about 100 bytes each, so the size is
-    bounded), the second pass broadcasts them and only the matching rows are
-    shuffled.  Otherwise whole rows are grouped by fingerprint in one shuffle.
+    writes them to the session's shared checkpoint folder.  The second joins
+    them to the rows, of which only the reported columns travel; adaptive
+    execution broadcasts the fingerprints if they are few.
     Both inputs are read twice, so write an input that is costly to compute
     (for example a release with tokenized columns) once before comparing it.
     """
@@ -113,30 +120,18 @@ def diff(
 
     _check_same_columns(expected, actual)
     names = expected.columns
+    shown = list(report or names)
     left_name, right_name = sides
 
     def rows_of(df: DataFrame) -> DataFrame:
         return df.select(
-            row_fingerprint(df, names).alias("_fp"), F.struct(*[F.col(quote(n)) for n in names]).alias("_row")
+            row_fingerprint(df, names).alias("_fp"), F.struct(*[F.col(quote(n)) for n in shown]).alias("_row")
         )
 
     shared_dir(expected.sparkSession)
     net = _net_counts(expected, actual, names).checkpoint(eager=True)
-    if net.count() <= broadcast_rows:
-        candidates = rows_of(expected).unionByName(rows_of(actual)).join(F.broadcast(net), "_fp")
-        balance = candidates.groupBy("_fp", "_net").agg(F.any_value("_row").alias("_row"))
-    else:
-
-        def tagged(df: DataFrame, sign: int) -> DataFrame:
-            return rows_of(df).withColumn("_sign", F.lit(sign))
-
-        balance = (
-            tagged(expected, 1)
-            .unionByName(tagged(actual, -1))
-            .groupBy("_fp")
-            .agg(F.sum("_sign").alias("_net"), F.any_value("_row").alias("_row"))
-            .filter(F.col("_net") != 0)
-        )
+    candidates = rows_of(expected).unionByName(rows_of(actual)).join(net, "_fp")
+    balance = candidates.groupBy("_fp", "_net").agg(F.any_value("_row").alias("_row"))
     n = F.abs(F.col("_net"))
     chunks = balance.select(
         "_row",
@@ -154,7 +149,7 @@ def diff(
             )
         ).alias("_copy"),
     )
-    return rows.select(*[F.col("_row")[n].alias(n) for n in names], SIDE)
+    return rows.select(*[F.col("_row")[n].alias(n) for n in shown], SIDE)
 
 
 def tables_equal(left: DataFrame, right: DataFrame) -> bool:

@@ -229,12 +229,65 @@ def test_service_transformer_round_trip():
     assert FakeService.closed == 1
 
 
-def test_diff_without_broadcast_gives_the_same_rows(spark):
+def test_diff_reports_chosen_columns_of_the_rows_that_differ(spark):
     left = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c")], "k int, v string")
     right = spark.createDataFrame([("a", 1), (None, 2), ("c", 4), ("c", 4)], "v string, k int")
-    broadcast = sorted(tuple(r) for r in diff(left, right).collect())
-    shuffled = sorted(tuple(r) for r in diff(left, right, broadcast_rows=0).collect())
-    assert broadcast == shuffled and len(broadcast) == 4
+    found = sorted(tuple(r) for r in diff(left, right, report=["k"]).collect())
+    assert found == [(1, "expected"), (3, "expected"), (4, "actual"), (4, "actual")]
+
+
+def test_zeros_of_either_sign_are_equal_at_any_depth(spark):
+    schema = "k int, a array<double>, s struct<x: float, y: array<struct<z: double>>>"
+    plus = spark.createDataFrame([(1, [0.0, None], (0.0, [(0.0,), None])), (2, None, None)], schema)
+    minus = spark.createDataFrame([(1, [-0.0, None], (-0.0, [(-0.0,), None])), (2, None, None)], schema)
+    other = spark.createDataFrame([(1, [-0.0, 1.0], (-0.0, [(-0.0,), None])), (2, None, None)], schema)
+    assert tables_equal(plus, minus) and not tables_equal(plus, other)
+
+
+class Swallowing:
+    """A hook that hides the errors of its session, as one that only logs them would."""
+
+    def __init__(self, call):
+        self.call = call
+
+    def __enter__(self):
+        return self.call
+
+    def __exit__(self, *exc):
+        return True
+
+
+def test_a_hook_that_swallows_errors_still_fails_the_partition():
+    def fails(batch):
+        raise ValueError("no answer")
+
+    with pytest.raises(ValueError, match="no answer"):
+        list(run_partition(_batches(10, 5), lambda: Swallowing(fails), 5))
+    with pytest.raises(BatchContractError):
+        list(run_partition(_batches(10, 5), lambda: Swallowing(lambda b: b.slice(0, 1)), 5))
+
+
+def test_a_failed_connection_shows_its_own_error():
+    from masquerade.operators.batches import service_transformer
+
+    def connect():
+        raise ConnectionError("service is down")
+
+    with pytest.raises(ConnectionError, match="service is down"):
+        list(run_partition(_batches(3, 3), service_transformer(connect, "any"), 3))
+
+
+def test_salts_follow_from_the_row_not_its_place(spark):
+    from masquerade.operators.distribute import row_salt
+
+    rows = spark.range(200).select("id", F.create_map("id", "id").alias("m"), F.lit("hot").alias("k"))
+
+    def salts(df):
+        return {r.id: r.salt for r in df.withColumn("salt", row_salt(df, 8)).collect()}
+
+    found = salts(rows)
+    assert found == salts(rows.repartition(5).orderBy(F.desc("id")))
+    assert set(found.values()) == set(range(8))
 
 
 def test_transform_batches_keeps_dotted_names_and_metadata(spark):
