@@ -9,10 +9,12 @@ as a view, optionally repartitioned and cached.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from masquerade.jobs import hooks
 from masquerade.jobs.common import (
@@ -53,9 +55,19 @@ def release_table(
     return deidentify(source, template, key, id_columns=[ROW_IDS[name]])
 
 
+def with_quarantine_view(release: Release, name: str) -> DataFrame:
+    """The published rows, with the held-back ones listed in view ``<name>_quarantine``."""
+    publish(release.quarantine, f"{name}_quarantine")
+    return release.published
+
+
 def persons_release(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
-    """Persons de-identified by template persons_release, published as view ``persons_release``."""
-    return publish(release_table(spark, base_dir, "persons", key).published, "persons_release")
+    """Persons de-identified by template persons_release, published as view ``persons_release``.
+
+    Rows whose account number cannot be tokenized are listed by person_id
+    and column in view ``persons_quarantine``.
+    """
+    return publish(with_quarantine_view(release_table(spark, base_dir, "persons", key), "persons"), "persons_release")
 
 
 def visits_release(
@@ -72,9 +84,11 @@ def visits_release(
     happens after the rules, so raw account numbers never leave their input
     task.  Every row of one token lands in one partition, so the shared
     walk-in token makes its partition larger than the rest; size
-    ``num_partitions`` to the data (about 128-256 MB per partition).
+    ``num_partitions`` to the data (about 128-256 MB per partition).  Rows
+    whose account number cannot be tokenized are listed by visit_id and
+    column in view ``visits_quarantine``.
     """
-    released = release_table(spark, base_dir, "visits", key).published
+    released = with_quarantine_view(release_table(spark, base_dir, "visits", key), "visits")
     spread = distribute(released, num_partitions, ["user_id"])
     return publish(spread, "visits_release", materialize=materialize)
 
@@ -93,46 +107,41 @@ def release_all_tables(spark: SparkSession, base_dir: str, key: str = RELEASE_KE
     """Release every table with one key and report rows read, published and held back.
 
     All four templates are validated before any table is read.  Each
-    table's quarantine is written as Parquet under the session's shared
-    folder and published as view ``<table>_quarantine``.  The counts come from one aggregation per table, all run in a
-    single job.
+    table's release and quarantine are written once as Parquet under the
+    session's shared folder.  The views ``<table>_release`` and
+    ``<table>_quarantine`` read those files, and published rows are counted
+    in them.
     """
     templates = release_templates(spark, base_dir)
     frames = {name: table(spark, base_dir, name) for name in templates}
     for name, template in templates.items():
         check(template, frames[name].schema)
-    out_dir = run_dir(spark, "quarantine")
+    out_dir = run_dir(spark, "releases")
     counts = []
     for name, template in templates.items():
         release = deidentify(frames[name], template, key, id_columns=[ROW_IDS[name]])
         out = release.published
         if name == "visits":
             out = distribute(out, VISITS_PARTITIONS, ["user_id"])
-        publish(out, f"{name}_release")
-        held_path = os.path.join(out_dir, name)
-        release.quarantine.write.mode("errorifexists").parquet(held_path)
-        publish(spark.read.parquet(held_path), f"{name}_quarantine")
-        counts.append(
-            frames[name].agg(
-                F.lit(name).alias("table_name"),
-                F.count(F.lit(1)).alias("rows_in"),
-                F.coalesce(F.sum(release.held_back.cast("long")), F.lit(0)).alias("rows_quarantined"),
-            )
+        for rows, view in ((out, f"{name}_release"), (release.quarantine, f"{name}_quarantine")):
+            path = os.path.join(out_dir, view)
+            rows.write.mode("errorifexists").parquet(path)
+            publish(spark.read.parquet(path), view)
+        read = frames[name].agg(
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("rows_in"),
+            F.coalesce(F.sum(release.held_back.cast("long")), F.lit(0)).alias("rows_quarantined"),
         )
-    union = counts[0]
-    for c in counts[1:]:
-        union = union.unionByName(c)
-    return union.select(
-        "table_name",
-        "rows_in",
-        "rows_quarantined",
-        (F.col("rows_in") - F.col("rows_quarantined")).alias("rows_published"),
-    )
+        published = spark.table(f"{name}_release").agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_published")
+        )
+        counts.append(read.join(published, "table_name"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def persons_cached_with_stats(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
     """Persons release in 8 round-robin partitions, cached eagerly, with its output statistics."""
-    released = release_table(spark, base_dir, "persons", key).published
+    released = with_quarantine_view(release_table(spark, base_dir, "persons", key), "persons")
     view = publish(distribute(released, 8), "persons_release_cached", persist=True)
     return stats_frame(spark, output_stats(view, count_records=True))
 
@@ -167,16 +176,21 @@ def orders_join_customers(spark: SparkSession, base_dir: str, key: str = RELEASE
     customer = table(spark, base_dir, "customer").select(
         F.col("c_custkey").cast("string").alias("cust_pseudonym"), "c_name", "c_mktsegment"
     )
-    orders_template = Template.of(
-        "orders_release",
+    template = Template.of(
+        "orders_and_customers",
         [
             Rule("cust_pseudonym", KEYED_HASH),
             Rule("o_orderdate", SHIFT_DATE, context="o_custkey", lo=VISIT_SHIFT_LO, hi=VISIT_SHIFT_HI),
+            Rule("c_name", KEYED_HASH),
         ],
     )
-    customer_template = Template.of("customer_keys", [Rule("cust_pseudonym", KEYED_HASH), Rule("c_name", KEYED_HASH)])
-    released_orders = deidentify(orders, orders_template, key).published.drop("o_custkey")
-    released_customers = deidentify(customer, customer_template, key).published
+    check(template, T.StructType([*orders.schema, *customer.drop("cust_pseudonym").schema]))
+
+    def released(df: DataFrame) -> DataFrame:
+        own = Template.of(template.name, [rule for rule in template.rules if rule.column in df.columns])
+        return deidentify(df, own, key).published
+
+    released_orders, released_customers = released(orders).drop("o_custkey"), released(customer)
     # Hot customers are found on the raw ids (no hashing needed to count),
     # then only those few ids are hashed to name the hot pseudonyms.
     hot_ids = hot_keys(table(spark, base_dir, "orders").select("o_custkey"), "o_custkey")

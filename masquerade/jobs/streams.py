@@ -224,7 +224,8 @@ def visits_stream_with_quarantine(
 ) -> DataFrame:
     """Encounter records released as a stream by template visits_release, with their quarantine.
 
-    Each micro-batch is hash-partitioned by account token before writing.
+    Each micro-batch is hash-partitioned by account token and site before
+    writing, so that the account shared by all walk-ins is spread over tasks.
     Returns the published rows; the held-back (visit_id, column) pairs are
     in the ``quarantine`` folder next to them.
     """
@@ -242,7 +243,7 @@ def visits_stream_with_quarantine(
         quarantine,
         checkpoint,
         num_partitions=STREAM_PARTITIONS,
-        partition_by=["user_id"],
+        partition_by=["user_id", "site_code"],
     )
     run_to_end(query)
     return spark.read.parquet(sink).drop("batch_id")

@@ -74,9 +74,9 @@ STATS_SCHEMA = T.StructType(
 def output_stats(df: DataFrame, count_records: bool = False) -> OutputStats:
     """Column count, partition count and (on request) record count of a batch output.
 
-    Counting partitions plans the query; on a cached frame it reads the
-    cached layout.  The record count is a job, so it is only run when asked
-    (it is cheap on a persisted view).
+    On a cached frame both counts read the cached layout.  On others,
+    adaptive execution must run the shuffles of the query to know its
+    partitions, and counting records is a job of its own, only run when asked.
     """
     if df.isStreaming:
         raise ValueError("output statistics are not available for streaming frames")

@@ -153,12 +153,16 @@ def run_stage(
 
     Repartitioning happens after the rules, so partition keys are the
     de-identified values.  Streaming inputs are published without caching.
+    Rows that a tokenize rule cannot take are published by id and column as
+    ``quarantine_view``, by default ``<output_view>_quarantine``.
     Returns the published DataFrame.
     """
     source = spark.table(quote(input_view) if "." not in input_view else input_view)
     release = deidentify(source, template, key, id_columns=id_columns)
     out = distribute(release.published, num_partitions=num_partitions, partition_by=partition_by)
     published = publish(out, output_view, immutable=immutable, persist=persist, storage_level=storage_level)
+    if quarantine_view is None and template.columns(TOKENIZE_DIGITS):
+        quarantine_view = f"{output_view}_quarantine"
     if quarantine_view is not None:
         publish(release.quarantine, quarantine_view, immutable=immutable)
     return published

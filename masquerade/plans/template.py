@@ -174,10 +174,14 @@ def validate(template: Template, schema: T.StructType) -> list[RuleError]:
         if rule.kind == BUCKETIZE:
             edges = list(rule.edges or [])
             labels = list(rule.labels or [])
-            increasing = all(b > a for a, b in zip(edges, edges[1:]))
+            numbers = all(x is not None and x == x for x in edges) and None not in labels
+            increasing = numbers and all(b > a for a, b in zip(edges, edges[1:]))
+            if isinstance(data_type, T.DecimalType):
+                increasing = increasing and all(abs(x) < 10 ** (data_type.precision - data_type.scale) for x in edges)
             if rule.edges is None or rule.labels is None or not increasing or len(labels) != len(edges) + 1:
                 add(rule.column, BAD_EDGES)
-            if isinstance(data_type, NUMERIC_TYPES) and any(not label_fits(x, data_type) for x in labels):
+            known = [x for x in labels if x is not None]
+            if isinstance(data_type, NUMERIC_TYPES) and any(not label_fits(x, data_type) for x in known):
                 add(rule.column, LABEL_OUT_OF_RANGE)
     return errors
 

@@ -31,7 +31,7 @@ from masquerade.functions.keys import SecretKey
 from masquerade.operators.distribute import distribute
 from masquerade.operators.publish import publish
 from masquerade.plans.stage import deidentify
-from masquerade.plans.template import Template, check
+from masquerade.plans.template import TOKENIZE_DIGITS, Template, check
 
 BATCH_COLUMN = "batch_id"
 UPTO_COLUMN = "upto"
@@ -45,12 +45,15 @@ def release_stream(
 ) -> DataFrame:
     """De-identify a streaming frame; optionally publish it as a streaming view.
 
-    Rows a rule cannot take are left out, as in batch.  No caching or
+    Templates with a tokenize rule can hold rows back, which one frame cannot
+    report; :func:`release_stream_with_quarantine` takes them.  No caching or
     statistics happen for streams.
     """
     if not stream.isStreaming:
         raise ValueError("release_stream expects a streaming frame")
     check(template, stream.schema)
+    if template.columns(TOKENIZE_DIGITS):
+        raise ValueError(f"template {template.name} can hold rows back: use release_stream_with_quarantine")
     published = deidentify(stream, template, key).published
     if view is not None:
         publish(published, view)

@@ -51,7 +51,7 @@ USERS_TEMPLATE = Template.of(
 
 @pytest.fixture
 def users(spark):
-    # Made-up people for the test.
+    # Made-up people; the first two are a common sample of such a table.
     rows = [
         ("11111", "John Doe", dt.date(1994, 7, 12), dt.datetime(2021, 1, 15, 11, 32), True, 32, 183.5, "x"),
         ("22222", "Alice Smith", dt.date(1982, 3, 7), dt.datetime(2020, 3, 5, 22, 54, 12), False, 12, 174.7, None),
@@ -301,7 +301,7 @@ def test_command_line_runner_writes_a_job_result(spark, data_dir):
     from masquerade.__main__ import main, resolve
 
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "held")
-    main(["audits.persons_quarantine", data_dir, "--output", out])
+    main(["audits.persons_quarantine", data_dir, "--output", out, "--trial-key"])
     assert spark.read.parquet(out).count() == audits.persons_quarantine(spark, data_dir).count()
     with pytest.raises(SystemExit):
         resolve("no_module_function")
@@ -322,6 +322,43 @@ def test_command_line_runner_takes_the_key_from_the_environment(spark, data_dir,
     assert tables_equal(spark.read.parquet(out), rules.keyed_hash_names(spark, data_dir, key="another test key"))
     with pytest.raises(SystemExit):
         main(["audits.duplicate_visit_rows", data_dir, "--key-env", "MASQUERADE_TEST_KEY"])
+    with pytest.raises(SystemExit, match="needs a key"):
+        main(["rules.keyed_hash_names", data_dir])
+    main(["rules.keyed_hash_names", data_dir, "--trial-key", "--show", "1"])
+
+
+def test_releases_account_for_every_input_row(spark, odd_dir):
+    from masquerade.jobs import releases
+
+    for name, release in (
+        ("persons", releases.persons_release),
+        ("visits", releases.visits_release),
+        ("persons", releases.persons_cached_with_stats),
+    ):
+        spark.catalog.dropTempView(f"{name}_quarantine")
+        release(spark, odd_dir)
+        view = "persons_release_cached" if release is releases.persons_cached_with_stats else f"{name}_release"
+        held = spark.table(f"{name}_quarantine").count()
+        read = spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet")).count()
+        assert held > 0 and spark.table(view).count() + held == read
+    for row in releases.release_all_tables(spark, odd_dir).collect():
+        assert row.rows_published == row.rows_in - row.rows_quarantined
+        assert row.rows_published == spark.table(f"{row.table_name}_release").count()
+
+
+@pytest.mark.parametrize(
+    ("data_type", "edges"),
+    [("int", [None, 1.0]), ("int", [float("nan")]), ("decimal(4,2)", [50.0, 1000.0]), ("double", [2.0, float("nan")])],
+)
+def test_bad_edges_are_reported_with_all_other_errors(data_type, edges):
+    from pyspark.sql.types import StructType
+
+    from masquerade.plans.template import BAD_EDGES, BUCKETIZE, Rule, Template, validate
+
+    labels = [float(i) for i in range(len(edges) + 1)]
+    template = Template.of("t", [Rule("x", BUCKETIZE, edges=edges, labels=labels), Rule("gone", BUCKETIZE)])
+    errors = validate(template, StructType.fromDDL(f"x {data_type}"))
+    assert len(errors) == 2 and any(BAD_EDGES in str(e) for e in errors)
 
 
 def test_same_account_number_gets_the_same_token_in_every_table(spark, data_dir):
