@@ -202,7 +202,8 @@ def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("of_lang") < F.lit(1_000_000 * sample_docs)
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))) + 1
     excerpt = F.col("text").substr(start.cast("int"), F.lit(SAMPLE_CHARS)).cast("binary")
-    rows = labelled.join(sizes, "lang").where(share).select("doc_id", excerpt.alias("excerpt"), "lang").collect()
+    labelled = labelled.join(F.broadcast(sizes), "lang")  # one row for each language the model can tell
+    rows = labelled.where(share).select("doc_id", excerpt.alias("excerpt"), "lang").collect()
     rows.sort(key=lambda r: (r.doc_id is None, r.doc_id or 0, bytes(r.excerpt)))
     return train([bytes(r.excerpt) for r in rows], [r.lang for r in rows])
 
