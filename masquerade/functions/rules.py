@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -90,8 +90,29 @@ def tokenize_digits(col: "Column | str", key: "SecretKey | bytes | str") -> Colu
     in an ``aggregate`` over ``sequence(0, 9)`` so the expression tree stays
     linear in the number of rounds.
     """
+
+    def forward(a: Column, b: Column, round_value: Callable[[Column], Column], modulus: Column) -> tuple[Column, Column]:
+        return b, F.pmod(a + round_value(b), modulus)
+
+    return _digit_rounds(_col(col), key, F.sequence(F.lit(0), F.lit(FEISTEL_ROUNDS - 1)), forward)
+
+
+def detokenize_digits(col: "Column | str", key: "SecretKey | bytes | str") -> Column:
+    """The digit string that :func:`tokenize_digits` turns into this token under the same key.
+
+    Runs the rounds backwards, so it needs the key and the token only.
+    Anything that is not 2 to 24 ASCII digits gives null.
+    """
+
+    def backward(a: Column, b: Column, round_value: Callable[[Column], Column], modulus: Column) -> tuple[Column, Column]:
+        return F.pmod(b - round_value(a), modulus), a
+
+    return _digit_rounds(_col(col), key, F.sequence(F.lit(FEISTEL_ROUNDS - 1), F.lit(0)), backward)
+
+
+def _digit_rounds(value: Column, key: "SecretKey | bytes | str", order: Column, step: Callable) -> Column:
+    """value after one ``step`` on its two halves for each round number in ``order``."""
     pads = SecretKey.coerce(key).digits_pads
-    value = _col(col)
     # Everything below reads the raw value: it is only evaluated in the
     # branch where the value already passed the digit check, so the check
     # runs once per value instead of inside every round.
@@ -107,20 +128,18 @@ def tokenize_digits(col: "Column | str", key: "SecretKey | bytes | str") -> Colu
     modulus_v = _power_of_ten(v)
 
     def feistel_round(state: Column, i: Column) -> Column:
-        modulus = F.when(i % 2 == 0, modulus_u).otherwise(modulus_v)
-        round_value = prf(F.concat(prefix, i.cast("string"), F.lit(":"), state["b"].cast("string")), pads)
-        return F.struct(
-            state["b"].alias("a"),
-            F.pmod(state["a"] + round_value, modulus).alias("b"),
-        )
+        def round_value(half: Column) -> Column:
+            return prf(F.concat(prefix, i.cast("string"), F.lit(":"), half.cast("string")), pads)
+
+        a, b = step(state["a"], state["b"], round_value, F.when(i % 2 == 0, modulus_u).otherwise(modulus_v))
+        return F.struct(a.alias("a"), b.alias("b"))
 
     def to_text(state: Column) -> Column:
         return F.concat(F.lpad(state["a"].cast("string"), u, "0"), F.lpad(state["b"].cast("string"), v, "0"))
 
     # The finish step renders the text inside the fold, so the rounds are
     # evaluated once per value rather than once per half.
-    token = F.aggregate(F.sequence(F.lit(0), F.lit(FEISTEL_ROUNDS - 1)), start, feistel_round, to_text)
-    return F.when(is_tokenizable(value), token)
+    return F.when(is_tokenizable(value), F.aggregate(order, start, feistel_round, to_text))
 
 
 # ---------------------------------------------------------------------------

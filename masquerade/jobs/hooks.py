@@ -7,6 +7,7 @@ boundaries.
 
 from __future__ import annotations
 
+import ipaddress
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -60,3 +61,26 @@ def event_type_cleanup():
 
 def open_upper_customer_names():
     return upper_case_column("c_name")
+
+
+def network_address(address: str | None) -> str | None:
+    """The /24 network of an IPv4 address or the /48 network of an IPv6 one; null for other text."""
+    if address is None or "%" in address:
+        return None
+    try:
+        parsed = ipaddress.ip_address(address)
+    except ValueError:
+        return None
+    host_bits = 8 if parsed.version == 4 else 80
+    return str(type(parsed)(int(parsed) >> host_bits << host_bits))
+
+
+@contextmanager
+def ip_networks():
+    """Replace each ip_address by its network, so that it no longer names one device."""
+
+    def transform(batch: pa.RecordBatch) -> pa.RecordBatch:
+        networks = [network_address(v) for v in batch.column("ip_address").to_pylist()]
+        return _replace(batch, "ip_address", pa.array(networks, type=pa.string()))
+
+    yield transform

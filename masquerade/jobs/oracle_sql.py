@@ -429,3 +429,57 @@ SELECT site_code, CAST(date_trunc('month', visit_date) AS DATE) AS month, charge
     count(DISTINCT coalesce(user_id, 'visit:' || CAST(visit_id AS VARCHAR))) AS patients, count(*) AS rows,
     count(DISTINCT coalesce(user_id, 'visit:' || CAST(visit_id AS VARCHAR))) < 5 AS below_k
 FROM released GROUP BY 1, 2, 3, 4"""
+
+# Every released person compared with every registered one.
+PERSONS_LINKAGE_SQL = f"""WITH register AS (
+    SELECT DISTINCT person_id, dob, {_AGE} AS age, {_HEIGHT} AS height, segment,
+        CAST(dob + CAST({_offset('person_id')} AS INTEGER) AS DATE) AS shifted, {_untokenizable('user_id')} AS held_back
+    FROM persons
+)
+SELECT r.person_id, count(*) AS candidates, count(*) = 1 AS reidentified
+FROM register r JOIN register p ON r.age IS NOT DISTINCT FROM p.age AND r.height IS NOT DISTINCT FROM p.height
+    AND r.segment IS NOT DISTINCT FROM p.segment
+    AND (p.dob - r.shifted BETWEEN 1 AND 100 OR (p.dob IS NULL AND r.shifted IS NULL))
+WHERE NOT r.held_back GROUP BY r.person_id"""
+
+
+def _safe_levels(name: str, keys: str, person: str, periods: tuple[str, ...], varied: str | None = None) -> str:
+    """CTEs that move the rows of CTE ``name`` on from level to level until their group is safe."""
+    group = f"OVER (PARTITION BY {keys}, period)"
+    safe = f"count(DISTINCT {person}) {group} >= 5" + (f" AND count(DISTINCT {varied}) {group} >= 2" if varied else "")
+    ctes, source = [], name
+    for level, period in enumerate(periods):
+        ctes.append(f"{name}_at{level} AS (SELECT *, CAST({period} AS DATE) AS period FROM {source})")
+        ctes.append(f"{name}_{level} AS (SELECT *, {safe} AS safe FROM {name}_at{level})")
+        ctes.append(f"{name}_left{level} AS (SELECT * EXCLUDE (period, safe) FROM {name}_{level} WHERE NOT safe)")
+        source = f"{name}_left{level}"
+    return ", ".join(ctes)
+
+
+def _levels_of(name: str, record: str) -> str:
+    safe = [f"SELECT '{name}' AS table_name, {record} AS record_id, {k} AS level, period FROM {name}_rows_{k} WHERE safe" for k in range(3)]
+    return " UNION ALL ".join([*safe, f"SELECT '{name}', {record}, 3, NULL FROM {name}_rows_left2"])
+
+
+SAFE_LEVELS_SQL = f"""WITH RECURSIVE {_token_ctes('SELECT user_id AS v FROM persons UNION ALL SELECT user_id FROM visits')},
+persons_rows AS ({_PERSONS_RELEASE_BODY}), visits_rows AS ({_VISITS_RELEASE_BODY}),
+{_safe_levels('persons_rows', 'age, height, segment', 'person_id',
+    ("date_trunc('year', dob)", "make_date(year(dob) // 10 * 10, 1, 1)", "NULL"), 'balance')},
+{_safe_levels('visits_rows', 'site_code, charge, duration_min', "coalesce(user_id, 'visit:' || CAST(visit_id AS VARCHAR))",
+    ("date_trunc('month', visit_date)", "date_trunc('year', visit_date)", "NULL"))}
+{_levels_of('persons', 'person_id')} UNION ALL {_levels_of('visits', 'visit_id')}"""
+
+# The numbers come from the raw visits here, and their tokens are computed forwards.
+PATIENTS_BY_TOKEN_SQL = f"""WITH RECURSIVE {_token_ctes('SELECT user_id AS v FROM visits WHERE charge >= 2000 AND NOT isnan(charge)')}
+SELECT DISTINCT t.token AS user_token, t.v AS user_id, p.person_id FROM tokens t LEFT JOIN persons p ON p.user_id = t.v"""
+
+VISITS_LATER_RELEASE_SQL = f"""WITH RECURSIVE {_token_ctes('SELECT user_id AS v FROM visits_later')}
+{_VISITS_RELEASE_BODY.replace('FROM visits x', 'FROM visits_later x')}"""
+
+_SECOND_KEY_BODY = _ACTIVITY_RELEASE_BODY
+for _column in ("user_id", "device_id", "ip_address"):
+    _SECOND_KEY_BODY = _SECOND_KEY_BODY.replace(_hash(_column), _other_hash(_column))
+ACTIVITY_BY_KEY_VERSION_SQL = f"""{_ACTIVITY_RELEASE_BODY.replace('payload', 'payload, 1 AS key_version')}
+WHERE activity.ingest_ts < TIMESTAMPTZ '2022-01-01 00:00:00+00'
+UNION ALL {_SECOND_KEY_BODY.replace('payload', 'payload, 2 AS key_version')}
+WHERE activity.ingest_ts >= TIMESTAMPTZ '2022-01-01 00:00:00+00'"""

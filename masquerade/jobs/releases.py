@@ -38,6 +38,7 @@ from masquerade.plans.template import KEYED_HASH, SHIFT_DATE, Rule, Template, ch
 from masquerade.session import run_dir
 
 VISITS_PARTITIONS = 64
+DEVICE_PARTITIONS = 32
 
 
 def release_table(
@@ -152,6 +153,25 @@ def persons_via_hook(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish(transform_batches(persons, hooks.contact_cleanup, batch_size=1000), "persons_hooked")
 
 
+def activity_networks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Device events with network addresses only, laid out by device and cached as view ``activity_networks``.
+
+    One stage call runs the hook, the layout in 32 partitions, the view and
+    its cache, and reports the counts in view ``activity_networks_stats``.
+    """
+    publish(table(spark, base_dir, "activity"), "activity")
+    return run_stage(
+        spark,
+        "activity",
+        "activity_networks",
+        open_transformer=hooks.ip_networks,
+        num_partitions=DEVICE_PARTITIONS,
+        partition_by=["device_id"],
+        persist=True,
+        stats_view="activity_networks_stats",
+    )
+
+
 def customers_via_hook(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer names upper-cased by a user transform run in batches of at most 1000 rows."""
     customer = table(spark, base_dir, "customer")

@@ -79,19 +79,20 @@ def _replicate(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), ((count - 1) / _REPLICATE_CHUNK).cast("long")))
 
 
-def _net_counts(expected: DataFrame, actual: DataFrame, names: Sequence[str]) -> DataFrame:
+def _net_counts(expected: DataFrame, actual: DataFrame, names: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
     """Per fingerprint, copies in ``expected`` minus copies in ``actual``; only non-zero ones.
 
-    Only fingerprints and signs are shuffled, and they are summed map-side first.
+    Only fingerprints, signs and the ``kept`` columns are shuffled, and they are summed map-side first.
     """
+    columns = [quote(c) for c in kept]
 
     def signs(df: DataFrame, sign: int) -> DataFrame:
-        return df.select(row_fingerprint(df, names).alias("_fp"), F.lit(sign).alias("_sign"))
+        return df.select(row_fingerprint(df, names).alias("_fp"), F.lit(sign).alias("_sign"), *columns)
 
     return (
         signs(expected, 1)
         .unionByName(signs(actual, -1))
-        .groupBy("_fp")
+        .groupBy("_fp", *columns)
         .agg(F.sum("_sign").alias("_net"))
         .filter(F.col("_net") != 0)
     )
@@ -161,6 +162,15 @@ def tables_equal(left: DataFrame, right: DataFrame) -> bool:
     return _net_counts(left, right, left.columns).isEmpty()
 
 
+def changes_by_key(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """(key, rows_withdrawn, rows_added) for each key whose rows differ, compared as multisets."""
+    _check_same_columns(before, after)
+    net = F.col("_net")
+    return _net_counts(before, after, before.columns, [key]).groupBy(quote(key)).agg(
+        F.sum(F.greatest(net, F.lit(0))).alias("rows_withdrawn"), F.sum(F.greatest(-net, F.lit(0))).alias("rows_added")
+    )
+
+
 def duplicate_groups(df: DataFrame, report: Sequence[str]) -> DataFrame:
     """Groups of identical rows (all columns equal) that occur at least twice.
 

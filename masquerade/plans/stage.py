@@ -37,8 +37,9 @@ from masquerade.functions.rules import (
     truncate_seconds,
 )
 from masquerade.names import quote
+from masquerade.operators.batches import DEFAULT_BATCH_SIZE, Opener, transform_batches
 from masquerade.operators.distribute import distribute
-from masquerade.operators.publish import publish
+from masquerade.operators.publish import output_stats, publish, stats_frame
 from masquerade.plans.template import (
     BUCKETIZE,
     KEYED_HASH,
@@ -138,9 +139,11 @@ def run_stage(
     spark: SparkSession,
     input_view: str,
     output_view: str,
-    template: Template,
-    key: "SecretKey | bytes | str",
+    template: Template | None = None,
+    key: "SecretKey | bytes | str | None" = None,
     *,
+    open_transformer: Opener | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
     num_partitions: int | None = None,
     partition_by: Sequence[str] = (),
     persist: bool = False,
@@ -148,21 +151,34 @@ def run_stage(
     storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
     id_columns: Sequence[str] = (),
     quarantine_view: str | None = None,
+    stats_view: str | None = None,
 ) -> DataFrame:
     """Resolve ``input_view``, de-identify it and publish ``output_view``.
 
+    The rows go through ``template`` under ``key``, through the batch hook
+    ``open_transformer`` (see :func:`transform_batches`), or through the
+    template and then the hook.
+
     Repartitioning happens after the rules, so partition keys are the
     de-identified values.  Streaming inputs are published without caching.
     Rows that a tokenize rule cannot take are published by id and column as
-    ``quarantine_view``, by default ``<output_view>_quarantine``.
-    Returns the published DataFrame.
+    ``quarantine_view``, by default ``<output_view>_quarantine``.  With
+    ``stats_view``, the column, partition and record counts are published
+    under that name.  Returns the published DataFrame.
     """
+    if template is None and open_transformer is None:
+        raise ValueError("the stage needs a template or a batch hook")
+    if template is not None and key is None:
+        raise ValueError("a template needs a key")
     source = spark.table(quote(input_view) if "." not in input_view else input_view)
-    release = deidentify(source, template, key, id_columns=id_columns)
-    out = distribute(release.published, num_partitions=num_partitions, partition_by=partition_by)
+    release = deidentify(source, template, key, id_columns=id_columns) if template is not None else None
+    out = release.published if release else source
+    if open_transformer is not None:
+        out = transform_batches(out, open_transformer, batch_size)
+    out = distribute(out, num_partitions=num_partitions, partition_by=partition_by)
     published = publish(out, output_view, immutable=immutable, persist=persist, storage_level=storage_level)
-    if quarantine_view is None and template.columns(TOKENIZE_DIGITS):
-        quarantine_view = f"{output_view}_quarantine"
-    if quarantine_view is not None:
-        publish(release.quarantine, quarantine_view, immutable=immutable)
+    if release and (quarantine_view or template.columns(TOKENIZE_DIGITS)):
+        publish(release.quarantine, quarantine_view or f"{output_view}_quarantine", immutable=immutable)
+    if stats_view is not None:
+        publish(stats_frame(spark, output_stats(published, count_records=True)), stats_view, immutable=immutable)
     return published

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "nation", "region", "customer", "orders", "events", "persons", "visits", "activity",
-    "typed_rows", "templates", "column_tags",
+    "typed_rows", "templates", "column_tags", "visits_later",
 ]
 
 

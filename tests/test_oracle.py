@@ -2,7 +2,7 @@
 
 import pytest
 
-from masquerade.jobs import analytics, audits, oracle_sql as sql, releases, rules, streams
+from masquerade.jobs import analytics, audits, disclosure, oracle_sql as sql, releases, rules, streams, updates
 from tests.oracle import compare
 
 CASES = {
@@ -65,6 +65,11 @@ CASES = {
     "persons_balance_diversity": (analytics.persons_balance_diversity, sql.PERSON_BALANCE_DIVERSITY_SQL),
     "visits_equivalence_classes": (analytics.visits_equivalence_classes, sql.VISIT_CLASSES_SQL),
     "typed_rows_metadata": (releases.typed_rows_metadata, sql.TYPED_ROWS_METADATA_SQL),
+    "persons_linkage_attack": (disclosure.persons_linkage_attack, sql.PERSONS_LINKAGE_SQL),
+    "releases_without_rare_groups": (disclosure.releases_without_rare_groups, sql.SAFE_LEVELS_SQL),
+    "patients_by_token": (disclosure.patients_by_token, sql.PATIENTS_BY_TOKEN_SQL),
+    "visits_release_refreshed": (updates.visits_release_refreshed, sql.VISITS_LATER_RELEASE_SQL),
+    "activity_release_by_key_version": (updates.activity_release_by_key_version, sql.ACTIVITY_BY_KEY_VERSION_SQL),
     "hourly_counts_watermarked_stream": (streams.hourly_counts_watermarked_stream, sql.HOURLY_COUNTS_ONE_BATCH_SQL),
 }
 
@@ -94,6 +99,7 @@ ZONE_SENSITIVE = [
     "daily_active_accounts",
     "monthly_site_visits",
     "hourly_active_accounts_stream",
+    "activity_release_by_key_version",
 ]
 
 
