@@ -2,7 +2,7 @@
 
 Each job runs its stream until all available input is processed
 (``availableNow``) and returns the batch view of what the stream wrote:
-the sink folder of an append stream, or the latest state of a change log.
+the sink folder of an append stream, or the sums of a running count.
 Sinks and checkpoints live in a fresh folder under the session's shared
 folder (``spark.checkpoint.dir``); running a job again with the same
 folder resumes from its checkpoint.
@@ -27,19 +27,19 @@ from masquerade.sources.schemas import ACTIVITY_SCHEMA, EVENTS_SCHEMA, VISITS_SC
 from masquerade.sources.tables import read_table_stream
 from masquerade.streaming.release import (
     append_to_parquet,
-    latest_values,
+    log_batch_counts,
     release_stream,
     release_stream_with_quarantine,
     run_to_end,
     stream_paths,
-    write_change_log,
+    summed_counts,
 )
 
 STREAM_PARTITIONS = 32
 HOOK_BATCH_ROWS = 500
 WINDOW = "1 hour"
 WATERMARK_DELAY = "2 hours"
-# Running aggregates write a snapshot of their result every this many micro-batches.
+# Running counts write a snapshot of their result every this many micro-batches.
 COMPACT_EVERY = 20
 
 
@@ -139,18 +139,14 @@ def account_event_counts_stream(
 ) -> DataFrame:
     """Running event counts per account pseudonym and event type over the activity release stream.
 
-    The state is keyed by pseudonyms only: the projection that hashes
-    ``user_id`` runs before the aggregation.
+    The counts are keyed by pseudonyms only: the projection that hashes
+    ``user_id`` runs before they are made.
     """
     released = activity_release_stream(spark, base_dir, key, max_files_per_trigger)
-    counts = released.groupBy(F.col("user_id").alias("user_pseudonym"), "event_type").agg(
-        F.count(F.lit(1)).alias("events")
-    )
-    root = root or run_dir(spark, "account-event-counts")
-    log, checkpoint = stream_paths(root)
-    keys, values = ["user_pseudonym", "event_type"], ["events"]
-    run_to_end(write_change_log(counts, log, checkpoint, keys=keys, values=values, compact_every=compact_every))
-    return latest_values(spark, log, keys, values)
+    log, checkpoint = stream_paths(root or run_dir(spark, "account-event-counts"))
+    keys = {"user_pseudonym": F.col("user_id"), "event_type": F.col("event_type")}
+    run_to_end(log_batch_counts(released, keys, log, checkpoint, compact_every=compact_every))
+    return summed_counts(spark, log, list(keys))
 
 
 def hourly_active_accounts_stream(
@@ -158,30 +154,20 @@ def hourly_active_accounts_stream(
     base_dir: str,
     key: str = RELEASE_KEY,
     root: str | None = None,
-    allowed_lateness: str | None = None,
+    max_files_per_trigger: int | None = None,
     compact_every: int | None = COMPACT_EVERY,
 ) -> DataFrame:
     """Distinct account pseudonyms and events per event-time hour, late events included.
 
-    The stream keeps one running count per (hour, pseudonym); the final
-    per-hour figures are read from its change log.  By default there is no
-    watermark, so no event is dropped for lateness and the state grows with
-    the number of (hour, pseudonym) pairs.  ``allowed_lateness`` (for
-    example ``"4 days"``) bounds the state by dropping events later than
-    that behind the latest event time.
+    Each micro-batch logs its events per (hour, pseudonym); the hours'
+    figures are summed from the log, so the stream needs neither a state
+    store nor a watermark.
     """
-    released = activity_release_stream(spark, base_dir, key)
-    if allowed_lateness:
-        released = released.withWatermark("event_ts", allowed_lateness)
-    pairs = released.groupBy(F.window("event_ts", WINDOW).start.alias("window_start"), "user_id").agg(
-        F.count(F.lit(1)).alias("events")
-    )
-    root = root or run_dir(spark, "hourly-active")
-    log, checkpoint = stream_paths(root)
-    keys, values = ["window_start", "user_id"], ["events"]
-    run_to_end(write_change_log(pairs, log, checkpoint, keys=keys, values=values, compact_every=compact_every))
-    latest = latest_values(spark, log, keys, values)
-    return latest.groupBy("window_start").agg(
+    released = activity_release_stream(spark, base_dir, key, max_files_per_trigger)
+    log, checkpoint = stream_paths(root or run_dir(spark, "hourly-active"))
+    keys = {"window_start": F.window("event_ts", WINDOW).start, "user_id": F.col("user_id")}
+    run_to_end(log_batch_counts(released, keys, log, checkpoint, compact_every=compact_every))
+    return summed_counts(spark, log, list(keys)).groupBy("window_start").agg(
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         F.count("user_id").alias("active_pseudonyms"),
         F.sum("events").alias("events"),

@@ -1,21 +1,21 @@
-"""Streaming de-identification and running aggregates over releases."""
+"""Streaming de-identification and running counts over releases."""
 
 from masquerade.streaming.release import (
     append_to_parquet,
-    latest_values,
+    log_batch_counts,
     release_stream,
     release_stream_with_quarantine,
     run_to_end,
     stream_paths,
-    write_change_log,
+    summed_counts,
 )
 
 __all__ = [
     "append_to_parquet",
-    "latest_values",
+    "log_batch_counts",
     "release_stream",
     "release_stream_with_quarantine",
     "run_to_end",
     "stream_paths",
-    "write_change_log",
+    "summed_counts",
 ]

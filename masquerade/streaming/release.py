@@ -7,10 +7,10 @@ appends to a Parquet folder.  The file sink's commit log and the query
 checkpoint make restarts exactly-once: a stopped job resumes where it left
 off and neither loses nor repeats rows.
 
-Running aggregates over a release use a change log: each micro-batch's
-updated groups are written to their own folder, overwritten if the batch is
-replayed, and the current result is the latest value per group.  Periodic
-snapshots of that result keep reads short as the log grows.
+Running counts over a release keep no state in the query: each micro-batch
+is counted on its own into its own folder, overwritten if the batch is
+replayed, and the current result is the sum per group.  Periodic snapshots
+of that result keep reads short as the log grows.
 
 Tables with a tokenize rule can be released with their quarantine: each
 micro-batch writes published rows and held-back (id, column) pairs to two
@@ -23,7 +23,7 @@ import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,6 +35,7 @@ from masquerade.plans.template import TOKENIZE_DIGITS, Template, check
 
 BATCH_COLUMN = "batch_id"
 UPTO_COLUMN = "upto"
+COUNT_COLUMN = "events"
 
 
 def release_stream(
@@ -96,37 +97,32 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def write_change_log(
-    aggregated: DataFrame,
+def log_batch_counts(
+    stream: DataFrame,
+    keys: dict[str, Column],
     log_path: str,
     checkpoint_path: str,
     *,
     available_now: bool = True,
-    keys: Sequence[str] = (),
-    values: Sequence[str] = (),
     compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Start a running aggregation in update mode that logs each batch's changed groups.
+    """Start counting a stream's rows by ``keys`` (name to expression), one partial count per micro-batch.
 
     Batch ``n`` is written to ``log_path/batch_id=n``, replacing any earlier
     attempt of the same batch, so replays after a restart are idempotent.
-    With ``compact_every`` (and the ``keys`` and ``values`` of the
-    aggregate), every that many batches the current result is written as a
-    snapshot, so readers skip the log batches it covers.
+    No state is kept between batches, and no row is too late to count.
+    With ``compact_every``, every that many batches the sums so far are
+    written as a snapshot, so readers skip the log batches it covers.
     """
-    if compact_every and not (keys and values):
-        raise ValueError("compaction needs the aggregate's key and value columns")
+    groups = [column.alias(name) for name, column in keys.items()]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(log_path, f"{BATCH_COLUMN}={batch_id}"))
+        counts = batch.groupBy(*groups).agg(F.count(F.lit(1)).alias(COUNT_COLUMN))
+        counts.write.mode("overwrite").parquet(os.path.join(log_path, f"{BATCH_COLUMN}={batch_id}"))
         if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_change_log(batch.sparkSession, log_path, keys, values, batch_id)
+            compact_counts(batch.sparkSession, log_path, list(keys), batch_id)
 
-    writer = (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(write_batch)
-    )
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -146,10 +142,8 @@ def _newest_snapshot(spark: SparkSession, log_path: str) -> tuple[DataFrame | No
     return snapshots.filter(F.col(UPTO_COLUMN) == newest).drop(UPTO_COLUMN), int(newest)
 
 
-def latest_values(
-    spark: SparkSession, log_path: str, keys: Sequence[str], values: Sequence[str], upto: int | None = None
-) -> DataFrame:
-    """Current result of a change log: per group, the values of its latest batch.
+def summed_counts(spark: SparkSession, log_path: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    """Current result of :func:`log_batch_counts`: ``keys`` and ``events``, summed over all batches.
 
     Starts from the newest snapshot, if any, and reads only the log batches
     after it (the batch filter prunes the log's partitions).  ``upto`` stops
@@ -157,26 +151,24 @@ def latest_values(
     """
     log = spark.read.parquet(log_path)
     snapshot, covered = _newest_snapshot(spark, log_path)
-    if upto is not None and covered > upto:
+    if upto is not None and covered >= upto:
         snapshot, covered = None, -1
     log = log.filter(F.col(BATCH_COLUMN) > covered)
     if upto is not None:
         log = log.filter(F.col(BATCH_COLUMN) <= upto)
+    counts = log.select(*keys, COUNT_COLUMN)
     if snapshot is not None:
-        log = log.unionByName(snapshot.withColumn(BATCH_COLUMN, F.lit(covered).cast(log.schema[BATCH_COLUMN].dataType)))
-    latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN)).alias("_latest")
-    return log.groupBy(*[F.col(k) for k in keys]).agg(latest).select(*keys, *[F.col("_latest")[v].alias(v) for v in values])
+        counts = counts.unionByName(snapshot)
+    return counts.groupBy(*keys).agg(F.sum(COUNT_COLUMN).alias(COUNT_COLUMN))
 
 
-def compact_change_log(
-    spark: SparkSession, log_path: str, keys: Sequence[str], values: Sequence[str], upto: int
-) -> None:
-    """Write the result as of batch ``upto`` as a snapshot; later reads start from it.
+def compact_counts(spark: SparkSession, log_path: str, keys: Sequence[str], upto: int) -> None:
+    """Write the sums up to batch ``upto`` as a snapshot; later reads start from it.
 
     Rewriting the same snapshot after a replay gives the same rows, so this
     is safe to repeat.  No log batch is removed.
     """
-    current = latest_values(spark, log_path, keys, values, upto=upto)
+    current = summed_counts(spark, log_path, keys, upto=upto)
     current.write.mode("overwrite").parquet(os.path.join(snapshot_path(log_path), f"{UPTO_COLUMN}={upto}"))
 
 
@@ -185,7 +177,6 @@ def stream_paths(root: str) -> tuple[str, str]:
     return os.path.join(root, "data"), os.path.join(root, "_checkpoint")
 
 
-
 def release_stream_with_quarantine(
     stream: DataFrame,
     template: Template,

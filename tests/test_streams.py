@@ -67,7 +67,7 @@ def test_declared_schema_is_used(spark, data_dir):
 
 
 def test_running_counts_resume_across_new_input(spark, data_dir):
-    """A change-log aggregate resumed on new files equals the batch counts over all input."""
+    """Running counts resumed on new files equal the batch counts over all input."""
     from masquerade.functions.rules import keyed_hash
 
     source = tempfile.mkdtemp(prefix="stream-src-")
@@ -159,7 +159,7 @@ def test_partitioned_stream_keeps_each_account_in_one_file_per_batch(spark, data
     assert len(rows) == activity.count()
 
 
-def test_compacted_change_log_equals_batch_counts(spark, data_dir):
+def test_compacted_counts_equal_batch_counts(spark, data_dir):
     from masquerade.functions.rules import keyed_hash
 
     source = tempfile.mkdtemp(prefix="stream-compact-")
@@ -176,6 +176,9 @@ def test_compacted_change_log_equals_batch_counts(spark, data_dir):
         F.count(F.lit(1)).alias("events")
     )
     assert diff(out, batch).count() == 0
+    hours = streams.hourly_active_accounts_stream(spark, source, max_files_per_trigger=1, compact_every=2)
+    one_batch = streams.hourly_active_accounts_stream(spark, source)
+    assert diff(hours, one_batch).count() == 0
 
 
 def test_visits_stream_writes_its_quarantine_once(spark, data_dir):
