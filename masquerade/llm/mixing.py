@@ -4,7 +4,8 @@ Each source gets a target number of words. Its documents are put in order of
 size, their expected copies are summed up along that order after one random
 offset, and a document is taken once for each whole number that the sum
 passes. Sorting by size keeps the words taken within about one document's
-size of the target.
+size of the target. Of a few offsets, evenly spaced from the random one, each
+source uses that which brings its words nearest to the target.
 
 The order is not made in one task. A source's documents are cut into cells
 by size and by a hash; counting the cells tells where each one starts, and
@@ -24,8 +25,10 @@ from masquerade.llm.store import stored
 WEIGHTS = (5.0, 2.0, 1.0)
 #: A source is repeated at most so often.
 MOST_COPIES = 3
+#: So many offsets are compared for each source.
+OFFSETS = 32
 WORD = r"[^\x20\x09-\x0D]+"
-_OWN = ("_key", "_size", "_band", "_salt", "_before", "_at", "_rate", "_offset")
+_OWN = ("_key", "_size", "_band", "_salt", "_before", "_at", "_rate", "_offset", "_shift")
 
 
 def word_count(text: Column) -> Column:
@@ -83,19 +86,24 @@ def with_copies(rows: DataFrame, size: Column, seed: int = 1, weights: tuple[flo
     rates = source_targets(sizes, weights).withColumns(
         {"_rate": F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), "_offset": start}
     )
-    cells = cells.join(rates, "_key")
+    cells = stored(cells.join(rates, "_key"))
     inside = Window.partitionBy(*cell).orderBy("_size", "doc_id")
 
-    def passed(at: Column) -> Column:
-        return F.floor(at * F.col("_rate") + F.col("_offset"))
+    def placed(cells: DataFrame) -> DataFrame:
+        ranked = rows.withColumn("_at", F.row_number().over(inside)).join(cells, cell)
+        return ranked.withColumn("_at", F.col("_at") + F.col("_before"))
 
-    return (
-        rows.withColumn("_at", F.row_number().over(inside))
-        .join(cells, cell)
-        .withColumn("_at", F.col("_at") + F.col("_before"))
-        .withColumn("copies", passed(F.col("_at")) - passed(F.col("_at") - 1))
-        .drop(*_OWN)
-    )
+    def copies(shift: Column) -> Column:
+        def passed(at: Column) -> Column:
+            return F.floor(at * F.col("_rate") + F.col("_offset") + shift)
+
+        return passed(F.col("_at")) - passed(F.col("_at") - 1)
+
+    shifts = [F.lit(k / OFFSETS) for k in range(OFFSETS)]
+    off = [F.abs(F.sum(F.col("_size") * copies(shift)) - F.first("target")) for shift in shifts]
+    nearest = F.array_min(F.array(*[F.struct(o.alias("off"), shift.alias("shift")) for o, shift in zip(off, shifts)]))
+    best = stored(placed(cells).groupBy("_key").agg(nearest["shift"].alias("_shift")))
+    return placed(cells.join(best, "_key")).withColumn("copies", copies(F.col("_shift"))).drop(*_OWN)
 
 
 def mixed(docs: DataFrame, seed: int = 1, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
