@@ -1,10 +1,10 @@
 """Secrets in texts, with weak candidates confirmed by what stands near them.
 
-Long assigned values, access identifiers and long hexadecimal runs are
-reported wherever they stand. Short assigned values, logins and endpoints
-mean little alone: they are reported where complementary parts of one
-credential share a scope, that is a secret with an identifier or an
-endpoint. Parts and scopes meet in an interval join: scopes are overlapping
+Long assigned values, access identifiers, long hexadecimal runs and URLs
+with a login and password are reported wherever they stand. Other assigned
+values, unnamed keys, logins and endpoints mean little alone: they are
+reported where complementary parts of one credential share a scope, that is
+a secret with an identifier or an endpoint. Parts and scopes meet in an interval join: scopes are overlapping
 stretches of the text, and a part belongs to those that hold its start.
 """
 
@@ -19,6 +19,11 @@ from pyspark.sql import functions as F
 SCOPE_CHARS = 400
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+#: A value up to its closing quote, or up to white space.
+_ANY_VALUE = r"""((?<=")[^"\n]+(?=")|(?<=')[^'\n]+(?=')|[^\s"']\S*)"""
+_KEY_NAMES = r"secret[_-]?(?:access[_-]?)?key|(?:access|account|private|auth)[_-]?key|api-key|passphrase|passcode|pwd"
+_URL_LOGIN = r"""[^\s/?#:@"'<>]*:([^\s/"'<>]+)@"""
+_BASE64 = "[A-Za-z0-9+/]"
 #: Pattern of each kind, the group whose length counts, and its least length. The kinds are in
 #: the order in which spans that start together are listed.
 PATTERNS = {
@@ -26,7 +31,16 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
     "login": (rf"(?i:user(?:name)?|login|account|client_?id|access_?key_?id){_ASSIGNED}([A-Za-z0-9@+/_.=-]+)", 1, 3),
-    "endpoint": (r"[a-z][a-z0-9+]{1,15}://[A-Za-z0-9][A-Za-z0-9._~:/?#@!&*+,;=%-]+", 0, 8),
+    "endpoint": (rf"[a-z][a-z0-9+]{{1,15}}://(?!{_URL_LOGIN})[A-Za-z0-9][A-Za-z0-9._~:/?#@!&*+,;=%-]+", 0, 8),
+    "short_secret": (rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}{_ANY_VALUE}", 1, 4),
+    "secret_key": (rf"(?i:{_KEY_NAMES}){_ASSIGNED}{_ANY_VALUE}", 1, 4),
+    # 40 characters with a capital, a small letter and a digit
+    "unnamed_key": (
+        rf"(?<!{_BASE64})(?={_BASE64}{{40}}(?!{_BASE64}))(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9]){_BASE64}{{40}}",
+        0,
+        40,
+    ),
+    "url_login": (rf"""[a-z][a-z0-9+]{{1,15}}://{_URL_LOGIN}[^\s"'<>]+""", 1, 1),
 }
 #: Texts without any of these, lower-cased, cannot match; looking for them is far cheaper.
 HINTS = {
@@ -34,14 +48,22 @@ HINTS = {
     "access": ("akia",),
     "login": ("user", "login", "account", "client", "access"),
     "endpoint": ("://",),
+    "short_secret": ("password", "passwd", "secret", "token", "apikey", "api_key"),
+    "secret_key": ("key", "passphrase", "passcode", "pwd"),
+    "url_login": ("://",),
 }
-#: Assigned values too short for a secret of their own are weak candidates from this length.
-SHORT_SECRET, LEAST_SHORT = "short_secret", 4
-KINDS = (*PATTERNS, SHORT_SECRET)
+KINDS = tuple(PATTERNS)
 BASE_KINDS = ("assign", "access", "hex")
+#: Kinds that need no other part.
+STRONG_KINDS = (*BASE_KINDS, "url_login")
 #: Parts of a credential by role; a weak part needs one of the other role in its scope.
-SECRETS = ("assign", SHORT_SECRET)
-PLACES = ("access", "login", "endpoint")
+WEAK_SECRETS = ("short_secret", "secret_key", "unnamed_key")
+SECRETS = ("assign", "url_login", *WEAK_SECRETS)
+PLACES = ("access", "login", "endpoint", "url_login")
+
+
+def _order() -> Column:
+    return F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
 
 
 def _matches(kind: str) -> Column:
@@ -61,7 +83,7 @@ def _matches(kind: str) -> Column:
 def credential_parts(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, kind, start, end) of all matches, weak ones included, once for equal rows.
 
-    Positions are code points, end exclusive.
+    Positions are code points, end exclusive. Weak secrets inside another secret are left out.
     """
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.lower("text").alias("lowered"))
     rows = rows.select("doc_id", "text_hash", F.explode(F.array(*map(_matches, PATTERNS))).alias("k"))
@@ -70,15 +92,15 @@ def credential_parts(docs: DataFrame) -> DataFrame:
     one_by_one = rows.select("doc_id", "text_hash", "kind", F.posexplode("found").alias("at", "m"))
     so_far = Window.partitionBy("doc_id", "text_hash", "kind").orderBy("at")
     least = F.create_map(*[F.lit(x) for kind, (_, _, least) in PATTERNS.items() for x in (kind, least)])
-    long_enough = F.col("m.counted") >= least[F.col("kind")]
-    short = (F.col("kind") == "assign") & (F.col("m.counted") >= LEAST_SHORT)
-    return (
+    parts = (
         one_by_one.withColumn("end", F.sum(F.col("m.gap") + F.col("m.own")).over(so_far))
-        .where("m.own is not null")  # the text behind the last match
-        .withColumn("kind", F.when(long_enough, F.col("kind")).when(short, F.lit(SHORT_SECRET)))
-        .where("kind is not null")
+        .where(F.col("m.counted") >= least[F.col("kind")])  # not the text behind the last match
         .select("doc_id", "text_hash", "kind", (F.col("end") - F.col("m.own")).alias("start"), "end")
     )
+    secrets = Window.partitionBy("doc_id", "text_hash", F.col("kind").isin(*SECRETS))
+    earlier = secrets.orderBy("start", F.desc("end"), _order()).rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max("end").over(earlier) >= F.col("end"), F.lit(False))
+    return parts.withColumn("covered", covered).where(~(F.col("kind").isin(*WEAK_SECRETS) & F.col("covered"))).drop("covered")
 
 
 def linked_parts(parts: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
@@ -92,8 +114,8 @@ def linked_parts(parts: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
     )
     complete = roles.where("secret and place").select(*(F.col(c).alias(f"_{c}") for c in scope))
     same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in scope])
-    weak = placed.where(~F.col("kind").isin(*BASE_KINDS)).join(complete, same, "left_semi").drop("scope").distinct()
-    return parts.where(F.col("kind").isin(*BASE_KINDS)).unionByName(weak)
+    weak = placed.where(~F.col("kind").isin(*STRONG_KINDS)).join(complete, same, "left_semi").drop("scope").distinct()
+    return parts.where(F.col("kind").isin(*STRONG_KINDS)).unionByName(weak)
 
 
 def credentials(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
@@ -103,8 +125,7 @@ def credentials(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
     empty for texts without a credential, null and empty ones included.
     """
     kept = linked_parts(credential_parts(docs), scope_chars)
-    order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
-    spans = F.sort_array(F.collect_list(F.struct("start", order.alias("order"), "kind", "end"))).alias("found")
+    spans = F.sort_array(F.collect_list(F.struct("start", _order().alias("order"), "kind", "end"))).alias("found")
     found = kept.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text")).agg(spans)
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_text"))
