@@ -3,9 +3,8 @@
 Long assigned values, access identifiers, long hexadecimal runs and URLs
 with a login and password are reported wherever they stand. Other assigned
 values, unnamed keys, logins and endpoints mean little alone: they are
-reported where complementary parts of one credential share a scope, that is
-a secret with an identifier or an endpoint. Parts and scopes meet in an interval join: scopes are overlapping
-stretches of the text, and a part belongs to those that hold its start.
+reported where a complementary part of the credential stands near, that is
+an identifier or an endpoint for a secret, and the other way round.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Scopes are so many characters long and start at every half of that.
+#: At most so many characters lie between the parts of one credential.
 SCOPE_CHARS = 400
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
@@ -56,7 +55,7 @@ KINDS = tuple(PATTERNS)
 BASE_KINDS = ("assign", "access", "hex")
 #: Kinds that need no other part.
 STRONG_KINDS = (*BASE_KINDS, "url_login")
-#: Parts of a credential by role; a weak part needs one of the other role in its scope.
+#: Parts of a credential by role; a weak part needs one of the other role near it.
 WEAK_SECRETS = ("short_secret", "secret_key", "unnamed_key")
 SECRETS = ("assign", "url_login", *WEAK_SECRETS)
 PLACES = ("access", "login", "endpoint", "url_login")
@@ -104,18 +103,20 @@ def credential_parts(docs: DataFrame) -> DataFrame:
 
 
 def linked_parts(parts: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
-    """parts without the weak ones that have no complementary part in any scope of theirs."""
-    half = scope_chars // 2
-    last = F.floor(F.col("start") / half)
-    placed = parts.withColumn("scope", F.explode(F.array(last - 1, last)))
-    scope = ["doc_id", "text_hash", "scope"]
-    roles = placed.groupBy(*scope).agg(
-        F.bool_or(F.col("kind").isin(*SECRETS)).alias("secret"), F.bool_or(F.col("kind").isin(*PLACES)).alias("place")
-    )
-    complete = roles.where("secret and place").select(*(F.col(c).alias(f"_{c}") for c in scope))
-    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in scope])
-    weak = placed.where(~F.col("kind").isin(*STRONG_KINDS)).join(complete, same, "left_semi").drop("scope").distinct()
-    return parts.where(F.col("kind").isin(*STRONG_KINDS)).unionByName(weak)
+    """parts without the weak ones that have no complementary part within scope_chars characters."""
+    text = Window.partitionBy("doc_id", "text_hash")
+    secret = F.col("kind").isin(*SECRETS)
+
+    def near(kinds: tuple[str, ...]) -> Column:
+        other = F.col("kind").isin(*kinds)
+        last_end = F.max(F.when(other, F.col("end"))).over(text.orderBy("start"))
+        next_start = F.min(F.when(other, F.col("start"))).over(text.orderBy(F.desc("start")))
+        before, after = F.col("start") - last_end <= scope_chars, next_start - F.col("end") <= scope_chars
+        return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
+
+    marked = parts.withColumns({"place_near": near(PLACES), "secret_near": near(SECRETS)})
+    linked = F.when(secret, F.col("place_near")).otherwise(F.col("secret_near"))
+    return marked.where(F.col("kind").isin(*STRONG_KINDS) | linked).select(parts.columns)
 
 
 def credentials(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
