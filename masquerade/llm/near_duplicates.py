@@ -114,6 +114,15 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     )
 
 
+def _rooted(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """(fingerprint, first, root) for each fingerprint: an aggregate of its rows, and the same root within a group."""
+    classes = prints.groupBy("fingerprint").agg(first.alias("first"))
+    roots = connected_components(linked_fingerprints(classes.select("fingerprint"), max_bits))
+    return classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "root", F.coalesce("root", "fingerprint")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -126,12 +135,8 @@ def near_duplicate_groups(
     rows stay. Other columns are not read.
     """
     prints = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(linked_fingerprints(classes.select("fingerprint"), max_bits))
-    rooted = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("root", "fingerprint")
-    )
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = _rooted(prints, F.min("doc_id"), max_bits)
+    groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     ids = rooted.join(groups, "root").select("fingerprint", "component_id")
     return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -139,9 +144,16 @@ def near_duplicate_groups(
 def without_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """docs with one document of each near-duplicate group: the one with the smallest doc_id.
+    """docs with one row of each near-duplicate group: the one with the smallest doc_id.
 
-    Rows without a doc_id stay, as do all rows that repeat a kept doc_id.
+    Rows without a doc_id come last. Among rows that share a doc_id, a hash of
+    the row decides, so that each is judged by its own text.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    return docs.join(groups.where("doc_id > component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    hashed = [c for c, kind in docs.dtypes if "map<" not in kind]
+    # The hash of a doc_id is never null and differs for different ones.
+    keys = {"_id_hash": F.xxhash64("doc_id"), "_row_hash": F.xxhash64(F.isnull("text"), "text", *hashed)}
+    rows = docs.withColumns(keys)
+    prints = stored(rows.select("doc_id", *keys, fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", *keys))
+    kept = _rooted(prints, first, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
+    return rows.dropDuplicates([*keys]).join(kept.select(*keys), [*keys], "left_semi").select(docs.columns)

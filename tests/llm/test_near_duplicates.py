@@ -57,3 +57,10 @@ def test_groups_keep_one_document_each_and_odd_rows(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {d for d, c in groups.items() if d == c or d is None}
     assert near_duplicate_groups(docs.where(F.lit(False))).count() == 0
+
+
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
+    a, b, c = ("".join(f"{x}{i} " for i in range(50)) for x in "abc")
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, a), (2, b), (None, c)]
