@@ -3,9 +3,9 @@
 The tokenizer picks the pieces whose scores sum highest. Counting needs no
 pieces: an Aho-Corasick automaton lists all vocabulary pieces that end at a
 character, and a table carries the best sum and its number of pieces from
-character to character. White space starts a new word, marked as in the
+character to character. A run of spaces starts a new word, marked as in the
 vocabulary, so that words are counted on their own, each distinct one once
-per batch.
+per batch. The run stays whole, as some pieces are several spaces.
 
 Ties go as in the tokenizer: a later candidate wins only with a higher sum,
 and of the pieces that end at one character the longest comes first.
@@ -14,6 +14,7 @@ and of the pieces that end at one character the longest comes first.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log
@@ -29,6 +30,7 @@ SPACE = "▁"
 #: A character outside the vocabulary scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 WORDS_KEPT = 500_000
+_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
 @dataclass(frozen=True)
@@ -69,20 +71,19 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 class WordCounts(dict):
-    """Token counts by word, computed when first asked for."""
+    """Token counts by word with the spaces before it, computed when first asked for."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
         self.automaton, self.unknown = vocabulary.automaton(), vocabulary.unknown
 
     def __missing__(self, word: str) -> int:
-        marked = SPACE + word
-        ending: list[list[tuple[int, float]]] = [[] for _ in marked]
+        ending: list[list[tuple[int, float]]] = [[] for _ in word]
         if len(self.automaton):
-            for last, piece in self.automaton.iter(marked):
+            for last, piece in self.automaton.iter(word):
                 ending[last].append(piece)
         best, counts = [0.0], [0]
-        for at, char in enumerate(marked):
+        for at, char in enumerate(word):
             top = count = None
             single = False
             for length, score in ending[at]:
@@ -104,7 +105,7 @@ class WordCounts(dict):
         if not text:
             return 0
         text = text.replace(" ", SPACE)
-        return sum(map(self.__getitem__, text.removeprefix(SPACE).split(SPACE)))
+        return sum(map(self.__getitem__, _WORD.findall(text if text.startswith(SPACE) else SPACE + text)))
 
 
 def token_count(text: Column, vocabulary: Vocabulary) -> Column:

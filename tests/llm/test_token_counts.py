@@ -28,6 +28,15 @@ def test_counts_equal_the_tokenizer_with_ties_and_unknown_characters(text):
     assert WordCounts(TIES).of(text) == len(reference(TIES).encode(text, add_special_tokens=False).ids)
 
 
+def test_runs_of_spaces_are_matched_whole():
+    spaced = Vocabulary({**TIES.scores, "▁▁": -2.5, "▁▁▁▁": -3.0})
+    tokenizer = reference(spaced)
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(split=False)
+    for text in ("a" + " " * 8 + "b", " " * 5 + "ab  a\n    b ", "a   "):
+        assert WordCounts(spaced).of(text) == len(tokenizer.encode(text, add_special_tokens=False).ids)
+    assert WordCounts(spaced).of("a" + " " * 8 + "b") == 4
+
+
 def test_counts_equal_the_tokenizer_on_documents(spark, data_dir):
     vocabulary = load_vocabulary()
     tokenizer = reference(vocabulary)
