@@ -15,11 +15,14 @@ from masquerade.llm import (
     language,
     mixing,
     near_duplicates,
+    packing,
     quality_model,
     quality_rules,
+    ranked_search,
     sharding,
     token_counts,
     toxicity,
+    whitening,
 )
 from masquerade.llm.store import stored
 from masquerade.sources.tables import read_table
@@ -110,3 +113,33 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     vocabulary = token_counts.load_vocabulary()
     counted = token_counts.token_count(F.col("text"), vocabulary)
     return read_table(spark, base_dir, "documents").select("doc_id", counted.alias("n_tokens"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place of every document's pieces in training sequences of 2,048 tokens, and a checksum of their tokens."""
+    pieces = packing.token_pieces(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    pieces = pieces.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"))
+    places = (F.col("sequence_id"), F.col("offset").cast("long").alias("offset"))
+    return packing.packed(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", *places)
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one row each."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", whitening.whole(F.col("embedding")).alias("x"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    found = whitening.whitened(vectors).select("vec_id", "n", "deviation", "identity_error", parts)
+    return found.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.expr("try_cast(deviation AS BIGINT)").alias("deviation"),
+        "part.whitened",
+        "part.explained",
+        "identity_error",
+    )
+
+
+def documents_for_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    docs, items = (read_table(spark, base_dir, name) for name in ("documents", "benchmark"))
+    return ranked_search.ranked(docs, items)
