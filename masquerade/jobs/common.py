@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from masquerade.plans.template import BUCKETIZE, KEYED_HASH, Rule, Template, load_template, load_templates
 from masquerade.sources.tables import read_table
@@ -47,3 +48,18 @@ def release_templates(spark: SparkSession, base_dir: str) -> dict[str, Template]
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
+
+# The account that unidentified walk-in patients share.
+WALK_IN_ID = 999000001
+
+
+def latest_visits(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Each visit once, by its row written last: visit_id and the given columns."""
+    row = F.max_by(F.struct(*columns), "updated_at").alias("row")
+    return table(spark, base_dir, "visits").groupBy("visit_id").agg(row).select("visit_id", "row.*")
+
+
+def patient() -> Column:
+    """The patient of a visit as text; visits without a known person are patients of their own."""
+    known = F.when(F.col("person_id") != WALK_IN_ID, F.col("person_id").cast("string"))
+    return F.coalesce(known, F.concat(F.lit("visit:"), F.col("visit_id").cast("string")))

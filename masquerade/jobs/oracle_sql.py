@@ -483,3 +483,28 @@ ACTIVITY_BY_KEY_VERSION_SQL = f"""{_ACTIVITY_RELEASE_BODY.replace('payload', 'pa
 WHERE activity.ingest_ts < TIMESTAMPTZ '2022-01-01 00:00:00+00'
 UNION ALL {_SECOND_KEY_BODY.replace('payload', 'payload, 2 AS key_version')}
 WHERE activity.ingest_ts >= TIMESTAMPTZ '2022-01-01 00:00:00+00'"""
+
+_LATEST_VISITS = """
+latest AS (
+  SELECT *, CASE WHEN person_id IS NULL OR person_id = 999000001 THEN 'visit:' || visit_id ELSE '' || person_id END AS patient
+  FROM visits QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY updated_at DESC) = 1
+)"""
+
+# Visits by site and month before noise, of each patient the first eight.
+CAPPED_VISIT_COUNTS_SQL = f"""
+WITH {_LATEST_VISITS}, capped AS (
+  SELECT site_code, date_trunc('month', visit_date)::DATE AS month FROM latest WHERE year(visit_date) BETWEEN 2018 AND 2025
+  QUALIFY row_number() OVER (PARTITION BY patient ORDER BY visit_id) <= 8
+), months AS (SELECT unnest(range(DATE '2018-01-01', DATE '2026-01-01', INTERVAL 1 MONTH))::DATE AS month)
+SELECT s.site_code, m.month, count(c.month) AS visits
+FROM (SELECT DISTINCT site_code FROM visits) s CROSS JOIN months m LEFT JOIN capped c ON c.site_code = s.site_code AND c.month = m.month
+GROUP BY ALL
+"""
+
+# Visits and charges by site and year with all totals, before any row is hidden.
+CHARGES_WITH_TOTALS_SQL = f"""
+WITH {_LATEST_VISITS}
+SELECT site_code, year(visit_date)::INT AS year, count(DISTINCT patient) < 5 AS few, count(*) AS visits,
+  coalesce(sum(charge) FILTER (isfinite(charge)), 0) AS charge
+FROM latest GROUP BY CUBE (site_code, year(visit_date))
+"""

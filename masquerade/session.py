@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -59,3 +59,9 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path for one run's outputs under the shared folder."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows of df, written once to the shared work folder and read from there, so lost executors cost nothing."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
