@@ -7,6 +7,9 @@ them must lie close together in a document before a passage is aligned, and
 no copy is missed. The commonest pairs of an item can be left out of the
 search, as long as the number asked for falls with them.
 
+Very short items occur in many texts by chance. They are only found in texts
+that hold the same words and no others.
+
 Items are read in blocks of bounded size, one pass over the documents each.
 """
 
@@ -28,11 +31,18 @@ from pyspark.sql import functions as F
 MATCH, MISMATCH, GAP = 1, -1, -1
 #: Share of an item's best possible score from which a passage counts as a copy.
 LEAST_SCORE = 0.5
-#: No item is shorter, and no copy scores less, in words.
+#: No copy within a text scores less, in words.
 LEAST_WORDS = 3
+#: Items under LEAST_WORDS words or this many letters only count as copied by a text that holds nothing else.
+LEAST_LETTERS = 8
 BLOCK_BYTES = 4_000_000
 
-_WORD = re.compile(r"[^\W_]+")
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words, so each character counts as a word.
+_UNSPACED = (
+    "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+)
+_WORD = re.compile(f"[{_UNSPACED}]|[^\\W_{_UNSPACED}]+")
 _FOUND = "array<struct<item_id: bigint, score: double, first_word: int, last_word: int>>"
 
 
@@ -90,7 +100,10 @@ def stretches(places: list[int], count: int, reach: int) -> Iterator[tuple[int,
 
 @dataclass
 class Items:
-    """One block of items: the least score and number of pairs of a copy, and the items searched for by each pair."""
+    """One block of items: the least score and number of pairs of a copy, and the items searched for by each pair.
+
+    whole holds the short items by all of their words.
+    """
 
     ids: list[int]
     words: list[list[str]]
@@ -98,8 +111,12 @@ class Items:
     least: list[int] = field(default_factory=list)
     counts: list[int] = field(default_factory=list)
     pairs: dict[tuple[str, str], list[int]] = field(default_factory=dict)
+    whole: dict[tuple[str, ...], list[int]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        for k, words in enumerate(self.words):
+            if len(words) < LEAST_WORDS or sum(map(len, words)) < LEAST_LETTERS:
+                self.whole.setdefault((*words,), []).append(k)
         common = Counter(pair for words in self.words for pair in {*zip(words, words[1:])})
         for k, words in enumerate(self.words):
             own = sorted(zip(words, words[1:]), key=lambda pair: (common[pair], pair))
@@ -107,6 +124,8 @@ class Items:
             left_out = (least - 1) // 2
             self.least.append(least)
             self.counts.append(least - 1 - left_out)
+            if k in self.whole.get((*words,), ()):
+                continue
             for pair in dict.fromkeys(own[: len(own) - left_out]):
                 self.pairs.setdefault(pair, []).append(k)
 
@@ -118,7 +137,7 @@ class Items:
             if pair in self.pairs:
                 for k in self.pairs[pair]:
                     places[k].append(at)
-        found = []
+        found = [(self.ids[k], 1.0, 0, len(words)) for k in self.whole.get((*words,), ())]
         for k, own in places.items():
             item, least = self.words[k], self.least[k]
             # At most len(item) words match, so at most len(item) - least are added or replaced.
@@ -131,12 +150,12 @@ class Items:
 
 
 def item_blocks(items: DataFrame, least_score: float) -> Iterator[Items]:
-    """The items (item_id, text) in blocks of about BLOCK_BYTES. Those under LEAST_WORDS words are left out."""
+    """The items (item_id, text) in blocks of about BLOCK_BYTES. Items without a word hold nothing to find."""
     items = items.where("text is not null").select("item_id", "text")
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        rows = [(r.item_id, words) for r in rows if len(words := words_of(r.text)) >= LEAST_WORDS]
+        rows = [(r.item_id, words) for r in rows if (words := words_of(r.text))]
         if rows:
             yield Items([i for i, _ in rows], [w for _, w in rows], least_score)
 
