@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 WINDOW = 96
 HIDDEN = 6
 UNKNOWN = "und"
-#: Training: documents for each language, characters of each, steps and windows in a step.
+#: Training: documents for each language, steps and windows in a step.
 SAMPLE_DOCS = 300
-SAMPLE_CHARS = 960
 STEPS = 400
 BATCH = 128
 WINDOWS_AT_ONCE = 2048
@@ -193,19 +192,17 @@ def predict(model: Model, texts: list[bytes | None]) -> tuple[list[str], np.ndar
 
 
 def fit(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
-    """Train on excerpts of about sample_docs documents of each language of docs (doc_id, text, lang).
+    """Train on the whole texts of about sample_docs documents of each language of docs (doc_id, text, lang).
 
-    Documents are picked by a hash of their id, excerpts by a hash of their text.
+    Documents are picked by a hash of their id and text.
     """
     labelled = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("of_lang"))
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("of_lang") < F.lit(1_000_000 * sample_docs)
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))) + 1
-    excerpt = F.col("text").substr(start.cast("int"), F.lit(SAMPLE_CHARS)).cast("binary")
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) * F.col("of_lang") < F.lit(1_000_000 * sample_docs)
     labelled = labelled.join(F.broadcast(sizes), "lang")  # one row for each language the model can tell
-    rows = labelled.where(share).select("doc_id", excerpt.alias("excerpt"), "lang").collect()
-    rows.sort(key=lambda r: (r.doc_id is None, r.doc_id or 0, bytes(r.excerpt)))
-    return train([bytes(r.excerpt) for r in rows], [r.lang for r in rows])
+    rows = labelled.where(share).select("doc_id", F.col("text").cast("binary").alias("text"), "lang").collect()
+    rows.sort(key=lambda r: (r.doc_id is None, r.doc_id or 0, bytes(r.text)))
+    return train([bytes(r.text) for r in rows], [r.lang for r in rows])
 
 
 def language(text: Column, model: Model) -> Column:
