@@ -119,7 +119,8 @@ def _inputs(docs: DataFrame) -> list[Column]:
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> QualityModel:
     """Fit on at most `sample` good, bad and unlabelled documents each (labels: doc_id, quality 0/1).
 
-    Unlabelled are documents that a hash of the id picks, whether labelled or not.
+    Unlabelled are documents that a hash of the id picks, whether labelled or
+    not. Each id counts once.
     """
 
     @F.pandas_udf("content array<double>, page array<double>")
@@ -127,11 +128,15 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> Qualit
         content, page = _features(text, lang, source, n_chars)
         return pd.DataFrame({"content": list(content), "page": list(page)})
 
-    picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    chosen = sample_labels(labels, "quality", sample).unionByName(picked.withColumn("quality", F.lit(None).cast("int")))
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", features(*_inputs(docs)).alias("x"))
-    seen = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").collect()
-    y = np.array([np.nan if r.quality is None else r.quality for r in seen], dtype=float)
+    picked = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
+    known = sample_labels(labels, "quality", sample).select("doc_id", F.col("quality").alias("label"))
+    chosen = known.unionByName(picked.withColumn("label", F.lit(None).cast("int")))
+    # Of the rows that share an id, a hash of the text picks one.
+    row = F.min(F.struct(F.xxhash64("text"), *[c.alias(n) for n, c in zip(COLUMNS, _inputs(docs))])).alias("row")
+    rows = docs.select("doc_id", *COLUMNS).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(row)
+    rows = rows.select("doc_id", "label", features(*[F.col(f"row.{c}") for c in COLUMNS]).alias("x"))
+    seen = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "label").collect()
+    y = np.array([np.nan if r.label is None else r.label for r in seen], dtype=float)
     none = _features(*[pd.Series([None], dtype=object)] * 4)
     content, page = (np.array([getattr(r.x, n) for r in seen]).reshape(len(seen), z.shape[1]) for n, z in zip(("content", "page"), none))
     return train(content, page, y)
