@@ -47,7 +47,7 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     chain = toxicity.fit(docs, read_table(spark, base_dir, "labels"))
     found = docs.select("doc_id", toxicity.toxicity(F.col("text"), chain).alias("p"))
     flag = F.col("p.toxic") >= toxicity.THRESHOLD
-    return found.select("doc_id", flag.alias("toxic"), F.col("p.toxic").alias("score"), "p.insult", "p.contempt")
+    return found.select("doc_id", flag.alias("toxic"), F.col("p.toxic").alias("score"), "p.insult", "p.severe")
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,11 @@ that later links learn from predictions as good as those they will get.
 
 Word beginnings of four to six letters stand for stems, as inflected and
 compound forms of one insult share them.
+
+Labels only say whether a document is toxic. The categories follow from the
+words that tell toxic documents from others in the labelled corpus, whatever
+their language: insult is a toxic document with such a word, severe one with
+several different ones.
 """
 
 from __future__ import annotations
@@ -23,10 +28,8 @@ from pyspark.sql import functions as F
 
 from masquerade.llm.linear import Linear, fit_linear, out_of_fold_logits
 
-#: English insults by kind. They split documents labelled toxic into categories.
-INSULT_TERMS = ("clown", "idiot", "loser", "moron", "scum")
-CONTEMPT_TERMS = ("disgusting", "pathetic", "stupid", "trash", "worthless")
-
+#: So many different telling words make a toxic document severe.
+SEVERE_WORDS = 2
 #: Labelled documents of either kind that the models are fitted on, and the features they may use.
 SAMPLE_DOCS = 4000
 FEATURES = 250
@@ -44,20 +47,14 @@ def text_features(text: str | None) -> set[str]:
     return words | {w[:n] + "~" for w in words for n in STEMS if len(w) > n}
 
 
-def with_categories(labels: DataFrame, docs: DataFrame) -> DataFrame:
-    """labels (doc_id, toxic) and text, with insult and contempt for toxic documents that use such terms."""
-
-    def uses(terms: tuple[str, ...]) -> Column:
-        found = F.lower("text").rlike(r"\b(" + "|".join(terms) + r")\b")
-        return (F.col("toxic").eqNullSafe(1) & F.coalesce(found, F.lit(False))).cast("int")
-
-    rows = docs.select("doc_id", "text").join(F.broadcast(labels.select("doc_id", "toxic")), "doc_id")
-    return rows.select("doc_id", "text", uses(INSULT_TERMS).alias("insult"), uses(CONTEMPT_TERMS).alias("contempt"), "toxic")
+def telling_words(text: str | None, telling: set[str]) -> int:
+    """Number of different words of text that are telling or begin like it."""
+    return sum(not telling.isdisjoint(text_features(w)) for w in set(_WORD.findall((text or "").lower())))
 
 
 def sample_labels(labels: DataFrame, column: str, sample: int) -> DataFrame:
-    """At most `sample` labelled doc_ids of either value of column, picked by a hash of the id."""
-    rows = labels.where(F.col("doc_id").isNotNull()).select("doc_id", column).dropDuplicates(["doc_id"])
+    """At most `sample` labelled doc_ids of either value of column, picked by a hash of the id; 1 wins over 0."""
+    rows = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(column).alias(column))
     parts = [rows.where(F.col(column) == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for v in (0, 1)]
     return reduce(DataFrame.unionByName, parts)
 
@@ -117,26 +114,31 @@ def telling_features(rows: DataFrame, category: str, limit: int = FEATURES) -> l
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -> Chain:
-    """Fit the chain insult, contempt, toxic on labelled documents (labels: doc_id, toxic).
+    """Fit the chain insult, severe, toxic on labelled documents (labels: doc_id, toxic).
 
     At most `sample` toxic and as many other documents are used. Only their
-    telling features reach the driver.
+    telling features reach the driver. Equal texts count once, and the order
+    of the rows makes no difference.
     """
-    rows = with_categories(sample_labels(labels, "toxic", sample), docs).dropDuplicates(["text"])
+    known = F.broadcast(sample_labels(labels, "toxic", sample))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
+    rows = texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
     words = telling_features(rows, "toxic")
 
-    @F.pandas_udf("string")
-    def told(batch: pd.Series) -> pd.Series:
-        known = set(words)
-        return batch.map(lambda t: " ".join(sorted(known & text_features(t))))
+    @F.pandas_udf("words string, used int")
+    def told(batch: pd.Series) -> pd.DataFrame:
+        telling = set(words)
+        found = batch.map(lambda t: " ".join(sorted(telling & text_features(t))))
+        return pd.DataFrame({"words": found, "used": batch.map(lambda t: telling_words(t, telling))})
 
-    names = ["insult", "contempt", "toxic"]
-    seen = rows.select("doc_id", told("text").alias("words"), *names).orderBy(F.xxhash64("doc_id"), "doc_id").collect()
+    seen = rows.select(told("text").alias("told"), "toxic", F.xxhash64("text").alias("place")).select("told.*", "toxic", "place")
+    seen = seen.orderBy("place").collect()
     chain = Chain({w: i for i, w in enumerate(words)}, {})
     x = np.zeros((len(seen), len(words)))
     for i, row in enumerate(seen):
         x[i, [chain.words[w] for w in row.words.split()]] = 1
-    return fit_chain(chain, x, {n: np.array([row[n] for row in seen], dtype=float) for n in names})
+    toxic, used = (np.array([r[name] for r in seen], dtype=float) for name in ("toxic", "used"))
+    return fit_chain(chain, x, {"insult": toxic * (used >= 1), "severe": toxic * (used >= SEVERE_WORDS), "toxic": toxic})
 
 
 def toxicity(text: Column, chain: Chain) -> Column:
