@@ -28,7 +28,6 @@ MOST_COPIES = 3
 #: So many offsets are compared for each source.
 OFFSETS = 32
 WORD = r"[^\x20\x09-\x0D]+"
-_OWN = ("_key", "_size", "_band", "_salt", "_before", "_at", "_rate", "_offset", "_shift")
 
 
 def word_count(text: Column) -> Column:
@@ -67,9 +66,9 @@ def with_copies(rows: DataFrame, size: Column, seed: int = 1, weights: tuple[flo
     target 0 and is not taken. The same rows and seed give the same copies.
     Columns of rows named like the new ones are replaced.
     """
-    rows = rows.drop("source_size", "target", "copies").withColumns(
-        {"_key": F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")), "_size": size}
-    )
+    others = F.struct(*[F.col(f"`{c}`") for c in rows.drop("source_size", "target", "copies").columns]).alias("row")
+    key = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("_key")
+    rows = rows.select(others, "doc_id", key, size.alias("_size"))
     sizes = rows.groupBy("_key").agg(F.sum("_size").alias("source_size"), F.count("*").alias("docs"))
     sizes = stored(sizes)
     salts = 1 + isqrt(sizes.agg(F.sum("docs")).first()[0] or 0) // 16
@@ -103,11 +102,13 @@ def with_copies(rows: DataFrame, size: Column, seed: int = 1, weights: tuple[flo
     off = [F.abs(F.sum(F.col("_size") * copies(shift)) - F.first("target")) for shift in shifts]
     nearest = F.array_min(F.array(*[F.struct(o.alias("off"), shift.alias("shift")) for o, shift in zip(off, shifts)]))
     best = stored(placed(cells).groupBy("_key").agg(nearest["shift"].alias("_shift")))
-    return placed(cells.join(best, "_key")).withColumn("copies", copies(F.col("_shift"))).drop(*_OWN)
+    return placed(cells.join(best, "_key")).select(
+        "row.*", "source_size", "target", copies(F.col("_shift")).alias("copies")
+    )
 
 
 def mixed(docs: DataFrame, seed: int = 1, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """docs (doc_id, text, source and others) as the mix has them: each row as often as it is taken."""
-    taken = with_copies(docs, word_count(F.col("text")), seed, weights)
-    repeated = taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    taken = with_copies(rows, F.col("size"), seed, weights)
+    return taken.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("doc.*")

@@ -76,14 +76,13 @@ def with_shards(rows: DataFrame, keys: list[Column], shards: int = SHARDS, point
     Null keys are keys like others. Columns of rows named shard or slot are
     replaced.
     """
-    rows = rows.drop("shard", "slot").withColumn("_hash", F.xxhash64(*keys))
-    rows = rows.withColumn("_place", F.pmod("_hash", F.lit(RING)).cast("int"))
-    loads = {r[0]: r[1] for r in rows.groupBy("_place").count().collect()}
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("_place").orderBy("_hash", *keys)) - 1)
+    others = F.struct(*[F.col(f"`{c}`") for c in rows.drop("shard", "slot").columns], F.lit(0).alias("_")).alias("row")
+    rows = rows.select(others, F.struct(*keys).alias("keys"), F.xxhash64(*keys).alias("hash"))
+    rows = rows.withColumn("place", F.pmod("hash", F.lit(RING)).cast("int"))
+    loads = {r[0]: r[1] for r in rows.groupBy("place").count().collect()}
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("place").orderBy("hash", "keys")) - 1)
     parts = F.broadcast(_table(rows.sparkSession, assign(loads, shards, points)))  # at most RING + shards rows or so
-    here = (ranked["_place"] == parts["_place"]) & ranked["_rank"].between(parts["_from"], parts["_upto"] - 1)
-    return (
-        ranked.join(parts, here)
-        .withColumn("slot", F.col("_slot") + F.col("_rank") - F.col("_from"))
-        .drop("_hash", "_place", "_rank", "_from", "_upto", "_slot")
-    )
+    here = (ranked["place"] == parts["_place"]) & ranked["rank"].between(parts["_from"], parts["_upto"] - 1)
+    slot = (F.col("_slot") + F.col("rank") - F.col("_from")).alias("slot")
+    placed = ranked.join(parts, here).select("row", "shard", slot)
+    return placed.select(*[F.col(f"row.`{c}`") for c in placed.schema["row"].dataType.names[:-1]], "shard", "slot")
