@@ -59,7 +59,7 @@ def test_toxicity_on_documents_that_training_left_out(spark, larger_dir):
     docs, labels = (spark.read.parquet(os.path.join(larger_dir, f"{n}.parquet")) for n in ("documents", "labels"))
     held = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
     chain = toxicity.fit(docs.where(~held), labels.where(~held))
-    assert list(chain.models) == ["insult", "contempt", "toxic"]
+    assert list(chain.models) == ["insult", "severe", "toxic"]
     # Later links see the logits of earlier ones.
     assert len(chain.models["toxic"].weights) == len(chain.words) + 2
     seen = docs.where(held).join(labels, "doc_id").select("toxic", (toxicity.toxicity(F.col("text"), chain)["toxic"] >= 0.5).alias("hit"))
@@ -68,6 +68,47 @@ def test_toxicity_on_documents_that_training_left_out(spark, larger_dir):
     assert counts.get((0, True), 0) <= 0.005 * counts[0, False]
 
 
+def test_toxicity_categories_occur_in_all_languages_whatever_the_order_of_rows(spark, larger_dir):
+    docs, labels = (spark.read.parquet(os.path.join(larger_dir, f"{n}.parquet")) for n in ("documents", "labels"))
+    chain = toxicity.fit(docs, labels)
+    mixed = toxicity.fit(docs.orderBy(F.rand(3)), labels.repartition(5).orderBy(F.rand(4)))
+    assert mixed.words == chain.words and all(np.allclose(mixed.models[n].weights, m.weights) for n, m in chain.models.items())
+    found = docs.join(labels.where("toxic = 1"), "doc_id").select("lang", toxicity.toxicity(F.col("text"), chain).alias("p"))
+    by_lang = found.groupBy("lang").agg(*[F.sum((F.col(f"p.{n}") >= 0.5).cast("int")).alias(n) for n in ("insult", "severe")])
+    found = {r.lang: (r.insult, r.severe) for r in by_lang.collect()}
+    assert all(insult and severe for insult, severe in (found[lang] for lang in ("de", "en", "es", "fr")))
+
+
+def test_quality_sample_takes_one_row_of_each_id(spark):
+    rows = [(i % 3, f"text {i % 7}", "en", "s", 6, "clash") for i in range(5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, quality string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    seen = []
+    train = quality_model.train
+    quality_model.train = lambda *parts: seen.append([len(p) for p in parts]) or train(*parts)
+    try:
+        assert quality_model.without_low_quality(docs, labels).columns == docs.columns
+    finally:
+        quality_model.train = train
+    assert len(seen) == 1 and max(seen[0]) <= 5
+
+
+def test_views_pass_on_labels_like_a_plain_version():
+    rng = np.random.default_rng(5)
+    truth = rng.integers(0, 2, 400)
+    views = [truth[:, None] * 4 + rng.normal(size=(400, 2)) for _ in "ab"]
+    labels = np.where(np.arange(400) < 40, truth, np.nan)
+    told = [dict(enumerate(labels[:40])) for _ in "ab"]
+    for step in range(quality_model.ROUNDS + 1):
+        fitted = [quality_model.fit_linear(v[sorted(t)], np.array([t[i] for i in sorted(t)])) for v, t in zip(views, told)]
+        for k in range(2) if step < quality_model.ROUNDS else ():
+            for i, p in enumerate(fitted[k].probability(views[k])):
+                if i not in told[1 - k] and max(p, 1 - p) >= quality_model.SURE:
+                    told[1 - k][i] = float(p >= 0.5)
+    for model, plain in zip(quality_model.cotrain(views, labels), fitted):
+        assert np.allclose(model.weights, plain.weights)
+
+
 def test_quality_on_documents_that_training_left_out(spark, larger_dir):
     docs, labels = (spark.read.parquet(os.path.join(larger_dir, f"{n}.parquet")) for n in ("documents", "labels"))
     held = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
