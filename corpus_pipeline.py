@@ -7,7 +7,7 @@ so that a lost executor costs no earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from masquerade.llm import decontamination, mixing, near_duplicates, quality_model, sharding
@@ -36,8 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents with their shard and slot."""
-    return sharding.with_shards(docs, [F.col("doc_id"), F.crc32(F.coalesce("text", F.lit("")))])
+    """Documents with their shard and slot. Copies of a document are told apart, so that they are spread over the shards."""
+    document = [F.col("doc_id"), F.crc32(F.coalesce("text", F.lit("")))]
+    copy = F.row_number().over(Window.partitionBy(*document).orderBy(*document))
+    numbered = docs.select(F.struct("*").alias("doc"), F.struct(*document, copy).alias("key"))
+    return sharding.with_shards(numbered, [F.col("key")]).select("doc.*", "shard", "slot")
 
 
 STAGES = [
