@@ -26,6 +26,7 @@ from masquerade.session import run_dir
 from masquerade.sources.schemas import ACTIVITY_SCHEMA, EVENTS_SCHEMA, VISITS_SCHEMA
 from masquerade.sources.tables import read_table_stream
 from masquerade.streaming.release import (
+    MERGE_EVERY,
     append_to_parquet,
     log_batch_counts,
     release_stream,
@@ -39,8 +40,6 @@ STREAM_PARTITIONS = 32
 HOOK_BATCH_ROWS = 500
 WINDOW = "1 hour"
 WATERMARK_DELAY = "2 hours"
-# Running counts write a snapshot of their result every this many micro-batches.
-COMPACT_EVERY = 20
 
 
 def activity_release_stream(
@@ -135,7 +134,7 @@ def account_event_counts_stream(
     key: str = RELEASE_KEY,
     root: str | None = None,
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = COMPACT_EVERY,
+    merge_every: int = MERGE_EVERY,
 ) -> DataFrame:
     """Running event counts per account pseudonym and event type over the activity release stream.
 
@@ -145,8 +144,8 @@ def account_event_counts_stream(
     released = activity_release_stream(spark, base_dir, key, max_files_per_trigger)
     log, checkpoint = stream_paths(root or run_dir(spark, "account-event-counts"))
     keys = {"user_pseudonym": F.col("user_id"), "event_type": F.col("event_type")}
-    run_to_end(log_batch_counts(released, keys, log, checkpoint, compact_every=compact_every))
-    return summed_counts(spark, log, list(keys))
+    run_to_end(log_batch_counts(released, keys, log, checkpoint, merge_every=merge_every))
+    return summed_counts(spark, log, list(keys), merge_every)
 
 
 def hourly_active_accounts_stream(
@@ -155,7 +154,7 @@ def hourly_active_accounts_stream(
     key: str = RELEASE_KEY,
     root: str | None = None,
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = COMPACT_EVERY,
+    merge_every: int = MERGE_EVERY,
 ) -> DataFrame:
     """Distinct account pseudonyms and events per event-time hour, late events included.
 
@@ -166,8 +165,8 @@ def hourly_active_accounts_stream(
     released = activity_release_stream(spark, base_dir, key, max_files_per_trigger)
     log, checkpoint = stream_paths(root or run_dir(spark, "hourly-active"))
     keys = {"window_start": F.window("event_ts", WINDOW).start, "user_id": F.col("user_id")}
-    run_to_end(log_batch_counts(released, keys, log, checkpoint, compact_every=compact_every))
-    return summed_counts(spark, log, list(keys)).groupBy("window_start").agg(
+    run_to_end(log_batch_counts(released, keys, log, checkpoint, merge_every=merge_every))
+    return summed_counts(spark, log, list(keys), merge_every).groupBy("window_start").agg(
         (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         F.count("user_id").alias("active_pseudonyms"),
         F.sum("events").alias("events"),

@@ -33,32 +33,30 @@ _JSON_OPTIONS = {
 _REPLICATE_CHUNK = 4096
 
 
-def _one_zero(value: Column, data_type: T.DataType) -> Column:
-    """value with -0.0 as 0.0, as in Spark's own grouping, also inside arrays and structs."""
+def _canonical(value: Column, data_type: T.DataType) -> Column:
+    """value such that equal values have equal JSON text, at any depth.
+
+    -0.0 becomes 0.0, as in Spark's own grouping, and maps become their
+    entries in order.
+    """
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
         return value + F.lit(0.0).cast(data_type)  # turns -0.0 into 0.0
-    kind = data_type.simpleString()
-    if isinstance(data_type, T.ArrayType) and ("float" in kind or "double" in kind):
-        return F.transform(value, lambda x: _one_zero(x, data_type.elementType))
-    if isinstance(data_type, T.StructType) and ("float" in kind or "double" in kind):
-        inner = [_one_zero(value.getField(f.name), f.dataType).alias(f.name) for f in data_type.fields]
-        return F.when(value.isNotNull(), F.struct(*inner))
-    return value
-
-
-def _canonical(field: T.StructField) -> Column:
-    c = F.col(quote(field.name))
-    if isinstance(field.dataType, T.MapType):
-        # Maps compare through their sorted entries.
-        return F.array_sort(F.map_entries(c)).alias(field.name)
-    return _one_zero(c, field.dataType).alias(field.name)
+    if isinstance(data_type, T.MapType):
+        entry = T.StructType([T.StructField("key", data_type.keyType), T.StructField("value", data_type.valueType)])
+        return F.array_sort(_canonical(F.map_entries(value), T.ArrayType(entry)))
+    if not any(kind in data_type.simpleString() for kind in ("float", "double", "map<")):
+        return value
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(value, lambda x: _canonical(x, data_type.elementType))
+    inner = [_canonical(value.getField(f.name), f.dataType).alias(f.name) for f in data_type.fields]
+    return F.when(value.isNotNull(), F.struct(*inner))
 
 
 def row_json(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """Compact JSON text of the row, keys sorted by column name, null fields omitted."""
     names = sorted(columns if columns is not None else df.columns)
     fields = {f.name: f for f in df.schema.fields}
-    return F.to_json(F.struct(*[_canonical(fields[n]) for n in names]), _JSON_OPTIONS)
+    return F.to_json(F.struct(*[_canonical(F.col(quote(n)), fields[n].dataType).alias(n) for n in names]), _JSON_OPTIONS)
 
 
 def row_fingerprint(df: DataFrame, columns: Sequence[str] | None = None, bits: int = 256) -> Column:

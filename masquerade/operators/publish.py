@@ -17,6 +17,13 @@ def view_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def check_new_views(spark: SparkSession, names: list[str]) -> None:
+    """Raise :class:`ViewExistsError` if a view of one of the names exists or a name occurs twice."""
+    for at, name in enumerate(names):
+        if name in names[:at] or view_exists(spark, name):
+            raise ViewExistsError(f"view {name!r} already exists and views are immutable")
+
+
 def publish(
     df: DataFrame,
     name: str,
@@ -44,8 +51,7 @@ def publish(
         shared_dir(spark)
         df = df.checkpoint(eager=True)
     if immutable:
-        if view_exists(spark, name):
-            raise ViewExistsError(f"view {name!r} already exists and views are immutable")
+        check_new_views(spark, [name])
         df.createTempView(name)
     else:
         df.createOrReplaceTempView(name)

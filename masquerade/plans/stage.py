@@ -39,7 +39,7 @@ from masquerade.functions.rules import (
 from masquerade.names import quote
 from masquerade.operators.batches import DEFAULT_BATCH_SIZE, Opener, transform_batches
 from masquerade.operators.distribute import distribute
-from masquerade.operators.publish import output_stats, publish, stats_frame
+from masquerade.operators.publish import check_new_views, output_stats, publish, stats_frame
 from masquerade.plans.template import (
     BUCKETIZE,
     KEYED_HASH,
@@ -164,7 +164,8 @@ def run_stage(
     Rows that a tokenize rule cannot take are published by id and column as
     ``quarantine_view``, by default ``<output_view>_quarantine``.  With
     ``stats_view``, the column, partition and record counts are published
-    under that name.  Returns the published DataFrame.
+    under that name.  With ``immutable``, an existing view of any of these
+    names raises before one is published.  Returns the published DataFrame.
     """
     if template is None and open_transformer is None:
         raise ValueError("the stage needs a template or a batch hook")
@@ -176,9 +177,13 @@ def run_stage(
     if open_transformer is not None:
         out = transform_batches(out, open_transformer, batch_size)
     out = distribute(out, num_partitions=num_partitions, partition_by=partition_by)
+    if release and template.columns(TOKENIZE_DIGITS):
+        quarantine_view = quarantine_view or f"{output_view}_quarantine"
+    if immutable:  # refuse before anything is published
+        check_new_views(spark, [v for v in (output_view, release and quarantine_view, stats_view) if v])
     published = publish(out, output_view, immutable=immutable, persist=persist, storage_level=storage_level)
-    if release and (quarantine_view or template.columns(TOKENIZE_DIGITS)):
-        publish(release.quarantine, quarantine_view or f"{output_view}_quarantine", immutable=immutable)
+    if release and quarantine_view:
+        publish(release.quarantine, quarantine_view, immutable=immutable)
     if stats_view is not None:
         publish(stats_frame(spark, output_stats(published, count_records=True)), stats_view, immutable=immutable)
     return published

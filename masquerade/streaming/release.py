@@ -9,8 +9,10 @@ off and neither loses nor repeats rows.
 
 Running counts over a release keep no state in the query: each micro-batch
 is counted on its own into its own folder, overwritten if the batch is
-replayed, and the current result is the sum per group.  Periodic snapshots
-of that result keep reads short as the log grows.
+replayed, and the current result is the sum per group.  Every few batches
+are merged into one part, every few of those into a larger one, and so on, so
+a read takes a few parts of each size however old the stream is, and each
+count is rewritten a few times only.
 
 Tables with a tokenize rule can be released with their quarantine: each
 micro-batch writes published rows and held-back (id, column) pairs to two
@@ -34,8 +36,9 @@ from masquerade.plans.stage import deidentify
 from masquerade.plans.template import TOKENIZE_DIGITS, Template, check
 
 BATCH_COLUMN = "batch_id"
-UPTO_COLUMN = "upto"
 COUNT_COLUMN = "events"
+#: So many parts of running counts are merged into one of the next size.
+MERGE_EVERY = 20
 
 
 def release_stream(
@@ -104,72 +107,75 @@ def log_batch_counts(
     checkpoint_path: str,
     *,
     available_now: bool = True,
-    compact_every: int | None = None,
+    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Start counting a stream's rows by ``keys`` (name to expression), one partial count per micro-batch.
 
-    Batch ``n`` is written to ``log_path/batch_id=n``, replacing any earlier
-    attempt of the same batch, so replays after a restart are idempotent.
-    No state is kept between batches, and no row is too late to count.
-    With ``compact_every``, every that many batches the sums so far are
-    written as a snapshot, so readers skip the log batches it covers.
+    Batch ``n`` replaces any earlier attempt of the same batch, so replays
+    after a restart are idempotent.  No state is kept between batches, and no
+    row is too late to count.  Read the result with :func:`summed_counts` and
+    the same ``merge_every``.
     """
     groups = [column.alias(name) for name, column in keys.items()]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(*groups).agg(F.count(F.lit(1)).alias(COUNT_COLUMN))
-        counts.write.mode("overwrite").parquet(os.path.join(log_path, f"{BATCH_COLUMN}={batch_id}"))
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_counts(batch.sparkSession, log_path, list(keys), batch_id)
+        add_counts(counts, log_path, list(keys), batch_id, merge_every)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def snapshot_path(log_path: str) -> str:
-    return log_path.rstrip("/") + "_snapshots"
+def _part(log_path: str, size: int, number: int) -> str:
+    """Folder of the counts of merge_every ** size batches."""
+    return os.path.join(log_path, f"size_{size}", str(number))
 
 
-def _newest_snapshot(spark: SparkSession, log_path: str) -> tuple[DataFrame | None, int]:
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to path has finished: Spark then leaves this marker."""
     try:
-        snapshots = spark.read.parquet(snapshot_path(log_path))
+        spark.read.text(os.path.join(path, "_SUCCESS"))
     except AnalysisException:
-        return None, -1
-    newest = snapshots.agg(F.max(UPTO_COLUMN)).first()[0]
-    if newest is None:
-        return None, -1
-    return snapshots.filter(F.col(UPTO_COLUMN) == newest).drop(UPTO_COLUMN), int(newest)
+        return False
+    return True
 
 
-def summed_counts(spark: SparkSession, log_path: str, keys: Sequence[str], upto: int | None = None) -> DataFrame:
-    """Current result of :func:`log_batch_counts`: ``keys`` and ``events``, summed over all batches.
-
-    Starts from the newest snapshot, if any, and reads only the log batches
-    after it (the batch filter prunes the log's partitions).  ``upto`` stops
-    at that batch.
-    """
-    log = spark.read.parquet(log_path)
-    snapshot, covered = _newest_snapshot(spark, log_path)
-    if upto is not None and covered >= upto:
-        snapshot, covered = None, -1
-    log = log.filter(F.col(BATCH_COLUMN) > covered)
-    if upto is not None:
-        log = log.filter(F.col(BATCH_COLUMN) <= upto)
-    counts = log.select(*keys, COUNT_COLUMN)
-    if snapshot is not None:
-        counts = counts.unionByName(snapshot)
+def _summed(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum(COUNT_COLUMN).alias(COUNT_COLUMN))
 
 
-def compact_counts(spark: SparkSession, log_path: str, keys: Sequence[str], upto: int) -> None:
-    """Write the sums up to batch ``upto`` as a snapshot; later reads start from it.
-
-    Rewriting the same snapshot after a replay gives the same rows, so this
-    is safe to repeat.  No log batch is removed.
-    """
-    current = summed_counts(spark, log_path, keys, upto=upto)
-    current.write.mode("overwrite").parquet(os.path.join(snapshot_path(log_path), f"{UPTO_COLUMN}={upto}"))
+def add_counts(counts: DataFrame, log_path: str, keys: Sequence[str], batch_id: int, merge_every: int = MERGE_EVERY) -> None:
+    """Write one batch's counts and merge the parts that it completes. Repeating a batch changes nothing."""
+    spark = counts.sparkSession
+    counts.write.mode("overwrite").parquet(_part(log_path, 0, batch_id))
+    size, done = 1, batch_id + 1
+    while done % merge_every == 0:
+        parts = [_part(log_path, size - 1, n) for n in range(done - merge_every, done)]
+        done //= merge_every
+        merged = _part(log_path, size, done - 1)
+        if not _complete(spark, merged):
+            _summed(spark.read.parquet(*parts), keys).write.mode("overwrite").parquet(merged)
+        size += 1
+
+
+def count_parts(spark: SparkSession, log_path: str, merge_every: int = MERGE_EVERY) -> list[str]:
+    """The fewest complete parts that hold all batches: less than merge_every of each size. No folder is listed."""
+    largest = 0
+    while _complete(spark, _part(log_path, largest + 1, 0)):
+        largest += 1
+    found, number = [], 0
+    for size in reversed(range(largest + 1)):
+        number *= merge_every
+        while _complete(spark, part := _part(log_path, size, number)):
+            found.append(part)
+            number += 1
+    return found
+
+
+def summed_counts(spark: SparkSession, log_path: str, keys: Sequence[str], merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Current result of :func:`log_batch_counts`: ``keys`` and ``events``, summed over all complete batches."""
+    return _summed(spark.read.parquet(*count_parts(spark, log_path, merge_every)), keys)
 
 
 def stream_paths(root: str) -> tuple[str, str]:

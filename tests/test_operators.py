@@ -399,3 +399,13 @@ def test_hook_release_never_passes_more_than_1000_rows(spark, data_dir):
     persons = spark.read.parquet(os.path.join(data_dir, "persons.parquet"))
     out = transform_batches(persons, strict, batch_size=1000)
     assert out.count() == persons.count() and sizes.value >= 2
+
+
+def test_maps_compare_equal_at_any_depth_whatever_their_order_and_zeros(spark):
+    schema = "i int, m map<double, double>, s struct<m: map<string, map<int, float>>, a: array<map<string, int>>>"
+    one = [(1, {0.0: -0.0, 2.0: 1.0}, ({"a": {1: 0.0, 2: 2.0}, "b": None}, [{"x": 1, "y": 2}, None])), (2, None, None)]
+    other = [(1, {2.0: 1.0, -0.0: 0.0}, ({"b": None, "a": {2: 2.0, 1: -0.0}}, [{"y": 2, "x": 1}, None])), (2, None, None)]
+    changed = [(1, {2.0: 1.0, -0.0: 0.0}, ({"b": None, "a": {2: 2.0, 1: 1.0}}, [{"y": 2, "x": 1}, None])), (2, None, None)]
+    left, right, third = (spark.createDataFrame(rows, schema) for rows in (one, other, changed))
+    assert tables_equal(left, right) and diff(left, right).count() == 0
+    assert not tables_equal(left, third) and [r.side for r in diff(left, third).collect()].count("actual") == 1

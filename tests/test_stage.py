@@ -376,3 +376,15 @@ def test_same_account_number_gets_the_same_token_in_every_table(spark, data_dir)
     assert joined.count() > 0
     assert joined.filter(~F.col("persons_token").eqNullSafe(F.col("visits_token"))).count() == 0
     assert joined.filter(F.col("persons_hash") != F.col("visits_hash")).count() == 0
+
+
+@pytest.mark.parametrize("taken", ["whole_out", "whole_out_quarantine", "whole_stats"])
+def test_a_refused_stage_publishes_nothing(spark, taken):
+    names = {"whole_out", "whole_out_quarantine", "whole_stats"}
+    spark.createDataFrame([("12345",)], "account string").createOrReplaceTempView("whole_in")
+    spark.range(1).createOrReplaceTempView(taken)
+    template = Template.of("whole", [Rule("account", "tokenize_digits")])
+    with pytest.raises(ViewExistsError):
+        run_stage(spark, "whole_in", "whole_out", template, b"k", immutable=True, stats_view="whole_stats")
+    assert {name for name in names if spark.catalog.tableExists(name)} == {taken}
+    spark.catalog.dropTempView(taken)

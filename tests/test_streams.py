@@ -2,8 +2,9 @@
 
 import os
 import shutil
-from contextlib import contextmanager
 import tempfile
+from collections import Counter
+from contextlib import contextmanager
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from masquerade.jobs import streams
 from masquerade.jobs.releases import release_table
 from masquerade.operators.compare import diff
 from masquerade.sources.schemas import ACTIVITY_SCHEMA
+from masquerade.streaming.release import add_counts, count_parts, summed_counts
 
 
 def test_stream_equals_batch(spark, data_dir):
@@ -159,7 +161,7 @@ def test_partitioned_stream_keeps_each_account_in_one_file_per_batch(spark, data
     assert len(rows) == activity.count()
 
 
-def test_compacted_counts_equal_batch_counts(spark, data_dir):
+def test_merged_counts_equal_batch_counts(spark, data_dir):
     from masquerade.functions.rules import keyed_hash
 
     source = tempfile.mkdtemp(prefix="stream-compact-")
@@ -169,14 +171,15 @@ def test_compacted_counts_equal_batch_counts(spark, data_dir):
     activity = spark.read.parquet(os.path.join(data_dir, "activity.parquet"))
     for part in range(5):
         activity.filter(F.pmod(F.col("source_offset"), F.lit(5)) == part).coalesce(1).write.mode("append").parquet(target)
-    out = streams.account_event_counts_stream(spark, source, root=root, max_files_per_trigger=1, compact_every=2)
-    # Batches 1 and 3 wrote snapshots; the result reads the newest one and batch 4 only.
-    assert sorted(os.listdir(os.path.join(root, "data_snapshots"))) == ["upto=1", "upto=3"]
+    out = streams.account_event_counts_stream(spark, source, root=root, max_files_per_trigger=1, merge_every=2)
+    # The result reads the merged batches 0 to 3, and batch 4.
+    parts = count_parts(spark, os.path.join(root, "data"), merge_every=2)
+    assert [os.path.relpath(p, root) for p in parts] == ["data/size_2/0", "data/size_0/4"]
     batch = activity.groupBy(keyed_hash("user_id", "deid-test-key").alias("user_pseudonym"), "event_type").agg(
         F.count(F.lit(1)).alias("events")
     )
     assert diff(out, batch).count() == 0
-    hours = streams.hourly_active_accounts_stream(spark, source, max_files_per_trigger=1, compact_every=2)
+    hours = streams.hourly_active_accounts_stream(spark, source, max_files_per_trigger=1, merge_every=2)
     one_batch = streams.hourly_active_accounts_stream(spark, source)
     assert diff(hours, one_batch).count() == 0
 
@@ -237,3 +240,18 @@ def test_events_stream_restart_neither_loses_nor_repeats(spark, data_dir):
     )
     assert first < out.count() == events.count()
     assert diff(out, batch).count() == 0
+
+
+def test_reads_of_running_counts_stay_short_and_skip_unfinished_parts(spark):
+    root, keys, total = tempfile.mkdtemp(prefix="running-counts-"), ["k"], Counter()
+    for batch in range(60):
+        rows = [(batch % 4, batch), (9, 1)]
+        for _ in range(2 if batch in (26, 40) else 1):  # a replayed batch changes nothing
+            add_counts(spark.createDataFrame(rows, "k int, events long").coalesce(1), root, keys, batch, merge_every=3)
+        total.update(dict(rows))
+        if batch % 13 == 0 or batch == 59:
+            parts = count_parts(spark, root, merge_every=3)
+            assert len(parts) <= 2 * 4
+            assert {r.k: r.events for r in summed_counts(spark, root, keys, merge_every=3).collect()} == total
+    os.makedirs(os.path.join(root, "size_0", "60", "_temporary"))
+    assert count_parts(spark, root, merge_every=3) == parts
