@@ -50,7 +50,7 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 # The account that unidentified walk-in patients share.
-WALK_IN_ID = 999000001
+WALK_IN_ID, WALK_IN_ACCOUNT = 999000001, "0000000000"
 
 
 def latest_visits(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from masquerade.functions.rules import detokenize_digits
 from masquerade.functions.text import mask_names_and_phones, words
-from masquerade.jobs.common import RELEASE_KEY, release_template, table
+from masquerade.jobs.common import RELEASE_KEY, WALK_IN_ID, latest_visits, release_template, table
 from masquerade.jobs.releases import release_table
 from masquerade.operators.generalize import coarsen_rare_groups
 from masquerade.operators.publish import publish
+from masquerade.operators.unicity import points_needed
 from masquerade.plans.stage import deidentify
 from masquerade.plans.template import BUCKETIZE, Template
 
@@ -118,3 +119,12 @@ def patients_by_token(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY
     numbers = picked.select("user_token", detokenize_digits("user_token", key).alias("user_id"))
     persons = table(spark, base_dir, "persons").select("user_id", "person_id").distinct()
     return numbers.join(persons, "user_id", "left").select("user_token", "user_id", "person_id")
+
+
+def visits_that_single_out_patients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many known visits, by month and site, are enough to single out each patient.
+
+    The shared walk-in account and visits of unknown people are left out.
+    """
+    visits = latest_visits(spark, base_dir, "person_id", "site_code", "visit_date").where(F.col("person_id") != WALK_IN_ID)
+    return points_needed(visits.withColumn("month", F.trunc("visit_date", "month")), "person_id", ["month", "site_code"])

@@ -508,3 +508,12 @@ SELECT site_code, year(visit_date)::INT AS year, count(DISTINCT patient) < 5 AS
   coalesce(sum(charge) FILTER (isfinite(charge)), 0) AS charge
 FROM latest GROUP BY CUBE (site_code, year(visit_date))
 """
+
+# The last event of a visit's account up to its admission.
+LAST_EVENT_BEFORE_ADMISSION_SQL = f"""
+WITH {_LATEST_VISITS}, known AS (SELECT * FROM activity WHERE user_id <> '0000000000')
+SELECT v.visit_id, v.admitted_at, e.event_id, e.event_ts, e.event_type
+FROM latest v LEFT JOIN known e ON e.user_id = v.user_id AND e.event_ts <= v.admitted_at
+QUALIFY row_number() OVER (
+  PARTITION BY v.visit_id ORDER BY e.event_ts DESC NULLS LAST, e.event_id DESC, e.source_partition DESC, e.source_offset DESC) = 1
+"""

@@ -14,7 +14,7 @@ the plain join's.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from masquerade.names import quote
@@ -87,3 +87,33 @@ def skew_join(
         .drop(_HOT)
     )
     return large_salted.join(small_salted, on=[key, _SALT], how=how).drop(_SALT)
+
+
+def latest_before(
+    asked: DataFrame, events: DataFrame, key: str, at: str, event_at: str, ties: list[str], period: str = "month"
+) -> DataFrame:
+    """asked with event, a struct of the latest row of events with the same key that is not after it, or null.
+
+    at and event_at name the times; events at the same time go by ties, the
+    highest last. One sort puts both tables in order. Keys are cut into
+    periods, and each period passes its last event on to the next ones, so
+    that no task sorts all rows of a frequent key. Rows with a null key or
+    time have no event.
+    """
+    others = [c for c in events.columns if c not in (event_at, *ties)]
+    event = F.struct(*[F.col(quote(c)) for c in (event_at, *ties, *others)])
+    parts = [
+        events.select(F.col(quote(key)).alias("key"), F.col(quote(event_at)).alias("at"), event.alias("event"), F.lit(None).alias("row")),
+        asked.select(F.col(quote(key)).alias("key"), F.col(quote(at)).alias("at"), F.lit(None).alias("event"), F.struct("*").alias("row")),
+    ]
+    known = F.col("key").isNotNull() & F.col("at").isNotNull()
+    rows = parts[0].where(known).unionByName(parts[1].where(known)).withColumn("period", F.date_trunc(period, "at"))
+    last = rows.groupBy("key", "period").agg(F.max("event").alias("last"))
+    earlier = Window.partitionBy("key").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    last = last.select("key", "period", F.last("last", ignorenulls=True).over(earlier).alias("last"))
+    # Of equal times, events come before what is asked.
+    upto = Window.partitionBy("key", "period").orderBy("at", F.col("row").isNotNull(), "event").rowsBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumn("found", F.last("event", ignorenulls=True).over(upto)).where("row is not null").join(last, ["key", "period"])
+    found = found.select("row.*", F.coalesce("found", "last").alias("event"))
+    unknown = parts[1].where(~known).select("row.*", F.lit(None).alias("event"))
+    return found.unionByName(unknown)

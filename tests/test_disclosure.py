@@ -1,6 +1,7 @@
 """Masked notes, network addresses, token recovery, safe releases and refreshes."""
 
 import os
+from collections import defaultdict
 
 import pytest
 import regex
@@ -133,3 +134,29 @@ def test_links_join_the_pseudonyms_of_two_key_versions(spark, data_dir):
     )
     assert links.columns == ["pseudonym_v1", "pseudonym_v2"]
     assert accounts.distinct().where("account is not null").count() == raw.select("user_id").where("user_id is not null").distinct().count()
+
+
+def test_points_that_single_out_equal_a_plain_search(spark, data_dir, odd_dir):
+    for folder in (data_dir, odd_dir):
+        latest = {}
+        for r in spark.read.parquet(os.path.join(folder, "visits.parquet")).collect():
+            if r.visit_id not in latest or r.updated_at > latest[r.visit_id].updated_at:
+                latest[r.visit_id] = r
+        points = defaultdict(set)
+        for r in latest.values():
+            if r.person_id not in (None, 999000001):
+                points[r.person_id].add((r.visit_date.replace(day=1), r.site_code))
+        holders = defaultdict(set)
+        for person, own in points.items():
+            for point in own:
+                holders[point].add(person)
+        expected = {}
+        for person, own in points.items():
+            left, needed = set(points), None
+            for place, point in enumerate(sorted(own), 1):
+                left = left & holders[point]
+                if len(left) == 1 and not needed:
+                    needed = place
+            expected[person] = (len(own), needed, len(left))
+        found = disclosure.visits_that_single_out_patients(spark, folder).collect()
+        assert len(found) == len(expected) and {r[0]: tuple(r[1:]) for r in found} == expected

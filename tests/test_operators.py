@@ -1,6 +1,8 @@
 """Batched hooks, table comparison, skew-safe joins and approximate analyses."""
 
+import datetime as dt
 import os
+import random
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from masquerade.jobs import analytics
 from masquerade.operators.batches import BatchContractError, run_partition, transform_batches
 from masquerade.operators.compare import diff, duplicate_groups, row_fingerprint, tables_equal
-from masquerade.operators.joins import hot_keys, skew_join
+from masquerade.operators.joins import hot_keys, latest_before, skew_join
 
 
 class Recorder:
@@ -409,3 +411,16 @@ def test_maps_compare_equal_at_any_depth_whatever_their_order_and_zeros(spark):
     left, right, third = (spark.createDataFrame(rows, schema) for rows in (one, other, changed))
     assert tables_equal(left, right) and diff(left, right).count() == 0
     assert not tables_equal(left, third) and [r.side for r in diff(left, third).collect()].count("actual") == 1
+
+
+def test_latest_event_equals_a_plain_search_across_periods(spark):
+    pick = random.Random(3)
+    day = lambda: dt.datetime(2024, 1, 1) + dt.timedelta(days=pick.randrange(400))
+    events = [(pick.choice("aaaab"), day(), pick.randrange(3), i) for i in range(60)] + [(None, day(), 1, 99), ("a", None, 1, 98)]
+    asked = [(i, pick.choice(["a", "b", "c", None]), day()) for i in range(80)] + [(100, "a", None)]
+    frames = spark.createDataFrame(asked, "id int, k string, t timestamp"), spark.createDataFrame(events, "k string, s timestamp, tie int, n int")
+    found = {r.id: r.event and (r.event.s, r.event.tie, r.event.n) for r in latest_before(*frames, "k", "t", "s", ["tie", "n"]).collect()}
+    for i, k, t in asked:
+        before = [(s, tie, n) for other, s, tie, n in events if t and s and k and other == k and s <= t]
+        assert found.pop(i) == max(before, default=None)
+    assert not found

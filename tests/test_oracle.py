@@ -2,7 +2,7 @@
 
 import pytest
 
-from masquerade.jobs import analytics, audits, disclosure, oracle_sql as sql, releases, rules, streams, updates
+from masquerade.jobs import analytics, audits, disclosure, oracle_sql as sql, patients, releases, rules, streams, updates
 from tests.oracle import compare
 
 CASES = {
@@ -68,6 +68,7 @@ CASES = {
     "persons_linkage_attack": (disclosure.persons_linkage_attack, sql.PERSONS_LINKAGE_SQL),
     "releases_without_rare_groups": (disclosure.releases_without_rare_groups, sql.SAFE_LEVELS_SQL),
     "patients_by_token": (disclosure.patients_by_token, sql.PATIENTS_BY_TOKEN_SQL),
+    "last_event_before_admission": (patients.last_event_before_admission, sql.LAST_EVENT_BEFORE_ADMISSION_SQL),
     "visits_release_refreshed": (updates.visits_release_refreshed, sql.VISITS_LATER_RELEASE_SQL),
     "activity_release_by_key_version": (updates.activity_release_by_key_version, sql.ACTIVITY_BY_KEY_VERSION_SQL),
     "hourly_counts_watermarked_stream": (streams.hourly_counts_watermarked_stream, sql.HOURLY_COUNTS_ONE_BATCH_SQL),
