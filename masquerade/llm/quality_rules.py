@@ -8,18 +8,13 @@ frequencies say little.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from masquerade.llm.store import stored
 
-#: Common words by language.
-COMMON_WORDS = {
-    "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich"),
-    "en": ("the", "of", "and", "to", "in", "a", "is", "that", "for", "it"),
-    "es": ("de", "la", "que", "el", "en", "y", "a", "los", "se", "del"),
-    "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "du", "une"),
-}
+#: So many words that most documents of a language hold are counted in each text.
+COMMON_WORDS = 10
 #: Character classes, each taken from what the earlier ones leave; the rest are symbols.
 CLASSES = ("[a-z]+", "[A-Z]+", r"\P{ASCII}+", "[0-9]+", r"""[.,;:!?'"()-]+""")
 SPACE = r"[\x20\x09-\x0D]+"
@@ -62,20 +57,30 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     return F.when(F.size(words) > window, some).otherwise(0)
 
 
+def common_words(docs: DataFrame, count: int = COMMON_WORDS) -> DataFrame:
+    """(lang, common) for each language of docs: the words that most of its documents hold, whatever their case."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
+    held = docs.where("lang is not null").select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))  # ranked before the shuffle
+    held = held.withColumn("rank", rank).where(F.col("rank") <= count)
+    return held.groupBy("lang").agg(F.array_sort(F.collect_list("word")).alias("common"))
+
+
 def measures(docs: DataFrame) -> DataFrame:
     """Counts of every row of docs (doc_id, text, lang); a null text counts as empty."""
+    common = F.broadcast(stored(common_words(docs)))  # one row for each language
+    docs = docs.select("doc_id", "text", "lang").join(common, "lang", "left")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
     rest, lengths = F.regexp_replace(text, SPACE, ""), []
     for pattern in (*CLASSES, None):
         lengths.append(F.length(rest))
         symbols, rest = rest, F.regexp_replace(rest, pattern, "") if pattern else rest
-    common = F.create_map(*[F.lit(x) if isinstance(x, str) else F.array(*map(F.lit, x)) for kv in COMMON_WORDS.items() for x in kv])
     rows = docs.select("doc_id", "lang", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"),
         F.array(*lengths).alias("left"), F.regexp_count(symbols, F.lit(SYMBOL)).alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"), F.try_element_at(common, F.coalesce("lang", F.lit(""))).alias("common"))
+        (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"), "common")
     used = _bound(
-        F.filter("words", lambda w: F.array_contains(F.col("common"), w)),
+        F.filter(F.transform("words", F.lower), lambda w: F.array_contains(F.col("common"), w)),
         lambda hits: F.concat(F.transform("common", lambda c: F.size(F.filter(hits, lambda w: w == c))), F.array(F.size("words") - F.size(hits))),
     )
     return rows.select(
@@ -104,15 +109,14 @@ def js_distance(counts: Column, reference: Column) -> Column:
         return _bound(total(x), lambda n: F.transform(x, lambda v: F.try_divide(v, n)))
 
     parts = F.zip_with(shares(counts), shares(reference), lambda p, q: (toward(p, (p + q) / 2) + toward(q, (p + q) / 2)) / 2)
-    return F.sqrt(F.greatest(total(parts), F.lit(0.0)))
+    return F.when((total(counts) > 0) & (total(reference) > 0), F.sqrt(F.greatest(total(parts), F.lit(0.0))))
 
 
 def judged(docs: DataFrame) -> DataFrame:
     """The measures of every row with base_failed, class_distance, word_distance and kept.
 
-    References are the sums over all rows of a language; rows without one
-    form a group of their own, and only languages in COMMON_WORDS are judged
-    by words.
+    References are the sums over all rows of a language. Rows without one
+    form a group of their own, which is not judged by words.
     """
     rows = stored(measures(docs)).withColumn("_lang", F.coalesce("lang", F.lit("")))
 
@@ -120,7 +124,7 @@ def judged(docs: DataFrame) -> DataFrame:
         return F.array(*[F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0)) for i in range(size)])
 
     references = rows.groupBy("_lang").agg(
-        sums("classes", len(CLASSES) + 1).alias("_classes"), sums("common_words", len(COMMON_WORDS["en"]) + 1).alias("_common")
+        sums("classes", len(CLASSES) + 1).alias("_classes"), sums("common_words", COMMON_WORDS + 1).alias("_common")
     )
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     far = ((F.col("word_chars") >= FEWEST_CHARS_JUDGED) & (F.col("class_distance") > MOST_CLASS_DISTANCE)) | (
