@@ -23,6 +23,7 @@ from masquerade.jobs.common import (
 )
 from masquerade.jobs.rules import VISIT_SHIFT_HI, VISIT_SHIFT_LO
 from masquerade.functions.rules import day_offset, shift_date
+from masquerade.operators.private_content import private_content
 from masquerade.plans.stage import deidentify, quote
 from masquerade.plans.template import BUCKETIZE, SHIFT_DATE, TOKENIZE_DIGITS, load_templates, validate
 
@@ -259,3 +260,19 @@ def shift_offset_histogram(spark: SparkSession, base_dir: str, key: str = RELEAS
     persons = table(spark, base_dir, "persons").select("person_id").filter(F.col("person_id").isNotNull()).distinct()
     offsets = persons.select(day_offset("person_id", key, VISIT_SHIFT_LO, VISIT_SHIFT_HI).alias("offset_days"))
     return offsets.groupBy("offset_days").agg(F.count(F.lit(1)).alias("persons"))
+
+
+def private_content_in_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text columns that hold e-mail addresses, phone numbers, national numbers or network addresses.
+
+    tagged and ruled tell whether a tag marks the column as private and whether
+    the table's release template has a rule for it. No value is shown.
+    """
+    found = _union([private_content(table(spark, base_dir, t)).select(F.lit(t).alias("table_name"), "*") for t in RELEASE_TEMPLATES])
+    pair = ["table_name", "column_name"]
+    tags = table(spark, base_dir, "column_tags").where("private").select(*pair).distinct()
+    rules = table(spark, base_dir, "templates").where("enabled")
+    rules = rules.select(F.regexp_extract("template_name", "^(.*)_release$", 1).alias("table_name"), "column_name").distinct()
+    joined = found.join(tags.withColumn("tagged", F.lit(True)), pair, "left").join(rules.withColumn("ruled", F.lit(True)), pair, "left")
+    flags = [F.coalesce(c, F.lit(False)).alias(c) for c in ("tagged", "ruled")]
+    return joined.select(*pair, "kind", "rows_found", *flags)

@@ -517,3 +517,71 @@ FROM latest v LEFT JOIN known e ON e.user_id = v.user_id AND e.event_ts <= v.adm
 QUALIFY row_number() OVER (
   PARTITION BY v.visit_id ORDER BY e.event_ts DESC NULLS LAST, e.event_id DESC, e.source_partition DESC, e.source_offset DESC) = 1
 """
+
+# Stays at a site together with an infectious patient, by comparing all pairs.
+SHARED_STAYS_SQL = f"""
+WITH {_LATEST_VISITS}, stays AS (
+  SELECT *, coalesce(discharged_at, updated_at) AS left_at,
+    len(list_filter(diagnosis_codes, lambda code: starts_with(code, 'J'))) > 0 AS infectious
+  FROM latest WHERE admitted_at <= coalesce(discharged_at, updated_at)
+)
+SELECT s.visit_id, s.person_id, count(*) AS sources, min(greatest(s.admitted_at, i.admitted_at)) AS contact_from
+FROM stays s JOIN stays i ON i.infectious AND i.site_code = s.site_code AND i.patient <> s.patient
+  AND i.admitted_at <= s.left_at AND i.left_at >= s.admitted_at
+GROUP BY s.visit_id, s.person_id
+"""
+
+# Sessions of devices over the whole event table.
+DEVICE_SESSIONS_SQL = f"""
+WITH released AS ({_ACTIVITY_RELEASE_BODY}), marked AS (
+  SELECT *, coalesce(event_ts - lag(event_ts) OVER device > INTERVAL 30 MINUTES, true) AS opens
+  FROM released WHERE device_id IS NOT NULL WINDOW device AS (PARTITION BY device_id ORDER BY event_ts, event_id)
+), numbered AS (
+  SELECT *, count(*) FILTER (opens) OVER (PARTITION BY device_id ORDER BY event_ts, event_id ROWS UNBOUNDED PRECEDING) AS session
+  FROM marked
+)
+SELECT device_id AS device_pseudonym, min(event_ts) AS session_start, max(event_ts) AS session_end, count(DISTINCT event_id) AS events
+FROM numbered GROUP BY device_id, session
+"""
+
+_BYTE = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_PRIVATE_KINDS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}",
+    "phone": r"(^|[^0-9])(555-[0-9]{4}-[0-9]{4}|\(555\) [0-9]{4} [0-9]{4}|\+99 555[0-9]{8})($|[^0-9])",
+    "national_id": r"(^|[^0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}($|[^0-9])",
+    "ipv4": rf"(^|[^0-9]){_BYTE}\.{_BYTE}\.{_BYTE}\.{_BYTE}($|[^0-9])",
+}
+_TEXT_COLUMNS = {
+    "persons": ["user_id", "full_name", "email", "phone", "national_id", "segment"],
+    "visits": ["user_id", "site_code", "notes"],
+    "activity": ["user_id", "device_id", "ip_address", "event_type", "payload"],
+    "typed_rows": ["string_datum", "time_datum", "ref_code"],
+}
+# Text columns by the kind of private content found in them.
+PRIVATE_CONTENT_SQL = "WITH found AS (" + " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, '{kind}' AS kind, count(*) AS rows_found
+FROM {t} WHERE regexp_matches({c}, '{pattern}')"""
+    for t, columns in _TEXT_COLUMNS.items()
+    for c in columns
+    for kind, pattern in _PRIVATE_KINDS.items()
+) + """)
+SELECT *, EXISTS (FROM column_tags g WHERE g.private AND g.table_name = f.table_name AND g.column_name = f.column_name) AS tagged,
+  EXISTS (FROM templates r WHERE r.enabled AND r.template_name = f.table_name || '_release' AND r.column_name = f.column_name) AS ruled
+FROM found f WHERE rows_found > 0
+"""
+
+# Released rows about people who closed their account, by release.
+CLOSED_ACCOUNTS_SQL = f"""
+WITH owners AS (
+  SELECT user_id, min(person_id) AS person_id FROM persons WHERE user_id IS NOT NULL GROUP BY 1 HAVING min(person_id) = max(person_id)
+), closed AS (
+  SELECT DISTINCT p.person_id, o.user_id FROM persons p LEFT JOIN owners o USING (person_id) WHERE NOT p.active AND p.person_id <> 999000001
+), p AS (SELECT person_id, count(*) AS n FROM persons WHERE NOT {_untokenizable('user_id')} GROUP BY 1),
+v AS (
+  SELECT c.person_id, count(*) AS n FROM closed c JOIN visits r
+    ON r.person_id = c.person_id OR (r.person_id IS NULL AND r.user_id = c.user_id)
+  WHERE NOT {_untokenizable('r.user_id')} GROUP BY 1
+), a AS (SELECT c.person_id, count(*) AS n FROM closed c JOIN activity USING (user_id) GROUP BY 1)
+SELECT person_id, coalesce(p.n, 0) AS persons_rows, coalesce(v.n, 0) AS visits_rows, coalesce(a.n, 0) AS activity_rows
+FROM closed LEFT JOIN p USING (person_id) LEFT JOIN v USING (person_id) LEFT JOIN a USING (person_id)
+"""

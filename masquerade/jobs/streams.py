@@ -22,6 +22,7 @@ from masquerade.jobs.releases import release_table
 from masquerade.operators.batches import transform_batches
 from masquerade.operators.compare import diff
 from masquerade.operators.publish import publish
+from masquerade.operators.sessions import sessions
 from masquerade.session import run_dir
 from masquerade.sources.schemas import ACTIVITY_SCHEMA, EVENTS_SCHEMA, VISITS_SCHEMA
 from masquerade.sources.tables import read_table_stream
@@ -40,6 +41,7 @@ STREAM_PARTITIONS = 32
 HOOK_BATCH_ROWS = 500
 WINDOW = "1 hour"
 WATERMARK_DELAY = "2 hours"
+SESSION_PAUSE = "30 minutes"
 
 
 def activity_release_stream(
@@ -173,6 +175,27 @@ def hourly_active_accounts_stream(
     ).select("window_start", "window_end", "active_pseudonyms", "events")
 
 
+def device_sessions_stream(
+    spark: SparkSession,
+    base_dir: str,
+    key: str = RELEASE_KEY,
+    root: str | None = None,
+    max_files_per_trigger: int | None = None,
+    merge_every: int = MERGE_EVERY,
+) -> DataFrame:
+    """Sessions of each device pseudonym, which a pause of more than 30 minutes ends.
+
+    Each micro-batch logs its distinct events under the device's pseudonym.
+    Sessions are derived from the log when they are read, so a late event can
+    extend a session or join two, and repeated deliveries count once.
+    """
+    released = activity_release_stream(spark, base_dir, key, max_files_per_trigger).where("device_id is not null")
+    log, checkpoint = stream_paths(root or run_dir(spark, "device-sessions"))
+    keys = {"device_pseudonym": F.col("device_id"), "event_ts": F.col("event_ts"), "event_id": F.col("event_id")}
+    run_to_end(log_batch_counts(released, keys, log, checkpoint, merge_every=merge_every))
+    return sessions(summed_counts(spark, log, list(keys), merge_every), "device_pseudonym", "event_ts", "event_id", SESSION_PAUSE)
+
+
 def hourly_counts_watermarked_stream(
     spark: SparkSession,
     base_dir: str,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from masquerade.jobs import analytics, audits, disclosure, oracle_sql as sql, patients, releases, rules, streams, updates
+from masquerade.jobs import analytics, audits, disclosure, erasure, oracle_sql as sql, patients, releases, rules, streams, updates
 from tests.oracle import compare
 
 CASES = {
@@ -69,6 +69,10 @@ CASES = {
     "releases_without_rare_groups": (disclosure.releases_without_rare_groups, sql.SAFE_LEVELS_SQL),
     "patients_by_token": (disclosure.patients_by_token, sql.PATIENTS_BY_TOKEN_SQL),
     "last_event_before_admission": (patients.last_event_before_admission, sql.LAST_EVENT_BEFORE_ADMISSION_SQL),
+    "stays_shared_with_infectious_patients": (patients.stays_shared_with_infectious_patients, sql.SHARED_STAYS_SQL),
+    "closed_accounts_erased": (erasure.closed_accounts_erased, sql.CLOSED_ACCOUNTS_SQL),
+    "device_sessions_stream": (streams.device_sessions_stream, sql.DEVICE_SESSIONS_SQL),
+    "private_content_in_columns": (audits.private_content_in_columns, sql.PRIVATE_CONTENT_SQL),
     "visits_release_refreshed": (updates.visits_release_refreshed, sql.VISITS_LATER_RELEASE_SQL),
     "activity_release_by_key_version": (updates.activity_release_by_key_version, sql.ACTIVITY_BY_KEY_VERSION_SQL),
     "hourly_counts_watermarked_stream": (streams.hourly_counts_watermarked_stream, sql.HOURLY_COUNTS_ONE_BATCH_SQL),
