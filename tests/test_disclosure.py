@@ -13,7 +13,8 @@ from masquerade.jobs import disclosure, releases, updates
 from masquerade.jobs.hooks import network_address
 from masquerade.operators.compare import changes_by_key, tables_equal
 from masquerade.operators.distribute import with_partition_index
-from masquerade.plans.stage import run_stage
+from masquerade.plans.stage import deidentify, run_stage
+from masquerade.plans.template import TOKENIZE_DIGITS, Rule, Template
 
 WORD = r"[\p{L}\p{M}]+(?:[-'][\p{L}\p{M}]+)*"
 PHONE = r"(?<![0-9])(?:[0-9]{3}-[0-9]{4}-[0-9]{4}|\([0-9]{3}\) [0-9]{4} [0-9]{4}|\+[0-9]{2} [0-9]{11})(?![0-9])"
@@ -125,6 +126,27 @@ def test_refresh_logs_changes_and_a_second_one_changes_nothing(spark, odd_dir):
     assert changes_by_key(fresh, fresh, "visit_id").isEmpty()
 
 
+def test_refresh_renews_only_ids_whose_source_changed(spark, tmp_path):
+    # Invented accounts. Repeated rows, rows without an id, an untokenizable account, and an id that leaves.
+    earlier = [(1, "1111", 1.0), (1, "1111", 1.0), (2, "2222", 2.0), (None, "3333", 3.0), (4, "4444", 4.0), (5, "x", 5.0)]
+    later = [(1, "1111", 1.0), (1, "1111", 1.0), (2, "2222", 2.5), (None, "3333", 3.0), (None, "9999", 3.0), (5, "5555", 5.0), (6, "y", 6.0)]
+    before, after = (spark.createDataFrame(rows, "id long, account string, charge double") for rows in (earlier, later))
+    template = Template.of("stays", [Rule("account", TOKENIZE_DIGITS)])
+    stored = deidentify(before, template, "k").published
+
+    def refreshed(stored, label):
+        return updates.refresh_release(stored, before, after, template, "k", "stays", "id", str(tmp_path / label))
+
+    assert tables_equal(refreshed(stored, "first"), deidentify(after, template, "k").published)
+    changes = {tuple(r) for r in spark.table("stays_changes").collect()}
+    assert changes == {(2, 1, 1), (None, 0, 1), (4, 1, 0), (5, 0, 1)}
+    assert [tuple(r) for r in spark.table("stays_quarantine").collect()] == [(6, "account")]
+    marked = refreshed(stored.withColumn("account", F.lit("stored")), "second")
+    assert {r.id for r in marked.where("account = 'stored'").collect()} == {1}
+    with pytest.raises(ValueError, match="de-identified"):
+        updates.refresh_release(stored, before, after, template, "k", "stays", "account", str(tmp_path / "third"))
+
+
 def test_links_join_the_pseudonyms_of_two_key_versions(spark, data_dir):
     released = updates.activity_release_by_key_version(spark, data_dir)
     links = spark.table("activity_key_links")
