@@ -69,18 +69,19 @@ def with_copies(rows: DataFrame, size: Column, seed: int = 1, weights: tuple[flo
     others = F.struct(*[F.col(f"`{c}`") for c in rows.drop("source_size", "target", "copies").columns]).alias("row")
     key = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("_key")
     rows = rows.select(others, "doc_id", key, size.alias("_size"))
-    sizes = rows.groupBy("_key").agg(F.sum("_size").alias("source_size"), F.count("*").alias("docs"))
+    # Sizes can be costly to compute, so all passes but the last read them from here.
+    measured = stored(rows.select("doc_id", "_key", "_size"))
+    sizes = measured.groupBy("_key").agg(F.sum("_size").alias("source_size"), F.count("*").alias("docs"))
     sizes = stored(sizes)
     salts = 1 + isqrt(sizes.agg(F.sum("docs")).first()[0] or 0) // 16
-    rows = rows.withColumns(
-        {
-            "_band": F.floor(8 * F.log1p("_size")).cast("int"),
-            "_salt": F.pmod(F.xxhash64("doc_id", "_size"), F.lit(salts)).cast("int"),
-        }
-    )
+    in_cells = {
+        "_band": F.floor(8 * F.log1p("_size")).cast("int"),
+        "_salt": F.pmod(F.xxhash64("doc_id", "_size"), F.lit(salts)).cast("int"),
+    }
+    rows, measured = rows.withColumns(in_cells), measured.withColumns(in_cells)
     cell = ["_key", "_band", "_salt"]
     along = Window.partitionBy("_key").orderBy("_band", "_salt").rowsBetween(Window.unboundedPreceding, -1)
-    cells = rows.groupBy(*cell).count().select(*cell, F.coalesce(F.sum("count").over(along), F.lit(0)).alias("_before"))
+    cells = measured.groupBy(*cell).count().select(*cell, F.coalesce(F.sum("count").over(along), F.lit(0)).alias("_before"))
     start = F.pmod(F.xxhash64("_key", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
     rates = source_targets(sizes, weights).withColumns(
         {"_rate": F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), "_offset": start}
@@ -88,7 +89,7 @@ def with_copies(rows: DataFrame, size: Column, seed: int = 1, weights: tuple[flo
     cells = stored(cells.join(rates, "_key"))
     inside = Window.partitionBy(*cell).orderBy("_size", "doc_id")
 
-    def placed(cells: DataFrame) -> DataFrame:
+    def placed(rows: DataFrame, cells: DataFrame) -> DataFrame:
         ranked = rows.withColumn("_at", F.row_number().over(inside)).join(cells, cell)
         return ranked.withColumn("_at", F.col("_at") + F.col("_before"))
 
@@ -101,8 +102,8 @@ def with_copies(rows: DataFrame, size: Column, seed: int = 1, weights: tuple[flo
     shifts = [F.lit(k / OFFSETS) for k in range(OFFSETS)]
     off = [F.abs(F.sum(F.col("_size") * copies(shift)) - F.first("target")) for shift in shifts]
     nearest = F.array_min(F.array(*[F.struct(o.alias("off"), shift.alias("shift")) for o, shift in zip(off, shifts)]))
-    best = stored(placed(cells).groupBy("_key").agg(nearest["shift"].alias("_shift")))
-    return placed(cells.join(best, "_key")).select(
+    best = stored(placed(measured, cells).groupBy("_key").agg(nearest["shift"].alias("_shift")))
+    return placed(rows, cells.join(best, "_key")).select(
         "row.*", "source_size", "target", copies(F.col("_shift")).alias("copies")
     )
 
