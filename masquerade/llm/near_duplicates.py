@@ -86,8 +86,9 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
         for flip in [0, *(1 << i for i in range(64) if not block >> i & 1)]
     ]
     # Each small fingerprint becomes 131 rows, so tasks sized by their input would be few and long.
+    # Spark would drop a shuffle by the fingerprint itself, as distinct rows are often dealt by it already.
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = distinct.repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.array(*steps)).alias("step")).select(
+    variants = distinct.repartition(tasks, F.xxhash64("fingerprint")).select("fingerprint", F.explode(F.array(*steps)).alias("step")).select(
         "fingerprint",
         F.col("step.keep").alias("keep"),
         F.col("fingerprint").bitwiseAND(F.col("step.keep")).bitwiseXOR(F.col("step.flip")).alias("variant"),
