@@ -101,11 +101,12 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
         range(BLOCKS - 1),
         F.lit(keep[-1]),
     )
+    # Before the variants are made Spark takes them to be as few as the fingerprints, and would send them to every task.
     agreed = a.bitwiseAND(F.col("a.keep")).bitwiseXOR(_lowest_bit(differing.bitwiseAND(F.col("a.keep"))))
     return (
         variants.alias("a")
         .join(
-            variants.alias("b"),
+            variants.alias("b").hint("merge"),
             (F.col("a.variant") == F.col("b.variant"))
             & (F.col("a.keep") == F.col("b.keep"))
             & (a < b)
@@ -159,4 +160,4 @@ def without_near_duplicates(
     prints = stored(rows.select("doc_id", *keys, fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", *keys))
     kept = _rooted(prints, first, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
-    return rows.dropDuplicates([*keys]).join(kept.select(*keys), [*keys], "left_semi").select(docs.columns)
+    return rows.dropDuplicates([*keys]).join(kept.select(*keys).hint("merge"), [*keys], "left_semi").select(docs.columns)

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import xxhash
@@ -64,3 +65,14 @@ def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
     rows = [(1, a), (1, a), (2, a), (2, b), (None, b), (None, c), (None, c)]
     kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, kept), key=str) == [(1, a), (2, b), (None, c)]
+
+
+def test_variants_are_never_sent_to_every_task(spark):
+    plan = linked_fingerprints(spark.range(50).select(F.col("id").alias("fingerprint")))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_documents_to_keep_are_never_sent_to_every_task(spark):
+    docs = spark.range(50).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    plan = without_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin [^\n]*LeftSemi", plan)
