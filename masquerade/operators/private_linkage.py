@@ -97,14 +97,15 @@ def linked(left: DataFrame, right: DataFrame, least_dice: float = LEAST_DICE) ->
     def banded(side: DataFrame) -> DataFrame:
         return side.select("code", F.posexplode(_bands(F.col("encoding"))).alias("band", "hash"))
 
+    # Spark takes encodings and their bands to be far smaller than they are, and would send a whole register to every task.
     a, b = distinct(left), distinct(right)
-    pairs = banded(a).withColumnRenamed("code", "a").join(banded(b).withColumnRenamed("code", "b"), ["band", "hash"])
+    pairs = banded(a).withColumnRenamed("code", "a").join(banded(b).withColumnRenamed("code", "b").hint("merge"), ["band", "hash"])
     pairs = pairs.select("a", "b").distinct()
-    pairs = pairs.join(a.toDF("a", "left_encoding"), "a").join(b.toDF("b", "right_encoding"), "b")
+    pairs = pairs.join(a.toDF("a", "left_encoding").hint("merge"), "a").join(b.toDF("b", "right_encoding").hint("merge"), "b")
     common = _ones(F.zip_with("left_encoding", "right_encoding", lambda x, y: x.bitwiseAND(y)))
     dice = 2 * common / (_ones(F.col("left_encoding")) + _ones(F.col("right_encoding")))
     pairs = pairs.withColumn("dice", dice).where(F.col("dice") >= least_dice)
     people = (side.toDF(f"{name}_id", f"{name}_encoding") for side, name in ((left.select("id", "encoding"), "left"), (right.select("id", "encoding"), "right")))
     for side, column in zip(people, ("left_encoding", "right_encoding")):
-        pairs = pairs.join(side, column)
+        pairs = pairs.join(side.hint("merge"), column)
     return pairs.select("left_id", "right_id", "dice")

@@ -75,3 +75,10 @@ def test_links_hold_nearly_all_similar_pairs_and_no_others(spark):
     found = {(r.left_id, r.right_id): r.dice for r in linked_people(left, right, "k").collect()}
     assert len(found) >= 0.9 * len(expected) and found.items() <= expected.items()
     assert linked(*[e.withColumnRenamed("e", "encoding").where("id < 0") for e in encoded]).count() == 0
+
+
+def test_registers_are_never_sent_to_every_task(spark):
+    """Spark cannot tell how large encodings and their bands are, so joins must not depend on its guess."""
+    side = spark.range(20).select("id", F.array_repeat(F.col("id") + 1, BITS // 64).alias("encoding"))
+    plan = linked(side, side)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") >= 5 and "Broadcast" not in plan
