@@ -122,7 +122,7 @@ def _rooted(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
     """(fingerprint, first, root) for each fingerprint: an aggregate of its rows, and the same root within a group."""
     classes = prints.groupBy("fingerprint").agg(first.alias("first"))
     roots = connected_components(linked_fingerprints(classes.select("fingerprint"), max_bits))
-    return classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+    return classes.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
 
@@ -141,8 +141,8 @@ def near_duplicate_groups(
     prints = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     rooted = _rooted(prints, F.min("doc_id"), max_bits)
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    ids = rooted.join(groups, "root").select("fingerprint", "component_id")
-    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    ids = rooted.join(groups.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(ids.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(

@@ -76,3 +76,9 @@ def test_documents_to_keep_are_never_sent_to_every_task(spark):
     docs = spark.range(50).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
     plan = without_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"SortMergeJoin [^\n]*LeftSemi", plan)
+
+
+def test_groups_are_never_sent_to_every_task(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id long, text string")
+    plan = near_duplicate_groups(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") >= 3 and "Broadcast" not in plan
