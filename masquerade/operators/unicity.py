@@ -24,12 +24,14 @@ def points_needed(points: DataFrame, person: str, order: list[str]) -> DataFrame
     own = Window.partitionBy("person")
     rows = points.select(F.col(person).alias("person"), F.struct(*order).alias("point")).distinct()
     rows = stored(rows.select("person", "point", F.row_number().over(own.orderBy("point")).alias("place"), F.count("*").over(own).alias("points")))
+    numbers = stored(rows.select("point").distinct().select("point", F.monotonically_increasing_id().alias("number")))
+    rows = stored(rows.join(numbers, "point").select("person", F.col("number").alias("point"), "place", "points"))
+    held = rows.select("person", "point", F.col("place").alias("at"))
     # One row for each person still asked for, and one for each candidate of each beginning.
-    asked = rows.where("place = 1").select("person", "points", F.sha2(F.to_json("point"), 256).alias("beginning"))
-    candidates = rows.select(F.sha2(F.to_json("point"), 256).alias("beginning"), "person", "place")
+    asked = rows.where("place = 1").select("person", "points", F.col("point").alias("beginning"))
+    candidates = rows.select(F.col("point").alias("beginning"), "person", "place", "points")
     known, found = 1, []
     while True:
-        asked, candidates = stored(asked), stored(candidates)
         left = candidates.groupBy("beginning").agg(F.count("*").alias("left"))
         judged = stored(asked.join(left, "beginning"))
         ended = judged.where(f"left = 1 or points = {known}")
@@ -38,12 +40,16 @@ def points_needed(points: DataFrame, person: str, order: list[str]) -> DataFrame
         if rest.isEmpty():
             break
         known += 1
-        longer = F.sha2(F.concat("beginning", F.to_json("point")), 256).alias("beginning")
-        asked = rest.join(rows.where(F.col("place") == known).select("person", "point"), "person").select("person", "points", longer)
-        several = candidates.join(rest.select("beginning").distinct(), "beginning", "left_semi").withColumnRenamed("place", "after")
-        candidates = several.join(rows.select("person", "point", "place"), "person").where("place > after").select(longer, "person", "place")
-        asked = stored(asked)
-        candidates = candidates.join(asked.select("beginning").distinct(), "beginning", "left_semi")
+        steps = rest.join(held.where(F.col("at") == known), "person").select("person", "points", "beginning", "point")
+        longer = stored(steps.select("beginning", "point").distinct().select("*", F.monotonically_increasing_id().alias("longer")))
+        asked = steps.join(longer, ["beginning", "point"]).select("person", "points", F.col("longer").alias("beginning"))
+        # Candidates are followed by their own later points or by those asked for next, whichever are fewer.
+        several = candidates.join(longer.groupBy("beginning").agg(F.count("*").alias("ways")), "beginning")
+        few_points, few_ways = several.where("points - place < ways"), several.where("points - place >= ways")
+        by_points = few_points.join(held, "person").where("at > place").join(longer, ["beginning", "point"])
+        by_ways = few_ways.join(longer, "beginning").join(held, ["person", "point"])
+        kept = [F.col("longer").alias("beginning"), "person", F.col("at").alias("place"), "points"]
+        candidates = stored(by_points.select(*kept).unionByName(by_ways.select(*kept)))
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)

@@ -11,6 +11,7 @@ from masquerade.functions.rules import detokenize_digits, tokenize_digits
 from masquerade.functions.text import mask_names_and_phones, words
 from masquerade.jobs import disclosure, releases, updates
 from masquerade.jobs.hooks import network_address
+from masquerade.operators import unicity
 from masquerade.operators.compare import changes_by_key, tables_equal
 from masquerade.operators.distribute import with_partition_index
 from masquerade.plans.stage import deidentify, run_stage
@@ -158,6 +159,16 @@ def test_links_join_the_pseudonyms_of_two_key_versions(spark, data_dir):
     assert accounts.distinct().where("account is not null").count() == raw.select("user_id").where("user_id is not null").distinct().count()
 
 
+def test_candidates_are_kept_as_numbers(spark, monkeypatch):
+    """The points' own texts would be shuffled with every candidate."""
+    kept = []
+    monkeypatch.setattr(unicity, "stored", lambda df: kept.append(df.dtypes) or df.localCheckpoint())
+    points = spark.createDataFrame([(p, f"month {m}") for p in range(6) for m in range(p % 4 + 1)], "person int, month string")
+    found = {r[0]: tuple(r)[1:] for r in unicity.points_needed(points, "person", ["month"]).collect()}
+    assert found == {0: (1, None, 6), 4: (1, None, 6), 1: (2, None, 4), 5: (2, None, 4), 2: (3, None, 2), 3: (4, 4, 1)}
+    assert {kind for frame in kept[2:] for _, kind in frame} <= {"int", "bigint"}
+
+
 def test_points_that_single_out_equal_a_plain_search(spark, data_dir, odd_dir):
     for folder in (data_dir, odd_dir):
         latest = {}
