@@ -17,6 +17,8 @@ from masquerade.plans.template import BUCKETIZE, Template
 
 FEWEST_PEOPLE = 5
 HIGHEST_CHARGE_BAND = 4.0
+#: So many of the notes' most frequent words are told from names beforehand.
+COMMON_WORDS = 1000
 
 
 def persons_linkage_attack(spark: SparkSession, base_dir: str, key: str = RELEASE_KEY) -> DataFrame:
@@ -98,11 +100,17 @@ def visit_notes_masked(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The words of all names may be too many to send to every task, so the
     notes' words are joined to them. Each different note is looked up once.
+    Most words of a text are a few common ones. Those that are no names are
+    found first, so that they need not be shuffled with every note.
     """
     names = table(spark, base_dir, "persons").select(F.explode(words(F.col("full_name"))).alias("word")).distinct()
-    visits = table(spark, base_dir, "visits").select("visit_id", "notes", F.sha2("notes", 256).alias("note"))
-    used = visits.select("note", F.explode(words(F.col("notes"))).alias("word")).distinct()
-    found = used.join(names, "word", "left_semi").groupBy("note").agg(F.collect_set("word").alias("names"))
+    visits = table(spark, base_dir, "visits").select("visit_id", "notes", F.unhex(F.sha2("notes", 256)).alias("note"))
+    counts = visits.select(F.explode(words(F.col("notes"))).alias("word")).groupBy("word").count()
+    frequent = counts.orderBy(F.desc("count"), "word").limit(COMMON_WORDS)
+    common = [row.word for row in frequent.join(names.hint("merge"), "word", "left_anti").collect()]
+    telling = F.filter(words(F.col("notes")), lambda word: ~word.isin(common))
+    used = visits.select("note", F.explode(telling).alias("word")).distinct()
+    found = used.join(names.hint("merge"), "word", "left_semi").groupBy("note").agg(F.collect_set("word").alias("names"))
     return visits.join(found, "note", "left").select(
         "visit_id", mask_names_and_phones(F.col("notes"), F.col("names")).alias("notes")
     )

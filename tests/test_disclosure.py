@@ -159,6 +159,11 @@ def test_links_join_the_pseudonyms_of_two_key_versions(spark, data_dir):
     assert accounts.distinct().where("account is not null").count() == raw.select("user_id").where("user_id is not null").distinct().count()
 
 
+def test_common_words_of_notes_are_dropped_before_they_are_joined_to_names(spark, data_dir):
+    plan = disclosure.visit_notes_masked(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "INSET" in plan
+
+
 def test_candidates_are_kept_as_numbers(spark, monkeypatch):
     """The points' own texts would be shuffled with every candidate."""
     kept = []
