@@ -28,11 +28,16 @@ def _with_running_counts(marks: DataFrame) -> DataFrame:
     # Starts come before ends of the same moment, as both belong to a stay. Equal marks count together.
     upto = Window.partitionBy(*part).orderBy("at", "closing")
     one_by_one = Window.partitionBy(*part).orderBy("at", "closing", "id").rowsBetween(Window.unboundedPreceding, 0)
-    return marks.join(days, part).select(
+    # The finest order comes first: it also serves the other window and the join, so that a task sorts its marks once.
+    # Their size is hard to tell when packed, so they keep all of the shuffle's tasks.
+    tasks = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = marks.repartition(tasks, *part).withColumn("number", F.sum(opens).over(one_by_one))
+    counted = counted.withColumns({"opened": F.sum(opens).over(upto), "closed": F.sum(closes).over(upto)})
+    return counted.join(days.hint("merge"), part).select(
         *marks.columns,
-        (F.col("opens_before") + F.sum(opens).over(upto)).alias("opened"),
-        (F.col("closes_before") + F.sum(closes).over(upto)).alias("closed"),
-        (F.col("opens_before") + F.sum(opens).over(one_by_one)).alias("number"),
+        (F.col("opens_before") + F.col("opened")).alias("opened"),
+        (F.col("closes_before") + F.col("closed")).alias("closed"),
+        (F.col("opens_before") + F.col("number")).alias("number"),
     )
 
 

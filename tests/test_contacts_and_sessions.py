@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 import shutil
 import tempfile
 from collections import Counter
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from masquerade.jobs import erasure, safe_tables, streams
 from masquerade.jobs.common import RELEASE_KEY
+from masquerade.operators import encounters
 from masquerade.operators.compare import tables_equal
 from masquerade.operators.encounters import contacts
 from masquerade.operators.private_content import private_content
@@ -48,6 +50,16 @@ def test_contacts_equal_all_pairs(spark, people):
     assert contacts(frame.where("id < 0")).isEmpty()
 
 
+def test_stays_are_sorted_once_for_all_counts(spark, monkeypatch):
+    """Each further sort would hold all rows of a task in memory again."""
+    kept = []
+    monkeypatch.setattr(encounters, "stored", lambda df: kept.append(df) or df)
+    contacts(spark.createDataFrame([(1, "A", "p", START, START, True)], "id int, place string, person string, start timestamp, end timestamp, source boolean"))
+    plan = kept[0]._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Sort \[place#[^\n]*closing#", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(place#[^\n]*REPARTITION_BY_NUM", plan)) == 1
+
+
 def test_sessions_equal_a_plain_loop(spark):
     rng = random.Random(5)
     events = [(rng.choice(["a", "b", None]), START + dt.timedelta(minutes=15 * rng.randrange(900)), rng.randrange(250)) for _ in range(700)]
